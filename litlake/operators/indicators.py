@@ -47,7 +47,11 @@ def gold_computed(students: DataFrame, municipalities: DataFrame) -> DataFrame:
     The status is taken from the unrounded mean and the mean is shown
     rounded half to even, so 742.996 shows 743.0 yet is below the cutoff.
     """
-    stats = entity_stats(students)
+    return gold_from_stats(entity_stats(students), municipalities)
+
+
+def gold_from_stats(stats: DataFrame, municipalities: DataFrame) -> DataFrame:
+    """Computed Gold from per-municipality statistics (``mean``, ``students``)."""
     return municipalities.join(stats, "co_municipio", "left").select(
         F.col("co_municipio").alias("id_municipio"),
         F.col("no_municipio").alias("nome_municipio"),

@@ -37,8 +37,10 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> Da
 
 
 def read_partitioned(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a partitioned table with its declared schema, columns in schema order."""
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    """Read a partitioned table with its declared schema (StructType or DDL), columns in schema order."""
+    df = spark.read.schema(schema).parquet(path)
+    names = schema.fieldNames() if hasattr(schema, "fieldNames") else df.columns
+    return df.select(*names)
 
 
 def publish_from_staging(spark: SparkSession, staged: str, target: str, schema) -> None:

@@ -29,3 +29,22 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
 def staging_path(base: str) -> str:
     """A fresh staging folder beside ``base``."""
     return f"{base.rstrip('/')}_staging/{uuid.uuid4().hex[:12]}"
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is an existing folder."""
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
+
+
+def stream_source(spark: SparkSession, root: str, table: str) -> tuple[str, str | None]:
+    """Folder and file-name filter to stream a table stored as ``<root>/<table>.parquet``.
+
+    A table stored as a folder of part files is streamed from that folder;
+    a table stored as one file is streamed from its parent folder with a
+    file-name filter, since a stream reads folders, not single files.
+    """
+    path = f"{root.rstrip('/')}/{table}.parquet"
+    if is_directory(spark, path):
+        return path, None
+    return root, f"{table}.parquet"
