@@ -10,6 +10,7 @@ from litlake.operators import students as st
 from litlake.operators.merge import merge_students
 from litlake.session import job_area
 from litlake.sinks import write_layer
+from litlake.plans.gold import SCORE_SQL, STATUS_SQL
 from litlake.sources.tables import Tables
 from litlake.storage import path_exists
 
@@ -128,3 +129,117 @@ def latest_targets(spark: SparkSession, root: str) -> DataFrame:
     """The current target per municipality and year."""
     t = Tables(spark, root)
     return reg.latest_targets(t.municipal_targets)
+
+
+# Reference statements (DuckDB, over views named after the tables) stating what the jobs return.
+STUDENT_COLUMNS_SQL = "id_aluno, co_municipio, co_escola, ano, in_presenca_lp, vl_proficiencia_lp, dt_carga, no_arquivo"
+WINNER_ORDER_SQL = (
+    f"dt_carga DESC, no_arquivo DESC, {SCORE_SQL} DESC NULLS LAST, in_presenca_lp DESC NULLS LAST, "
+    "co_municipio DESC NULLS LAST, co_escola DESC NULLS LAST, isnan(vl_proficiencia_lp) DESC NULLS LAST"
+)
+
+
+def _latest_sql(source: str) -> str:
+    return f"""
+SELECT {STUDENT_COLUMNS_SQL} FROM (
+  SELECT *, row_number() OVER (PARTITION BY id_aluno, ano ORDER BY {WINNER_ORDER_SQL}) AS rn
+  FROM ({source}) WHERE id_aluno IS NOT NULL) WHERE rn = 1"""
+
+
+UPSERT_STUDENTS_SQL = _latest_sql("SELECT * FROM student_scores")
+CLEAN_STUDENTS_SQL = _latest_sql(
+    """SELECT id_aluno, co_municipio, co_escola, ano, in_presenca_lp,
+       CASE WHEN isnan(vl_proficiencia_lp) OR vl_proficiencia_lp < 0 OR vl_proficiencia_lp > 1000 THEN NULL
+            ELSE vl_proficiencia_lp END AS vl_proficiencia_lp, dt_carga, no_arquivo
+FROM student_scores
+WHERE id_aluno IS NOT NULL AND co_municipio IS NOT NULL AND in_presenca_lp IN (0, 1)"""
+)
+
+MASK_ABSENT_SQL = """
+SELECT id_aluno, co_municipio, co_escola, ano, in_presenca_lp,
+       CASE WHEN in_presenca_lp = 0 THEN NULL ELSE vl_proficiencia_lp END AS vl_proficiencia_lp, dt_carga, no_arquivo
+FROM student_scores"""
+
+CLASSIFY_STUDENTS_SQL = f"""
+SELECT id_aluno, co_municipio, ano, {STATUS_SQL.format(v='vl_proficiencia_lp')} AS status_aluno
+FROM student_scores WHERE in_presenca_lp = 1"""
+
+QUARANTINE_SQL = f"""
+SELECT * FROM (
+  SELECT {STUDENT_COLUMNS_SQL}, list_filter([
+    CASE WHEN id_aluno IS NULL THEN 'id_aluno_nulo' END,
+    CASE WHEN co_municipio IS NULL THEN 'municipio_nulo' END,
+    CASE WHEN co_municipio IS NOT NULL AND co_municipio NOT IN (SELECT co_municipio FROM municipalities)
+         THEN 'municipio_desconhecido' END,
+    CASE WHEN in_presenca_lp IS NULL OR in_presenca_lp NOT IN (0, 1) THEN 'presenca_invalida' END,
+    CASE WHEN isnan(vl_proficiencia_lp) OR (vl_proficiencia_lp IS NOT NULL
+              AND (vl_proficiencia_lp < 0 OR vl_proficiencia_lp > 1000)) THEN 'nota_invalida' END
+  ], lambda x: x IS NOT NULL) AS motivos
+  FROM student_scores) WHERE len(motivos) > 0"""
+
+DUPLICATE_REPORT_SQL = f"""
+WITH v AS (
+  SELECT id_aluno, ano, count(*) AS n FROM student_scores WHERE id_aluno IS NOT NULL
+  GROUP BY {STUDENT_COLUMNS_SQL})
+SELECT id_aluno, ano, CAST(sum(n) AS BIGINT) AS linhas, count(*) AS versoes,
+       CASE WHEN count(*) = 1 THEN 'repetida' ELSE 'corrigida' END AS tipo
+FROM v GROUP BY id_aluno, ano HAVING sum(n) >= 2"""
+
+ORPHAN_CODES_SQL = """
+SELECT 'student_scores' AS origem, co_municipio, count(*) AS linhas, min(ano) AS primeiro_ano, max(ano) AS ultimo_ano
+FROM student_scores
+WHERE co_municipio IS NOT NULL AND co_municipio NOT IN (SELECT co_municipio FROM municipalities)
+GROUP BY co_municipio
+UNION ALL
+SELECT 'municipal_targets', co_municipio, count(*), min(ano), max(ano)
+FROM municipal_targets
+WHERE co_municipio IS NOT NULL AND co_municipio NOT IN (SELECT co_municipio FROM municipalities)
+GROUP BY co_municipio"""
+
+_TRIM_SQL = "regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+
+
+def _mode_sql(column: str) -> str:
+    return f"""(SELECT co_municipio, {column} FROM (
+    SELECT co_municipio, {column},
+           row_number() OVER (PARTITION BY co_municipio ORDER BY count(*) DESC, {column}) AS rn
+    FROM t WHERE {column} IS NOT NULL GROUP BY co_municipio, {column}) WHERE rn = 1)"""
+
+
+CLEAN_MUNICIPALITIES_SQL = f"""
+WITH t AS (
+  SELECT co_municipio,
+         regexp_replace({_TRIM_SQL.format(c='no_municipio')}, '\\s+', ' ', 'g') AS no_municipio,
+         upper({_TRIM_SQL.format(c='sg_uf')}) AS sg_uf, co_uf, vl_media_lp, pc_aluno_alfabetizado
+  FROM municipalities),
+codes AS (SELECT DISTINCT co_municipio FROM t)
+SELECT c.co_municipio, a.no_municipio, b.sg_uf, d.co_uf, e.vl_media_lp, f.pc_aluno_alfabetizado
+FROM codes c
+LEFT JOIN {_mode_sql('no_municipio')} a ON a.co_municipio = c.co_municipio
+LEFT JOIN {_mode_sql('sg_uf')} b ON b.co_municipio = c.co_municipio
+LEFT JOIN {_mode_sql('co_uf')} d ON d.co_municipio = c.co_municipio
+LEFT JOIN {_mode_sql('vl_media_lp')} e ON e.co_municipio = c.co_municipio
+LEFT JOIN {_mode_sql('pc_aluno_alfabetizado')} f ON f.co_municipio = c.co_municipio"""
+
+LATE_ARRIVALS_SQL = """
+SELECT ano, count(*) AS linhas, count(CASE WHEN dt_carga >= make_timestamp(ano + 1, 1, 1, 0, 0, 0) THEN 1 END) AS atrasadas,
+       count(CASE WHEN dt_carga >= make_timestamp(ano + 1, 1, 1, 0, 0, 0) THEN 1 END) / count(*) AS participacao,
+       max(dt_carga) AS ultima_carga
+FROM student_scores GROUP BY ano"""
+
+STATE_CODE_ISSUES_SQL = f"""
+SELECT * FROM (
+  SELECT m.co_municipio, m.co_uf, m.sg_uf, list_filter([
+    CASE WHEN st.co_uf IS NULL THEN 'codigo_sem_uf' END,
+    CASE WHEN m.co_uf IS NULL OR m.co_uf <> CAST(floor(m.co_municipio / 100000) AS INTEGER)
+         THEN 'co_uf_divergente' END,
+    CASE WHEN st.co_uf IS NOT NULL AND (m.sg_uf IS NULL OR upper({_TRIM_SQL.format(c='m.sg_uf')}) <> st.sg_uf)
+         THEN 'sigla_divergente' END
+  ], lambda x: x IS NOT NULL) AS motivos
+  FROM municipalities m LEFT JOIN states st ON st.co_uf = CAST(floor(m.co_municipio / 100000) AS INTEGER))
+WHERE len(motivos) > 0"""
+
+LATEST_TARGETS_SQL = """
+SELECT co_municipio, ano, versao, pc_meta_alfabetizacao, no_municipio FROM (
+  SELECT *, row_number() OVER (PARTITION BY co_municipio, ano ORDER BY versao DESC) AS rn FROM municipal_targets)
+WHERE rn = 1"""

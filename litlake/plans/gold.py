@@ -146,3 +146,91 @@ def share_met_by_state(spark: SparkSession, root: str) -> DataFrame:
         )
         .withColumn("participacao", F.col("municipios_meta") / F.col("municipios"))
     )
+
+
+# Reference statements (DuckDB, over views named after the tables) stating what the jobs return.
+SCORE_SQL = "CASE WHEN isnan(vl_proficiencia_lp) THEN NULL ELSE vl_proficiencia_lp END"
+PRESENT_SQL = "in_presenca_lp = 1 AND co_municipio IS NOT NULL"
+STATUS_SQL = (
+    "CASE WHEN {v} IS NULL OR isnan({v}) THEN 'Sem Dados' WHEN {v} >= 743.0 THEN 'Meta Atingida (≥ 743 pts)' "
+    "ELSE 'Atenção (< 743 pts)' END"
+)
+MUNICIPAL_STATS_SQL = f"""
+  SELECT co_municipio, avg({SCORE_SQL}) AS mean, count(id_aluno) AS n
+  FROM student_scores WHERE {PRESENT_SQL} GROUP BY co_municipio"""
+
+COMPUTED_GOLD_SQL = f"""
+WITH stats AS ({MUNICIPAL_STATS_SQL})
+SELECT m.co_municipio AS id_municipio, m.no_municipio AS nome_municipio, m.sg_uf AS sigla_uf,
+       CAST(coalesce(s.n, 0) AS BIGINT) AS qtd_alunos_avaliados,
+       round_even(s.mean * 100, 0) / 100 AS proficiencia_media,
+       {STATUS_SQL.format(v='s.mean')} AS status_alfabetizacao
+FROM municipalities m LEFT JOIN stats s ON m.co_municipio = s.co_municipio"""
+
+
+def _official_sql(status: str, placeholder: str) -> str:
+    return f"""
+WITH stats AS ({MUNICIPAL_STATS_SQL}),
+rows AS (
+  SELECT m.co_municipio AS id_municipio, m.no_municipio AS nome_municipio, m.sg_uf AS sigla_uf,
+         m.pc_aluno_alfabetizado AS taxa_alfabetizacao, CAST(coalesce(s.n, 0) AS BIGINT) AS qtd_alunos_avaliados,
+         {status} AS status_alfabetizacao
+  FROM municipalities m LEFT JOIN stats s ON m.co_municipio = s.co_municipio),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id_municipio ORDER BY nome_municipio NULLS FIRST,
+         sigla_uf NULLS FIRST, taxa_alfabetizacao NULLS FIRST, status_alfabetizacao NULLS FIRST,
+         qtd_alunos_avaliados NULLS FIRST) AS rn
+  FROM rows)
+SELECT nome_municipio, id_municipio, sigla_uf, taxa_alfabetizacao, qtd_alunos_avaliados,
+       status_alfabetizacao, '{placeholder}' AS vulnerabilidade_social
+FROM ranked WHERE rn = 1"""
+
+
+OFFICIAL_GOLD_SQL = _official_sql(
+    "CASE WHEN m.vl_media_lp >= 743.0 AND NOT isnan(m.vl_media_lp) THEN 'Meta Atingida (≥ 743 pts SAEB)' "
+    "ELSE 'Atenção (< 743 pts SAEB)' END",
+    "Não Informado",
+)
+OFFICIAL_GOLD_THREE_WAY_SQL = _official_sql(
+    "CASE WHEN m.vl_media_lp IS NULL OR isnan(m.vl_media_lp) THEN 'Sem Dados' "
+    "WHEN m.vl_media_lp >= 743.0 THEN 'Meta Atingida (≥ 743 pts SAEB)' ELSE 'Atenção (< 743 pts SAEB)' END",
+    "Não Informada",
+)
+
+PREVIEW_ROWS_SQL = f"""
+WITH gold AS ({OFFICIAL_GOLD_SQL})
+SELECT CAST(row_number() OVER (ORDER BY id_municipio) AS INTEGER) AS posicao, *
+FROM gold ORDER BY id_municipio LIMIT 5"""
+
+YEARLY_GOLD_SQL = f"""
+WITH stats AS (
+  SELECT co_municipio, ano, avg({SCORE_SQL}) AS mean, count(id_aluno) AS n
+  FROM student_scores WHERE {PRESENT_SQL} GROUP BY co_municipio, ano)
+SELECT s.co_municipio AS id_municipio, m.no_municipio AS nome_municipio, m.sg_uf AS sigla_uf,
+       CAST(s.n AS BIGINT) AS qtd_alunos_avaliados, round_even(s.mean * 100, 0) / 100 AS proficiencia_media,
+       {STATUS_SQL.format(v='s.mean')} AS status_alfabetizacao, CAST(s.ano AS INTEGER) AS ano
+FROM stats s LEFT JOIN municipalities m ON s.co_municipio = m.co_municipio"""
+
+STATE_GOLD_SQL = f"""
+WITH agg AS (
+  SELECT CAST(floor(co_municipio / 100000) AS INTEGER) AS uf, ano, avg({SCORE_SQL}) AS mean, count(id_aluno) AS n
+  FROM student_scores WHERE {PRESENT_SQL} GROUP BY 1, 2)
+SELECT st.sg_uf, a.ano, CAST(a.n AS BIGINT) AS qtd_alunos_avaliados,
+       round_even(a.mean * 100, 0) / 100 AS proficiencia_media, {STATUS_SQL.format(v='a.mean')} AS status_alfabetizacao
+FROM agg a JOIN states st ON st.co_uf = a.uf"""
+
+PUBLISHED_VS_COMPUTED_SQL = f"""
+WITH stats AS ({MUNICIPAL_STATS_SQL})
+SELECT m.co_municipio, m.vl_media_lp AS media_publicada, s.mean AS media_calculada,
+       s.mean - m.vl_media_lp AS diferenca,
+       CASE WHEN m.vl_media_lp IS NOT NULL AND s.mean IS NOT NULL
+            THEN (s.mean >= 743.0) = (m.vl_media_lp >= 743.0) END AS concordam
+FROM municipalities m LEFT JOIN stats s ON m.co_municipio = s.co_municipio"""
+
+SHARE_MET_BY_STATE_SQL = f"""
+WITH per_code AS (
+  SELECT co_municipio, ano, avg({SCORE_SQL}) AS mean FROM student_scores WHERE {PRESENT_SQL} GROUP BY 1, 2)
+SELECT st.sg_uf, p.ano, count(*) AS municipios, count(CASE WHEN p.mean >= 743.0 THEN 1 END) AS municipios_meta,
+       count(CASE WHEN p.mean >= 743.0 THEN 1 END) / count(*) AS participacao
+FROM per_code p JOIN states st ON st.co_uf = CAST(floor(p.co_municipio / 100000) AS INTEGER)
+WHERE p.mean IS NOT NULL GROUP BY st.sg_uf, p.ano"""

@@ -188,3 +188,15 @@ def full_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Run the whole batch flow from landed files and tables and report each stage."""
     report = run_full_refresh(spark, root, job_area(spark, root, "full_refresh"))
     return spark.createDataFrame(report, STAGES_SCHEMA)
+
+
+# Reference statement (DuckDB, over a view named after the table) stating what the inventory returns.
+LAKE_INVENTORY_SQL = """
+SELECT split_part(object_key, '/', 1) AS camada, count(*) AS arquivos, sum(size_bytes) / 1024.0 AS tamanho_kb
+FROM lake_objects
+WHERE NOT ends_with(object_key, '/')
+  AND NOT starts_with(string_split(object_key, '/')[-1], '_')
+  AND NOT starts_with(string_split(object_key, '/')[-1], '.')
+  AND NOT list_contains(string_split(object_key, '/'), '_temporary')
+  AND size_bytes > 0
+GROUP BY 1"""

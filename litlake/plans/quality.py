@@ -11,6 +11,7 @@ from litlake.operators import quality as q
 from litlake.operators.students import filter_present, score_aggregates
 from litlake.session import job_area
 from litlake.sinks import publish_from_staging
+from litlake.plans.gold import COMPUTED_GOLD_SQL, PRESENT_SQL, YEARLY_GOLD_SQL
 from litlake.sources.tables import Tables
 from litlake.storage import remove_own_folder, staging_path
 
@@ -107,3 +108,48 @@ def layer_row_counts(spark: SparkSession, root: str) -> DataFrame:
     out = f"{job_area(spark, root, 'layer_row_counts')}/gold/indicador_alfabetizacao"
     counts = gold_with_stage_counts(t.student_scores, t.municipalities, out)
     return spark.createDataFrame(list(counts.items()), STAGE_COUNTS_SCHEMA)
+
+
+# Reference statements (DuckDB, over views named after the tables) stating what the jobs return.
+def _gate_sql(source: str, keys: str, with_published: bool = False) -> str:
+    names = [config.CHECK_UNIQUE, config.CHECK_NOT_NULL, config.CHECK_NON_NEGATIVE, config.CHECK_ACCEPTED]
+    extra = ", passed = 4 AS publicado" if with_published else ""
+    parts = [
+        f"SELECT '{name}' AS teste, CAST(c{i} AS BIGINT) AS violacoes, "
+        f"CASE WHEN c{i} = 0 THEN '{config.PASSED}' ELSE '{config.FAILED}' END AS status, "
+        f"100.0 * passed / 4 AS score, passed = 4 AS aprovado{extra} FROM p"
+        for i, name in enumerate(names)
+    ]
+    return f"""
+WITH g AS ({source}),
+c AS (
+  SELECT count(*) - (SELECT count(*) FROM (SELECT DISTINCT {keys} FROM g)) AS c0,
+         count(CASE WHEN status_alfabetizacao IS NULL THEN 1 END) AS c1,
+         count(CASE WHEN NOT coalesce(qtd_alunos_avaliados >= 0, false) THEN 1 END) AS c2,
+         count(CASE WHEN NOT coalesce(status_alfabetizacao IN ('{config.MET}', '{config.BELOW}', '{config.NO_DATA}'), false) THEN 1 END) AS c3
+  FROM g),
+p AS (SELECT *, (CASE WHEN c0 = 0 THEN 1 ELSE 0 END) + (CASE WHEN c1 = 0 THEN 1 ELSE 0 END)
+              + (CASE WHEN c2 = 0 THEN 1 ELSE 0 END) + (CASE WHEN c3 = 0 THEN 1 ELSE 0 END) AS passed FROM c)
+""" + "\nUNION ALL\n".join(parts)
+
+
+QUALITY_GATE_SQL = _gate_sql(COMPUTED_GOLD_SQL, "id_municipio")
+QUALITY_GATE_BY_PERIOD_SQL = _gate_sql(YEARLY_GOLD_SQL, "id_municipio, ano")
+GATED_PUBLISH_SQL = _gate_sql(COMPUTED_GOLD_SQL, "id_municipio", with_published=True)
+
+SCORE_RANGE_SQL = """
+WITH c AS (
+  SELECT 'nota_na_faixa' AS teste, count(CASE WHEN vl_proficiencia_lp IS NOT NULL AND (isnan(vl_proficiencia_lp)
+         OR vl_proficiencia_lp < 0 OR vl_proficiencia_lp > 1000) THEN 1 END) AS v FROM student_scores
+  UNION ALL
+  SELECT 'media_na_faixa', count(CASE WHEN vl_media_lp IS NOT NULL AND (vl_media_lp < 0 OR vl_media_lp > 1000) THEN 1 END) FROM municipalities
+  UNION ALL
+  SELECT 'taxa_na_faixa', count(CASE WHEN pc_aluno_alfabetizado IS NOT NULL AND (pc_aluno_alfabetizado < 0
+         OR pc_aluno_alfabetizado > 100) THEN 1 END) FROM municipalities)
+SELECT teste, CAST(v AS BIGINT) AS violacoes, CASE WHEN v = 0 THEN '✅ PASSOU' ELSE '❌ FALHOU' END AS status FROM c"""
+
+LAYER_ROW_COUNTS_SQL = f"""
+SELECT 'lidos' AS etapa, count(*) AS linhas FROM student_scores
+UNION ALL SELECT 'presentes', count(*) FROM student_scores WHERE {PRESENT_SQL}
+UNION ALL SELECT 'agregados', count(DISTINCT co_municipio) FROM student_scores WHERE {PRESENT_SQL}
+UNION ALL SELECT 'gold', count(*) FROM ({COMPUTED_GOLD_SQL})"""

@@ -17,6 +17,7 @@ from litlake.operators import indicators as ind
 from litlake.session import job_area
 from litlake.sinks import write_layer
 from litlake.sources.fallback import load_first_available
+from litlake.plans.gold import YEARLY_GOLD_SQL
 from litlake.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -157,3 +158,73 @@ def panel(view: DataFrame, year=None, states=None, statuses=None, k: int = 15) -
 def dashboard_panel(spark: SparkSession, root: str) -> DataFrame:
     """The dashboard's default screen: figures, state chart, status chart and top 15 together."""
     return panel(serving_rows(spark, root))
+
+
+# Reference statements (DuckDB, over views named after the tables) stating what the jobs return.
+SERVING_VIEW_SQL = f"""
+SELECT id_municipio, nome_municipio, sigla_uf, qtd_alunos_avaliados, proficiencia_media, status_alfabetizacao, ano,
+       round_even((proficiencia_media / 10) * 10, 0) / 10 AS taxa_alfabetizacao,
+       'Não informado' AS vulnerabilidade_social
+FROM ({YEARLY_GOLD_SQL})"""
+
+DEFAULT_VIEW_SQL = f"""
+SELECT * FROM ({SERVING_VIEW_SQL}) v
+WHERE ano = (SELECT max(ano) FROM ({SERVING_VIEW_SQL})) AND sigla_uf IS NOT NULL AND status_alfabetizacao IS NOT NULL"""
+
+SLICE_INDICATORS_SQL = f"""
+SELECT * FROM ({SERVING_VIEW_SQL})
+WHERE ano = 2024 AND sigla_uf IN (SELECT sg_uf FROM states WHERE co_uf < 30)
+  AND status_alfabetizacao IN ('Meta Atingida (≥ 743 pts)', 'Atenção (< 743 pts)')"""
+
+LATEST_PERIOD_SQL = f"""
+SELECT * FROM ({SERVING_VIEW_SQL}) WHERE ano = (SELECT max(ano) FROM ({SERVING_VIEW_SQL}))"""
+
+FILTER_CHOICES_SQL = f"""
+WITH v AS ({SERVING_VIEW_SQL}),
+f AS (
+  SELECT DISTINCT 'ano' AS faceta, CAST(ano AS VARCHAR) AS valor, -ano AS num, NULL AS txt FROM v WHERE ano IS NOT NULL
+  UNION SELECT DISTINCT 'sigla_uf', sigla_uf, NULL, sigla_uf FROM v WHERE sigla_uf IS NOT NULL
+  UNION SELECT DISTINCT 'status_alfabetizacao', status_alfabetizacao, NULL, status_alfabetizacao FROM v
+        WHERE status_alfabetizacao IS NOT NULL)
+SELECT faceta, valor,
+       CAST(row_number() OVER (PARTITION BY faceta ORDER BY num NULLS LAST, txt NULLS LAST) AS INTEGER) AS ordem
+FROM f"""
+
+KPI_SUMMARY_SQL = f"""
+SELECT count(DISTINCT id_municipio) AS municipios, CAST(coalesce(sum(qtd_alunos_avaliados), 0) AS BIGINT) AS alunos,
+       avg(taxa_alfabetizacao) AS taxa_media
+FROM ({DEFAULT_VIEW_SQL})"""
+
+KPI_CARDS_SQL = f"""
+SELECT CAST(municipios AS VARCHAR) AS municipios_txt, replace(format('{{:,}}', alunos), ',', '.') AS alunos_txt,
+       CASE WHEN taxa_media IS NULL THEN 'nan%' ELSE printf('%.1f', taxa_media) || '%' END AS taxa_txt,
+       'Operacional 🟢' AS status_txt
+FROM ({KPI_SUMMARY_SQL})"""
+
+RATE_BY_STATE_SQL = f"""
+SELECT sigla_uf, avg(taxa_alfabetizacao) AS taxa_media FROM ({DEFAULT_VIEW_SQL}) GROUP BY sigla_uf"""
+
+RANK_STATES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY taxa_media DESC NULLS LAST, sigla_uf) AS INTEGER) AS posicao,
+       sigla_uf, taxa_media
+FROM ({RATE_BY_STATE_SQL})"""
+
+STATUS_DISTRIBUTION_SQL = f"""
+SELECT status_alfabetizacao AS status, count(*) AS contagem, count(*) / sum(count(*)) OVER () AS participacao
+FROM ({DEFAULT_VIEW_SQL}) GROUP BY status_alfabetizacao"""
+
+PERIOD_TREND_SQL = f"""
+WITH t AS (
+  SELECT ano, sum(CAST(round(proficiencia_media * 100) AS HUGEINT)) AS s, count(proficiencia_media) AS n
+  FROM ({SERVING_VIEW_SQL}) WHERE ano IS NOT NULL GROUP BY ano),
+q AS (SELECT ano, n, CAST(floor(s / n) AS HUGEINT) AS q, s - CAST(floor(s / n) AS HUGEINT) * n AS r FROM t WHERE n > 0)
+SELECT t.ano, (q.q + CASE WHEN 2 * q.r > q.n OR (2 * q.r = q.n AND ((q.q % 2) + 2) % 2 = 1) THEN 1 ELSE 0 END) / 100.0
+       AS media
+FROM t LEFT JOIN q ON q.ano = t.ano"""
+
+TOP_ENTITIES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY proficiencia_media DESC NULLS LAST, id_municipio, nome_municipio NULLS FIRST)
+            AS INTEGER) AS posicao,
+       id_municipio, nome_municipio, sigla_uf, proficiencia_media, status_alfabetizacao
+FROM ({DEFAULT_VIEW_SQL})
+ORDER BY proficiencia_media DESC NULLS LAST, id_municipio, nome_municipio NULLS FIRST LIMIT 15"""

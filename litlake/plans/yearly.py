@@ -20,6 +20,7 @@ from litlake.operators.students import (
     filter_present,
     with_state_code,
 )
+from litlake.plans.gold import PRESENT_SQL, SCORE_SQL, STATUS_SQL
 from litlake.sources.tables import Tables
 
 
@@ -279,3 +280,99 @@ def missing_municipality_years(spark: SparkSession, root: str) -> DataFrame:
     """Registered municipalities with no assessed student in a year."""
     t = Tables(spark, root)
     return missing_years(t.student_scores, t.municipalities)
+
+
+# Reference statements (DuckDB, over views named after the tables) stating what the jobs return.
+
+REGISTERED_STATS_SQL = f"""
+  SELECT co_municipio, ano, avg({SCORE_SQL}) AS mean, count({SCORE_SQL}) AS scored,
+         count(CASE WHEN {SCORE_SQL} >= 743.0 THEN 1 END) AS met
+  FROM student_scores
+  WHERE {PRESENT_SQL} AND co_municipio IN (SELECT co_municipio FROM municipalities)
+  GROUP BY co_municipio, ano"""
+ALL_CODE_STATS_SQL = f"""
+  SELECT co_municipio, ano, avg({SCORE_SQL}) AS mean
+  FROM student_scores WHERE {PRESENT_SQL} GROUP BY co_municipio, ano"""
+STATE_SCORES_SQL = f"""
+  SELECT st.sg_uf, a.ano, a.mean, a.scored, a.met FROM (
+    SELECT CAST(floor(co_municipio / 100000) AS INTEGER) AS uf, ano, avg({SCORE_SQL}) AS mean,
+           count({SCORE_SQL}) AS scored, count(CASE WHEN {SCORE_SQL} >= 743.0 THEN 1 END) AS met
+    FROM student_scores WHERE {PRESENT_SQL} GROUP BY 1, 2) a
+  JOIN states st ON st.co_uf = a.uf"""
+
+YEAR_OVER_YEAR_SQL = f"""
+WITH s AS ({REGISTERED_STATS_SQL})
+SELECT c.co_municipio, c.ano, p.mean AS media_anterior, c.mean AS media_atual, c.mean - p.mean AS variacao
+FROM s c JOIN s p ON c.co_municipio = p.co_municipio AND c.ano = p.ano + 1
+WHERE c.mean IS NOT NULL AND p.mean IS NOT NULL"""
+
+RANK_IN_STATE_SQL = f"""
+WITH s AS ({ALL_CODE_STATS_SQL})
+SELECT st.sg_uf, s.ano, s.co_municipio, s.mean AS media,
+       CAST(rank() OVER (PARTITION BY st.sg_uf, s.ano ORDER BY s.mean DESC) AS INTEGER) AS posicao
+FROM s JOIN states st ON st.co_uf = CAST(floor(s.co_municipio / 100000) AS INTEGER)
+WHERE s.mean IS NOT NULL"""
+
+STATE_RANKING_SQL = f"""
+WITH s AS ({STATE_SCORES_SQL})
+SELECT ano, sg_uf, mean AS media, CAST(rank() OVER (PARTITION BY ano ORDER BY mean DESC) AS INTEGER) AS posicao
+FROM s WHERE mean IS NOT NULL"""
+
+NATIONAL_INDICATOR_SQL = f"""
+SELECT ano, count(id_aluno) AS alunos, avg({SCORE_SQL}) AS media,
+       CASE WHEN count({SCORE_SQL}) > 0 THEN 100.0 * count(CASE WHEN {SCORE_SQL} >= 743.0 THEN 1 END) / count({SCORE_SQL}) END
+         AS taxa_alfabetizados
+FROM student_scores WHERE in_presenca_lp = 1 GROUP BY ano"""
+
+ATTENDANCE_SQL = """
+SELECT co_municipio, ano, count(*) AS registros, count(CASE WHEN in_presenca_lp = 1 THEN 1 END) AS presentes,
+       count(CASE WHEN in_presenca_lp = 0 THEN 1 END) AS ausentes, count(CASE WHEN in_presenca_lp IS NULL THEN 1 END) AS sem_registro,
+       count(CASE WHEN in_presenca_lp = 1 THEN 1 END) / count(*) AS taxa_presenca
+FROM student_scores WHERE co_municipio IS NOT NULL GROUP BY co_municipio, ano"""
+
+STATE_TARGET_GAP_SQL = f"""
+WITH s AS ({STATE_SCORES_SQL}),
+r AS (SELECT sg_uf, ano, CASE WHEN scored > 0 THEN 100.0 * met / scored END AS taxa FROM s)
+SELECT t.sg_uf, t.ano, r.taxa AS taxa_atingida, t.pc_meta_alfabetizacao AS meta,
+       r.taxa - t.pc_meta_alfabetizacao AS diferenca
+FROM state_targets t LEFT JOIN r ON r.sg_uf = t.sg_uf AND r.ano = t.ano"""
+
+PERSISTENT_BELOW_SQL = f"""
+WITH s AS ({REGISTERED_STATS_SQL}),
+latest AS (SELECT max(ano) AS l FROM student_scores),
+below AS (SELECT co_municipio, ano, mean FROM s WHERE mean < 743.0),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY co_municipio ORDER BY ano DESC) AS rn FROM below)
+SELECT co_municipio, CAST(count(CASE WHEN ano + rn - 1 = (SELECT l FROM latest) THEN 1 END) AS INTEGER) AS anos_consecutivos,
+       max(CASE WHEN ano = (SELECT l FROM latest) THEN mean END) AS media_ultimo_ano
+FROM ranked GROUP BY co_municipio
+HAVING max(CASE WHEN ano = (SELECT l FROM latest) THEN mean END) IS NOT NULL"""
+
+TOP_PER_YEAR_SQL = f"""
+WITH s AS ({REGISTERED_STATS_SQL}),
+r AS (SELECT ano, co_municipio, mean,
+             row_number() OVER (PARTITION BY ano ORDER BY mean DESC, co_municipio) AS pos
+      FROM s WHERE mean IS NOT NULL)
+SELECT ano, CAST(pos AS INTEGER) AS posicao, co_municipio, round_even(mean * 100, 0) / 100 AS proficiencia_media
+FROM r WHERE pos <= 15"""
+
+JOIN_TARGETS_SQL = f"""
+WITH s AS ({REGISTERED_STATS_SQL}),
+t AS (SELECT co_municipio, ano, pc_meta_alfabetizacao AS meta,
+             row_number() OVER (PARTITION BY co_municipio, ano ORDER BY versao DESC) AS rn
+      FROM municipal_targets),
+r AS (SELECT co_municipio, ano, CASE WHEN scored > 0 THEN 100.0 * met / scored END AS taxa FROM s)
+SELECT r.co_municipio, r.ano, r.taxa AS taxa_atingida, t.meta, r.taxa - t.meta AS diferenca
+FROM r LEFT JOIN t ON t.co_municipio = r.co_municipio AND t.ano = r.ano AND t.rn = 1"""
+
+STATUS_TRANSITIONS_SQL = f"""
+WITH s AS (SELECT co_municipio, ano, {STATUS_SQL.format(v='mean')} AS status FROM ({REGISTERED_STATS_SQL}))
+SELECT c.co_municipio, c.ano, p.status AS status_anterior, c.status AS status_atual,
+       p.status <> c.status AS mudou
+FROM s c JOIN s p ON c.co_municipio = p.co_municipio AND c.ano = p.ano + 1"""
+
+MISSING_YEARS_SQL = f"""
+WITH codes AS (SELECT DISTINCT co_municipio FROM municipalities),
+years AS (SELECT DISTINCT ano FROM student_scores),
+present AS (SELECT DISTINCT co_municipio, ano FROM student_scores WHERE {PRESENT_SQL})
+SELECT c.co_municipio, y.ano FROM codes c CROSS JOIN years y
+WHERE NOT EXISTS (SELECT 1 FROM present p WHERE p.co_municipio = c.co_municipio AND p.ano = y.ano)"""

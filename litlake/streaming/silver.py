@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from litlake.functions.rules import valid_score
 from litlake.operators.students import filter_present
+from litlake.plans.gold import MUNICIPAL_STATS_SQL
 from litlake.session import run_area
 from litlake.sources.tables import Tables
 from litlake.storage import stream_source
@@ -78,3 +79,11 @@ def stream_to_silver(spark: SparkSession, root: str) -> DataFrame:
         spark, source, t.student_scores.schema, t.municipalities,
         f"{area}/silver/indicador_alfabetizacao_integrado", f"{area}/_checkpoint", glob,
     )
+
+
+# Reference statement (DuckDB): Silver as it stands once every student row has arrived.
+STREAMED_SILVER_SQL = f"""
+WITH stats AS ({MUNICIPAL_STATS_SQL})
+SELECT m.co_municipio, m.no_municipio, m.sg_uf, m.co_uf, m.vl_media_lp, m.pc_aluno_alfabetizado,
+       s.mean AS proficiencia_media_alunos, s.n AS qtd_alunos_avaliados
+FROM municipalities m LEFT JOIN stats s ON m.co_municipio = s.co_municipio"""
