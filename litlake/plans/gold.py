@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from litlake.functions.rules import classify_three_way, round_half_even, valid_score
 from litlake.operators import indicators as ind
 from litlake.operators.register import with_state
-from litlake.operators.students import entity_stats, filter_present, with_state_code
+from litlake.operators import students as student_ops
+from litlake.operators.students import filter_present, with_state_code
 from litlake.session import job_area
 from litlake.sinks import write_layer
 from litlake.sources.tables import Tables
@@ -106,7 +107,7 @@ def gold_by_state(spark: SparkSession, root: str) -> DataFrame:
 
 def reconcile_published(students: DataFrame, municipalities: DataFrame) -> DataFrame:
     """Published versus computed municipal mean, and whether they agree on the cutoff."""
-    stats = entity_stats(students).select("co_municipio", F.col("mean").alias("media_calculada"))
+    stats = student_ops.entity_stats(students).select("co_municipio", F.col("mean").alias("media_calculada"))
     pub = F.col("media_publicada")
     calc = F.col("media_calculada")
     both = pub.isNotNull() & calc.isNotNull()
@@ -234,3 +235,26 @@ SELECT st.sg_uf, p.ano, count(*) AS municipios, count(CASE WHEN p.mean >= 743.0
        count(CASE WHEN p.mean >= 743.0 THEN 1 END) / count(*) AS participacao
 FROM per_code p JOIN states st ON st.co_uf = CAST(floor(p.co_municipio / 100000) AS INTEGER)
 WHERE p.mean IS NOT NULL GROUP BY st.sg_uf, p.ano"""
+
+
+def entity_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per municipality code: mean score, head count, scored rows, rows at the cutoff, all present rows."""
+    t = Tables(spark, root)
+    return student_ops.entity_stats(t.student_scores)
+
+
+def entity_period_stats(spark: SparkSession, root: str) -> DataFrame:
+    """The same statistics per municipality code and year."""
+    t = Tables(spark, root)
+    return student_ops.entity_period_stats(t.student_scores)
+
+
+ENTITY_STATS_SQL = f"""
+SELECT co_municipio, avg({SCORE_SQL}) AS mean, count(id_aluno) AS students, count({SCORE_SQL}) AS scored,
+       count(CASE WHEN {SCORE_SQL} >= 743.0 THEN 1 END) AS met, count(*) AS rows
+FROM student_scores WHERE {PRESENT_SQL} GROUP BY co_municipio"""
+
+ENTITY_PERIOD_STATS_SQL = f"""
+SELECT co_municipio, ano, avg({SCORE_SQL}) AS mean, count(id_aluno) AS students, count({SCORE_SQL}) AS scored,
+       count(CASE WHEN {SCORE_SQL} >= 743.0 THEN 1 END) AS met, count(*) AS rows
+FROM student_scores WHERE {PRESENT_SQL} GROUP BY co_municipio, ano"""

@@ -23,6 +23,8 @@ PAIRS = {
     "preview_rows": (gold.preview_rows, gold.PREVIEW_ROWS_SQL),
     "published_vs_computed": (gold.published_vs_computed, gold.PUBLISHED_VS_COMPUTED_SQL),
     "share_met_by_state": (gold.share_met_by_state, gold.SHARE_MET_BY_STATE_SQL),
+    "entity_stats": (gold.entity_stats, gold.ENTITY_STATS_SQL),
+    "entity_period_stats": (gold.entity_period_stats, gold.ENTITY_PERIOD_STATS_SQL),
     "year_over_year_change": (yearly.year_over_year_change, yearly.YEAR_OVER_YEAR_SQL),
     "municipality_rank_in_state": (yearly.municipality_rank_in_state, yearly.RANK_IN_STATE_SQL),
     "state_ranking_by_year": (yearly.state_ranking_by_year, yearly.STATE_RANKING_SQL),
