@@ -48,12 +48,14 @@ def merge_students(updates: DataFrame, table: str, buckets: int = 16) -> DataFra
     else:
         candidates = incoming
     merged = latest_records(candidates, extra_keys=["bucket"]).select(*schema.fieldNames())
+    if candidates is incoming:
+        merged.repartition(*PARTITIONS).write.mode("overwrite").partitionBy(*PARTITIONS).parquet(table)
+        return read_curated(spark, table, schema)
     staged = staging_path(table)
     merged.repartition(*PARTITIONS).write.mode("overwrite").partitionBy(*PARTITIONS).parquet(staged)
     (
         spark.read.schema(schema).parquet(staged)
         .select(*schema.fieldNames())
-        .repartition(*PARTITIONS)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITIONS)
