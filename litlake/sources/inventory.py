@@ -41,9 +41,10 @@ def listing(spark, root: str) -> DataFrame:
         .load(root)
         .select("path", "length", "modificationTime")
     )
-    prefix = root.rstrip("/") + "/"
+    prefix = root.rstrip("/").split("://")[-1] + "/"
+    start = F.instr(F.col("path"), prefix) + F.lit(len(prefix))
     return files.select(
-        F.regexp_replace("path", r"^.*?" + prefix.split("://")[-1].replace(".", r"\.") , "").alias("object_key"),
+        F.substr(F.col("path"), start, F.length("path")).alias("object_key"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("last_modified"),
         F.lit("STANDARD").alias("storage_class"),

@@ -29,11 +29,20 @@ def read_stream(
     return reader.parquet(source_dir)
 
 
-def run_available(writer) -> None:
-    """Start a stream writer that processes all available input, and wait for it."""
-    query = writer.trigger(availableNow=True).start()
+def run_available(writer, processing_time: str | None = None, timeout: float | None = None) -> None:
+    """Start a stream writer and wait for it.
+
+    By default the stream processes all input available now and stops,
+    which suits scheduled runs.  With ``processing_time`` (e.g. '1 minute')
+    it keeps running on that trigger until stopped or ``timeout`` seconds
+    pass.
+    """
+    if processing_time:
+        query = writer.trigger(processingTime=processing_time).start()
+    else:
+        query = writer.trigger(availableNow=True).start()
     try:
-        query.awaitTermination()
+        query.awaitTermination(timeout) if timeout is not None else query.awaitTermination()
     finally:
         if query.isActive:
             query.stop()
