@@ -15,6 +15,7 @@ from litlake.session import job_area
 from litlake.sinks import write_layer
 from litlake.sources import delimited, inventory, workbooks
 from litlake.sources.tables import Tables
+from litlake.storage import list_files, relative_key
 
 log = logging.getLogger(__name__)
 
@@ -104,6 +105,74 @@ def write_bronze(landing: DataFrame, bronze_root: str) -> DataFrame:
         decoded.unpersist()
 
 
+def write_bronze_from_folder(spark: SparkSession, landing_root: str, bronze_root: str) -> DataFrame:
+    """Convert a landing folder to Bronze, reading CSV files in place; return the load report.
+
+    The scalable counterpart of ``write_bronze`` for files on storage: CSV
+    files are read by Spark's CSV source (large files split into blocks
+    across tasks), grouped by header; workbooks are decoded per file.  Each
+    Bronze row keeps its source file in ``_arquivo``, and the report's row
+    counts come from the written tables, so CSV data is read once.  Empty
+    CSV files and unreadable workbooks are reported as 'error'.  Report
+    sources are keys relative to ``landing_root``.
+    """
+    listed = list_files(spark, landing_root)
+    csv_by_table: dict[str, list[str]] = {}
+    for key, full, size in listed:
+        table = next((t for prefix, t in config.BRONZE_SOURCES if key.startswith(prefix)), None)
+        if key.lower().endswith(".csv") and table and size > 0:
+            csv_by_table.setdefault(table, []).append(full)
+    tables: dict[str, list[DataFrame]] = {}
+    for table, paths in csv_by_table.items():
+        raw = delimited.read_csv_files(spark, paths)
+        values = [_bronze_value(F.col(f"`{c}`")).alias(c) for c in raw.columns if c != "_arquivo"]
+        tables[table] = [raw.select(*values, relative_key(F.col("_arquivo"), landing_root).alias("_arquivo"))]
+    books = (
+        spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").option("recursiveFileLookup", "true")
+        .load(landing_root).select(relative_key(F.col("path"), landing_root).alias("path"), "content")
+    )
+    decoded = workbooks.workbook_rows(books).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        book_report = decoded.groupBy(F.col("path").alias("source")).agg(
+            F.when(F.bool_and("legivel"), F.lit("ok")).otherwise(F.lit("error")).alias("status"),
+            F.count("linha").cast("bigint").alias("rows"),
+        )
+        book_rows = decoded.where("linha IS NOT NULL").select(
+            "path", bronze_table(F.col("path")).alias("table"),
+            F.col("cabecalho").alias("header"), F.col("valores").alias("fields"),
+        ).where(F.col("table").isNotNull())
+        for table, names in _table_columns(book_rows).items():
+            rows = book_rows.where(F.col("table") == table).select(
+                *[_bronze_value(delimited.field(name)).alias(name) for name in names], F.col("path").alias("_arquivo")
+            )
+            tables.setdefault(table, []).append(rows)
+        counts = []
+        for table, frames in tables.items():
+            out = frames[0]
+            for frame in frames[1:]:
+                out = out.unionByName(frame, allowMissingColumns=True)
+            out.write.mode("overwrite").parquet(f"{bronze_root}/{table}")
+            counts.append(
+                spark.read.parquet(f"{bronze_root}/{table}").groupBy(F.col("_arquivo").alias("source")).count()
+            )
+        book_report = write_layer(book_report, f"{bronze_root}/_workbook_report")
+    finally:
+        decoded.unpersist()
+    landed = spark.createDataFrame(
+        [(key, size) for key, _, size in listed if key.lower().endswith(".csv")], "source string, size_bytes bigint"
+    )
+    for c in counts:
+        landed = landed.join(c.withColumnRenamed("count", f"n{len(landed.columns)}"), "source", "left")
+    count_cols = [c for c in landed.columns if c.startswith("n")]
+    rows = F.coalesce(*[F.col(c) for c in count_cols], F.lit(0)) if count_cols else F.lit(0)
+    csv_report = landed.select(
+        "source",
+        F.when(F.col("size_bytes") > 0, F.lit("ok")).otherwise(F.lit("error")).alias("status"),
+        rows.cast("bigint").alias("rows"),
+    )
+    return csv_report.unionByName(book_report)
+
+
 def bronze_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Convert every landed raw file to Bronze and report per file status and rows."""
     t = Tables(spark, root)

@@ -119,3 +119,58 @@ def schema_report(files: DataFrame, expected: dict[str, list[str]] | None = None
             F.filter("lines", lambda x: F.size(F.split(x, ";", -1)) < F.size(F.col("colunas")))
         ).cast("bigint").alias("linhas_curtas"),
     )
+
+
+def first_line(spark, path: str, charset: str = CHARSET) -> str:
+    """The first line of a stored file, read with one small ranged read."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    stream = fs.open(hpath)
+    try:
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, charset))
+        line = reader.readLine()
+    finally:
+        stream.close()
+    return (line or "").rstrip("\r")
+
+
+def read_csv_files(spark, paths: list[str], charset: str = CHARSET) -> DataFrame:
+    """Read landed ';'-separated files in place, splitting large files across tasks.
+
+    Files are grouped by their header line (read with one small ranged read
+    per file, as Spark itself does for CSV headers); each group is read by
+    Spark's CSV source with every column as text, which drops each file's
+    header, splits files into blocks, skips blank lines and gives short
+    lines null fields.  Groups are united by column name, with an
+    ``_arquivo`` column naming the source file.  Values are kept as landed
+    (no trimming); empty fields are null.
+    """
+    from pyspark.sql.types import StringType, StructField, StructType
+
+    families: dict[tuple[str, ...], list[str]] = {}
+    for path in paths:
+        header = first_line(spark, path, charset)
+        if header.strip():
+            names = tuple(n.strip() for n in header.split(";"))
+            families.setdefault(names, []).append(path)
+    frames = []
+    for names, members in families.items():
+        schema = StructType([StructField(n, StringType()) for n in names])
+        frame = (
+            spark.read.schema(schema)
+            .option("sep", ";")
+            .option("header", "true")
+            .option("encoding", charset)
+            .option("quote", "\u0000")
+            .option("mode", "PERMISSIVE")
+            .csv(members)
+            .withColumn("_arquivo", F.input_file_name())
+        )
+        frames.append(frame)
+    if not frames:
+        return spark.createDataFrame([], "_arquivo string")
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame, allowMissingColumns=True)
+    return out

@@ -48,3 +48,32 @@ def stream_source(spark: SparkSession, root: str, table: str) -> tuple[str, str
     if is_directory(spark, path):
         return path, None
     return root, f"{table}.parquet"
+
+
+def list_files(spark: SparkSession, root: str) -> list[tuple[str, str, int]]:
+    """(key relative to ``root``, full path, size) of every file under ``root``, empty ones included.
+
+    Names starting with '_' or '.' and anything under such folders are
+    skipped, as Spark's file sources do.  Only file metadata is read.
+    """
+    fs, hpath = _fs(spark, root)
+    base = fs.makeQualified(hpath).toString().rstrip("/") + "/"
+    found = []
+    files = fs.listFiles(hpath, True)
+    while files.hasNext():
+        status = files.next()
+        full = status.getPath().toString()
+        key = full[len(base):] if full.startswith(base) else status.getPath().getName()
+        if any(part.startswith(("_", ".")) for part in key.split("/")):
+            continue
+        found.append((key, full, int(status.getLen())))
+    return sorted(found)
+
+
+def relative_key(path_col, root: str):
+    """Column: the part of a file URI after ``root`` (scheme and slashes may differ)."""
+    from pyspark.sql import functions as F
+
+    plain = root.rstrip("/").split("://")[-1].lstrip("/") + "/"
+    start = F.instr(path_col, plain) + F.lit(len(plain))
+    return F.substr(path_col, start, F.length(path_col))

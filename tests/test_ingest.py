@@ -159,3 +159,63 @@ def test_number_text():
     assert workbooks.number_text("2021.0") == "2021"
     assert workbooks.number_text("59.5") == "59.5"
     assert workbooks.number_text("0.1") == "0.1"
+
+
+def test_files_read_in_place_match_content_decoding(spark, landing, tmp_path):
+    """Landed files written to a folder and read with the CSV source give the same rows."""
+    from pyspark.sql import functions as F
+
+    folder = tmp_path / "raw"
+    paths = []
+    for row in landing.filter(F.col("path").startswith("raw/ts_aluno/")).collect():
+        target = folder / row.path.split("/")[-1]
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_bytes(bytes(row.content))
+        paths.append(str(target))
+    in_place = delimited.read_csv_files(spark, sorted(paths))
+    names = ["ID_ALUNO", "CO_MUNICIPIO", "IN_PRESENCA_LP", "VL_PROFICIENCIA_LP", "ANO", "TX_OBSERVACAO"]
+    got = sorted(tuple(r) for r in in_place.select(*names).collect())
+    decoded = delimited.parse_files(landing.filter(F.col("path").startswith("raw/ts_aluno/")))
+    want = sorted(tuple(r) for r in decoded.select(
+        *[delimited.null_tokens(delimited.field(n), [""]).alias(n) for n in names]
+    ).collect())
+    assert got == want
+
+
+def test_bronze_from_folder_matches_bronze_from_contents(spark, landing, tmp_path):
+    """Landed files written to a folder give the same report and Bronze rows as the content table."""
+    from litlake.plans.ingest import write_bronze_from_folder
+
+    folder = tmp_path / "landing"
+    for row in landing.collect():
+        target = folder / row.path
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_bytes(bytes(row.content))
+    from_contents = {r.source: (r.status, r.rows) for r in write_bronze(landing, str(tmp_path / "a")).collect()}
+    from_folder = {r.source: (r.status, r.rows) for r in write_bronze_from_folder(spark, str(folder), str(tmp_path / "b")).collect()}
+    assert from_folder == from_contents
+    for table in ["TS_ALUNO", "TS_MUNICIPIO", "metas_municipios", "metas_ufs"]:
+        a = spark.read.parquet(str(tmp_path / "a" / table))
+        b = spark.read.parquet(str(tmp_path / "b" / table)).drop("_arquivo")
+        assert sorted(map(tuple, a.select(*sorted(a.columns)).collect()), key=str) == sorted(
+            map(tuple, b.select(*sorted(a.columns)).collect()), key=str
+        )
+
+
+def test_bronze_paths_agree_on_the_landed_table(spark, small, tmp_path):
+    """The landed table written out as files gives the same Bronze through both paths."""
+    from litlake.plans.ingest import write_bronze_from_folder
+    from litlake.sources.tables import read_table
+
+    landing = read_table(spark, small, "landing_files")
+    folder = tmp_path / "landing"
+    for row in landing.collect():
+        target = folder / row.path
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_bytes(bytes(row.content))
+    from_contents = {r.source: (r.status, r.rows) for r in write_bronze(landing, str(tmp_path / "a")).collect()}
+    from_folder = {r.source: (r.status, r.rows) for r in write_bronze_from_folder(spark, str(folder), str(tmp_path / "b")).collect()}
+    assert from_folder == from_contents
+    a = spark.read.parquet(str(tmp_path / "a" / "TS_ALUNO"))
+    b = spark.read.parquet(str(tmp_path / "b" / "TS_ALUNO")).drop("_arquivo")
+    assert a.exceptAll(b.select(*a.columns)).count() == 0 and b.count() == a.count()
