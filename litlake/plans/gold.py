@@ -6,7 +6,7 @@ cutoff, from the mean score of their present students.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from litlake.functions.rules import classify_three_way, round_half_even, valid_score
@@ -69,16 +69,10 @@ def preview_rows(spark: SparkSession, root: str) -> DataFrame:
     gold = ind.gold_official(ind.silver(t.student_scores, t.municipalities))
     top = gold.orderBy("id_municipio").limit(5)
     return top.select(
-        F.row_number().over(_order("id_municipio")).cast("int").alias("posicao"), *ind.OFFICIAL_COLUMNS
+        F.row_number().over(Window.orderBy("id_municipio")).cast("int").alias("posicao"), *ind.OFFICIAL_COLUMNS
     )
 
 
-def _order(*cols):
-    from pyspark.sql import Window
-
-    return Window.orderBy(*cols)
-
-
 def state_indicator(students: DataFrame, states: DataFrame) -> DataFrame:
     """Gold per state and year, weighted by students (not a mean of municipal means).
 

@@ -12,6 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from litlake.functions.text import format_rate_text, format_thousands
 from litlake.operators import dashboard as dash
 from litlake.operators import indicators as ind
 from litlake.session import job_area
@@ -116,24 +117,28 @@ def panel(view: DataFrame, year=None, states=None, statuses=None, k: int = 15) -
         F.col("sigla_uf").isNotNull() & F.col("status_alfabetizacao").isNotNull()
     )
     chosen = chosen.checkpoint()
-    summary = dash.kpi_summary(chosen)
-    cards = dash.kpi_cards(summary)
-    figures = summary.select(
-        F.posexplode(
+    figures = dash.kpi_summary(chosen).select(
+        F.explode(
             F.array(
-                F.struct(F.lit("municipios").alias("rotulo"), F.col("municipios").cast("double").alias("valor")),
-                F.struct(F.lit("alunos").alias("rotulo"), F.col("alunos").cast("double").alias("valor")),
-                F.struct(F.lit("taxa_media").alias("rotulo"), F.col("taxa_media").alias("valor")),
+                F.struct(
+                    F.lit(1).alias("posicao"), F.lit("municipios").alias("rotulo"),
+                    F.col("municipios").cast("double").alias("valor"),
+                    F.col("municipios").cast("string").alias("texto"),
+                ),
+                F.struct(
+                    F.lit(2).alias("posicao"), F.lit("alunos").alias("rotulo"),
+                    F.col("alunos").cast("double").alias("valor"), format_thousands("alunos").alias("texto"),
+                ),
+                F.struct(
+                    F.lit(3).alias("posicao"), F.lit("taxa_media").alias("rotulo"),
+                    F.col("taxa_media").alias("valor"), format_rate_text("taxa_media").alias("texto"),
+                ),
             )
-        ).alias("pos", "fig")
+        ).alias("k")
     )
-    texts = cards.select(
-        F.posexplode(F.array("municipios_txt", "alunos_txt", "taxa_txt")).alias("pos", "texto")
-    )
-    kpi = figures.join(texts, "pos").select(
-        F.lit("kpi").alias("painel"), (F.col("pos") + 1).cast("int").alias("posicao"),
-        F.col("fig.rotulo").alias("rotulo"), F.col("fig.valor").alias("valor"),
-        F.lit(None).cast("bigint").alias("contagem"), "texto",
+    kpi = figures.select(
+        F.lit("kpi").alias("painel"), F.col("k.posicao").cast("int").alias("posicao"), "k.rotulo", "k.valor",
+        F.lit(None).cast("bigint").alias("contagem"), "k.texto",
     )
     state = dash.rank_states(dash.rate_by_state(chosen)).select(
         F.lit("estado").alias("painel"), "posicao", F.col("sigla_uf").alias("rotulo"),
