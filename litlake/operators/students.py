@@ -93,19 +93,21 @@ def _winner_struct() -> Column:
 
     Order: latest load time, then greatest file name, then greatest score
     (null and NaN lowest), then greatest flag, municipality and school
-    (null lowest); the raw columns follow so the winner is returned whole.
-    Spark compares structs field by field with null lowest.
+    (null lowest); a NaN score ranks above a null one only to break a
+    last tie.  The raw score rides along so the winner is returned whole;
+    id and year are the grouping keys.  Spark compares structs field by
+    field with null lowest.
     """
     score = F.col("vl_proficiencia_lp")
     return F.struct(
-        F.col("dt_carga").alias("k_dt"),
-        F.col("no_arquivo").alias("k_file"),
+        F.col("dt_carga").alias("dt_carga"),
+        F.col("no_arquivo").alias("no_arquivo"),
         valid_score(score).alias("k_score"),
-        F.col("in_presenca_lp").alias("k_flag"),
-        F.col("co_municipio").alias("k_code"),
-        F.col("co_escola").alias("k_school"),
+        F.col("in_presenca_lp").alias("in_presenca_lp"),
+        F.col("co_municipio").alias("co_municipio"),
+        F.col("co_escola").alias("co_escola"),
         F.isnan(score).alias("k_nan"),
-        *[F.col(c).alias(f"v_{c}") for c in STUDENT_COLUMNS],
+        score.alias("vl_proficiencia_lp"),
     )
 
 
@@ -124,7 +126,8 @@ def latest_records(students: DataFrame, extra_keys: list[str] | None = None) ->
         .agg(F.max(_winner_struct()).alias("w"))
     )
     extra = [F.col(k) for k in (extra_keys or [])]
-    return winners.select(*[F.col(f"w.v_{c}").alias(c) for c in STUDENT_COLUMNS], *extra)
+    cols = [F.col(c) if c in ("id_aluno", "ano") else F.col(f"w.{c}").alias(c) for c in STUDENT_COLUMNS]
+    return winners.select(*cols, *extra)
 
 
 def clean_scores(students: DataFrame) -> DataFrame:

@@ -179,6 +179,11 @@ def top_entities_per_year(spark: SparkSession, root: str) -> DataFrame:
     return top_per_year(registered_period_stats(t.student_scores, t.municipalities))
 
 
+# Quantile sketches keep rank error within n / QUANTILE_ACCURACY (0.1% of the group), ten times
+# inside the 1% tolerance the estimates promise.
+QUANTILE_ACCURACY = 1000
+
+
 def approx_distinct_students(spark: SparkSession, root: str) -> DataFrame:
     """Per year: a HyperLogLog++ estimate of distinct students (1% relative error) and exact rows."""
     t = Tables(spark, root)
@@ -192,7 +197,7 @@ def approx_score_quantiles_by_state(spark: SparkSession, root: str) -> DataFrame
     """Approximate 10th, 50th and 90th percentile scores per state and year.
 
     ``percentile_approx`` keeps a mergeable quantile summary per group
-    (relative rank error 1/accuracy), aggregated partially per task, so a
+    (rank error at most n / accuracy), aggregated partially per task, so a
     state holding a large share of all children costs no more than others.
     """
     t = Tables(spark, root)
@@ -202,7 +207,7 @@ def approx_score_quantiles_by_state(spark: SparkSession, root: str) -> DataFrame
         .groupBy("uf_code", "ano")
         .agg(
             F.count(s).alias("n"),
-            F.percentile_approx(s, [0.1, 0.5, 0.9], 10000).alias("q"),
+            F.percentile_approx(s, [0.1, 0.5, 0.9], QUANTILE_ACCURACY).alias("q"),
         )
         .filter(F.col("n") > 0)
     )
@@ -220,7 +225,7 @@ def approx_median_by_municipality(spark: SparkSession, root: str) -> DataFrame:
     agg = (
         filter_present(t.student_scores)
         .groupBy("co_municipio", "ano")
-        .agg(F.count(s).alias("n"), F.percentile_approx(s, 0.5, 10000).alias("mediana"))
+        .agg(F.count(s).alias("n"), F.percentile_approx(s, 0.5, QUANTILE_ACCURACY).alias("mediana"))
         .filter(F.col("n") > 0)
     )
     return agg.join(known_codes(t.municipalities), "co_municipio", "left_semi").select(

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import io
 import re
+import sys
 import zipfile
 import xml.etree.ElementTree as ET
 from collections.abc import Iterator
@@ -118,13 +119,24 @@ def decode_workbooks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(out, columns=["path", "linha", "cabecalho", "valores", "legivel"])
 
 
+def _ship_decoder() -> None:
+    """Send this module's code with the job, so workers need not have the package installed."""
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def workbook_rows(files: DataFrame) -> DataFrame:
-    """Decoded rows of the workbooks in ``files`` (path, content), one task per few files.
+    """Decoded rows of the workbooks in ``files`` (path, content), spread over tasks by path.
+
+    Adaptive execution sizes the spread: a few small workbooks share one
+    task (one Python worker), many or large ones are split across tasks.
 
     Rows with a null ``linha`` only mark a file: unreadable (``legivel``
     false) or without data rows.
     """
-    spread = files.select("path", "content").repartition(files.sparkSession.sparkContext.defaultParallelism, "path")
+    _ship_decoder()
+    spread = files.select("path", "content").repartition("path")
     return spread.mapInPandas(decode_workbooks, WORKBOOK_ROWS_SCHEMA)
 
 
