@@ -28,8 +28,16 @@ SLICE_STATUSES = ["Meta Atingida (≥ 743 pts)", "Atenção (< 743 pts)"]
 SLICE_YEAR = 2024
 
 
-def serving_rows(spark: SparkSession, root: str) -> DataFrame:
-    """The serving view built straight from the student tables (no storage round trip)."""
+def serving_rows(spark: SparkSession, root: str, serving_path: str | None = None) -> DataFrame:
+    """The serving view: the published table at ``serving_path`` when given, else built from the facts.
+
+    A dashboard in production points at the table ``serving_view``
+    publishes; without it the view is derived from the student tables in
+    the same plan, where Catalyst pushes the dashboard's year filter down
+    to the fact scan.
+    """
+    if serving_path:
+        return dash.conform_schema(spark.read.parquet(serving_path))
     t = Tables(spark, root)
     return dash.conform_schema(ind.gold_by_period(t.student_scores, t.municipalities))
 
@@ -49,56 +57,56 @@ def serving_view(spark: SparkSession, root: str, remote: str | None = None, loca
     return dash.conform_schema(gold)
 
 
-def slice_indicators(spark: SparkSession, root: str) -> DataFrame:
+def slice_indicators(spark: SparkSession, root: str, serving_path: str | None = None) -> DataFrame:
     """Yearly indicators for 2024, states with code below 30 and the met/below statuses."""
     t = Tables(spark, root)
     chosen = [r.sg_uf for r in t.states.where(F.col("co_uf") < 30).select("sg_uf").collect()]
-    return dash.slice_rows(serving_rows(spark, root), SLICE_YEAR, chosen, SLICE_STATUSES)
+    return dash.slice_rows(serving_rows(spark, root, serving_path), SLICE_YEAR, chosen, SLICE_STATUSES)
 
 
-def latest_period(spark: SparkSession, root: str) -> DataFrame:
+def latest_period(spark: SparkSession, root: str, serving_path: str | None = None) -> DataFrame:
     """Serving rows of the most recent assessment year."""
-    return dash.latest_rows(serving_rows(spark, root))
+    return dash.latest_rows(serving_rows(spark, root, serving_path))
 
 
-def filter_choices(spark: SparkSession, root: str) -> DataFrame:
+def filter_choices(spark: SparkSession, root: str, serving_path: str | None = None) -> DataFrame:
     """Years, states and statuses offered by the dashboard's filters."""
-    return dash.filter_choices(serving_rows(spark, root))
+    return dash.filter_choices(serving_rows(spark, root, serving_path))
 
 
-def kpi_summary(spark: SparkSession, root: str) -> DataFrame:
+def kpi_summary(spark: SparkSession, root: str, serving_path: str | None = None) -> DataFrame:
     """Headline figures of the default view."""
-    return dash.kpi_summary(dash.default_view(serving_rows(spark, root)))
+    return dash.kpi_summary(dash.default_view(serving_rows(spark, root, serving_path)))
 
 
-def kpi_cards(spark: SparkSession, root: str) -> DataFrame:
+def kpi_cards(spark: SparkSession, root: str, serving_path: str | None = None) -> DataFrame:
     """Headline figures rendered as display text."""
-    return dash.kpi_cards(kpi_summary(spark, root))
+    return dash.kpi_cards(kpi_summary(spark, root, serving_path))
 
 
-def rate_by_state(spark: SparkSession, root: str) -> DataFrame:
+def rate_by_state(spark: SparkSession, root: str, serving_path: str | None = None) -> DataFrame:
     """Unweighted mean literacy rate per state in the default view."""
-    return dash.rate_by_state(dash.default_view(serving_rows(spark, root)))
+    return dash.rate_by_state(dash.default_view(serving_rows(spark, root, serving_path)))
 
 
-def rank_states(spark: SparkSession, root: str) -> DataFrame:
+def rank_states(spark: SparkSession, root: str, serving_path: str | None = None) -> DataFrame:
     """States ordered by mean literacy rate for the state chart."""
-    return dash.rank_states(rate_by_state(spark, root))
+    return dash.rank_states(rate_by_state(spark, root, serving_path))
 
 
-def status_distribution(spark: SparkSession, root: str) -> DataFrame:
+def status_distribution(spark: SparkSession, root: str, serving_path: str | None = None) -> DataFrame:
     """Rows per literacy status in the default view, with shares."""
-    return dash.status_distribution(dash.default_view(serving_rows(spark, root)))
+    return dash.status_distribution(dash.default_view(serving_rows(spark, root, serving_path)))
 
 
-def period_trend(spark: SparkSession, root: str) -> DataFrame:
+def period_trend(spark: SparkSession, root: str, serving_path: str | None = None) -> DataFrame:
     """National trend of the mean of municipal means per year."""
-    return dash.period_trend(serving_rows(spark, root))
+    return dash.period_trend(serving_rows(spark, root, serving_path))
 
 
-def top_entities(spark: SparkSession, root: str) -> DataFrame:
+def top_entities(spark: SparkSession, root: str, serving_path: str | None = None) -> DataFrame:
     """The 15 municipalities with the highest mean score in the default view."""
-    return dash.top_entities(dash.default_view(serving_rows(spark, root)))
+    return dash.top_entities(dash.default_view(serving_rows(spark, root, serving_path)))
 
 
 PANEL_SCHEMA = "painel string, posicao int, rotulo string, valor double, contagem bigint, texto string"
@@ -160,9 +168,9 @@ def panel(view: DataFrame, year=None, states=None, statuses=None, k: int = 15) -
     return kpi.unionByName(state).unionByName(status).unionByName(top)
 
 
-def dashboard_panel(spark: SparkSession, root: str) -> DataFrame:
+def dashboard_panel(spark: SparkSession, root: str, serving_path: str | None = None) -> DataFrame:
     """The dashboard's default screen: figures, state chart, status chart and top 15 together."""
-    return panel(serving_rows(spark, root))
+    return panel(serving_rows(spark, root, serving_path))
 
 
 # Reference statements (DuckDB, over views named after the tables) stating what the jobs return.

@@ -84,3 +84,12 @@ def test_default_view_figures(spark):
     summary = dash.kpi_summary(view).first()
     assert (summary.municipios, summary.alunos) == (2, 10)
     assert bag(dash.status_distribution(view).collect()) == bag([(config.BELOW, 2, 1.0)])
+
+
+def test_figures_from_the_published_serving_table_match(spark, small):
+    from litlake.session import job_area
+
+    serving.serving_view(spark, small).collect()
+    published = f"{job_area(spark, small, 'serving_view')}/gold/indicador_alfabetizacao_anual"
+    for job in (serving.kpi_summary, serving.rank_states, serving.top_entities, serving.period_trend):
+        assert bag(job(spark, small, published).collect()) == bag(job(spark, small).collect())
