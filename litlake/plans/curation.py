@@ -131,7 +131,7 @@ def latest_targets(spark: SparkSession, root: str) -> DataFrame:
     return reg.latest_targets(t.municipal_targets)
 
 
-# Reference statements (DuckDB, over views named after the tables) stating what the jobs return.
+# Equivalent DuckDB statements, over views named after the tables, stating what the jobs return.
 STUDENT_COLUMNS_SQL = "id_aluno, co_municipio, co_escola, ano, in_presenca_lp, vl_proficiencia_lp, dt_carga, no_arquivo"
 WINNER_ORDER_SQL = (
     f"dt_carga DESC, no_arquivo DESC, {SCORE_SQL} DESC NULLS LAST, in_presenca_lp DESC NULLS LAST, "

@@ -143,7 +143,7 @@ def share_met_by_state(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# Reference statements (DuckDB, over views named after the tables) stating what the jobs return.
+# Equivalent DuckDB statements, over views named after the tables, stating what the jobs return.
 SCORE_SQL = "CASE WHEN isnan(vl_proficiencia_lp) THEN NULL ELSE vl_proficiencia_lp END"
 PRESENT_SQL = "in_presenca_lp = 1 AND co_municipio IS NOT NULL"
 STATUS_SQL = (

@@ -259,7 +259,7 @@ def full_refresh(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(report, STAGES_SCHEMA)
 
 
-# Reference statement (DuckDB, over a view named after the table) stating what the inventory returns.
+# Equivalent DuckDB statement, over a view named after the table, stating what the inventory returns.
 LAKE_INVENTORY_SQL = """
 SELECT split_part(object_key, '/', 1) AS camada, count(*) AS arquivos, sum(size_bytes) / 1024.0 AS tamanho_kb
 FROM lake_objects

@@ -110,7 +110,7 @@ def layer_row_counts(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(list(counts.items()), STAGE_COUNTS_SCHEMA)
 
 
-# Reference statements (DuckDB, over views named after the tables) stating what the jobs return.
+# Equivalent DuckDB statements, over views named after the tables, stating what the jobs return.
 def _gate_sql(source: str, keys: str, with_published: bool = False) -> str:
     names = [config.CHECK_UNIQUE, config.CHECK_NOT_NULL, config.CHECK_NON_NEGATIVE, config.CHECK_ACCEPTED]
     extra = ", passed = 4 AS publicado" if with_published else ""

@@ -173,7 +173,7 @@ def dashboard_panel(spark: SparkSession, root: str, serving_path: str | None = N
     return panel(serving_rows(spark, root, serving_path))
 
 
-# Reference statements (DuckDB, over views named after the tables) stating what the jobs return.
+# Equivalent DuckDB statements, over views named after the tables, stating what the jobs return.
 SERVING_VIEW_SQL = f"""
 SELECT id_municipio, nome_municipio, sigla_uf, qtd_alunos_avaliados, proficiencia_media, status_alfabetizacao, ano,
        round_even((proficiencia_media / 10) * 10, 0) / 10 AS taxa_alfabetizacao,

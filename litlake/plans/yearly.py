@@ -287,7 +287,7 @@ def missing_municipality_years(spark: SparkSession, root: str) -> DataFrame:
     return missing_years(t.student_scores, t.municipalities)
 
 
-# Reference statements (DuckDB, over views named after the tables) stating what the jobs return.
+# Equivalent DuckDB statements, over views named after the tables, stating what the jobs return.
 
 REGISTERED_STATS_SQL = f"""
   SELECT co_municipio, ano, avg({SCORE_SQL}) AS mean, count({SCORE_SQL}) AS scored,

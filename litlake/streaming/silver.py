@@ -81,7 +81,7 @@ def stream_to_silver(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# Reference statement (DuckDB): Silver as it stands once every student row has arrived.
+# Equivalent DuckDB statement: Silver as it stands once every student row has arrived.
 STREAMED_SILVER_SQL = f"""
 WITH stats AS ({MUNICIPAL_STATS_SQL})
 SELECT m.co_municipio, m.no_municipio, m.sg_uf, m.co_uf, m.vl_media_lp, m.pc_aluno_alfabetizado,

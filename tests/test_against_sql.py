@@ -1,4 +1,4 @@
-"""Every job with a reference statement returns the same rows as DuckDB running it.
+"""Every job with an equivalent SQL statement returns the same rows as DuckDB running it.
 
 Runs on the smallest tables and on the copy with nulls, repeats and
 repeated keys.
@@ -74,7 +74,7 @@ PAIRS = {
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(PAIRS))
-def test_job_matches_reference_statement(spark, data_dir, folder, name):
+def test_job_matches_its_sql_statement(spark, data_dir, folder, name):
     root = os.path.join(data_dir, folder)
     job, sql = PAIRS[name]
     got = bag(job(spark, root).collect())
