@@ -62,6 +62,26 @@ def gold_from_stats(stats: DataFrame, municipalities: DataFrame) -> DataFrame:
     )
 
 
+def gold_computed_from_silver(silver_rows: DataFrame) -> DataFrame:
+    """Computed Gold from Silver rows, which already carry each code's mean and head count.
+
+    Equal to ``gold_computed`` over the facts Silver was built from, without
+    scanning the student records again.
+    """
+    stats = silver_rows.select(
+        "co_municipio", "no_municipio", "sg_uf",
+        F.col("proficiencia_media_alunos").alias("mean"), F.col("qtd_alunos_avaliados").alias("students"),
+    )
+    return stats.select(
+        F.col("co_municipio").alias("id_municipio"),
+        F.col("no_municipio").alias("nome_municipio"),
+        F.col("sg_uf").alias("sigla_uf"),
+        F.coalesce(F.col("students"), F.lit(0)).cast("bigint").alias("qtd_alunos_avaliados"),
+        round_half_even("mean", 2).alias("proficiencia_media"),
+        classify_three_way("mean").alias("status_alfabetizacao"),
+    )
+
+
 OFFICIAL_COLUMNS = [
     "nome_municipio", "id_municipio", "sigla_uf", "taxa_alfabetizacao",
     "qtd_alunos_avaliados", "status_alfabetizacao", "vulnerabilidade_social",

@@ -211,7 +211,8 @@ def run_full_refresh(spark: SparkSession, root: str, area: str) -> list[tuple[in
     """Run Bronze, Silver, official Gold, computed Gold and the gate in order.
 
     Every layer is written with overwrite, so a rerun or a restart after a
-    stop replaces layers instead of duplicating them.  A failing stage is
+    stop replaces layers instead of duplicating them.  The student records
+    are scanned once, for Silver; both Golds are built from Silver.  A failing stage is
     reported as 'falhou' and the stages after it still run on the tables.
     """
     t = Tables(spark, root)
@@ -238,7 +239,8 @@ def run_full_refresh(spark: SparkSession, root: str, area: str) -> list[tuple[in
         return write_layer(ind.gold_official(silver_rows), f"{area}/gold/indicador_alfabetizacao").count()
 
     def computed() -> int:
-        gold = ind.gold_computed(t.student_scores, t.municipalities)
+        silver_rows = spark.read.parquet(f"{area}/silver/indicador_alfabetizacao_integrado")
+        gold = ind.gold_computed_from_silver(silver_rows)
         return write_layer(gold, f"{area}/gold/indicador_alfabetizacao_calculado").count()
 
     def gate() -> int:

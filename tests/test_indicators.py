@@ -121,3 +121,21 @@ def test_gate_treats_null_ids_as_duplicates(spark):
         "id_municipio bigint, qtd_alunos_avaliados bigint, status_alfabetizacao string",
     )
     assert _score(df)[config.CHECK_UNIQUE][0] == 1
+
+
+def test_computed_gold_from_silver_equals_gold_from_facts(facts, register):
+    from tests.helpers import bag
+
+    from_silver = ind.gold_computed_from_silver(ind.silver(facts, register)).collect()
+    assert bag(from_silver) == bag(ind.gold_computed(facts, register).collect())
+
+
+def test_computed_gold_from_silver_on_tables(spark, medium):
+    from litlake.sources.tables import Tables
+    from tests.helpers import bag
+
+    t = Tables(spark, medium)
+    silver_rows = ind.silver(t.student_scores, t.municipalities)
+    assert bag(ind.gold_computed_from_silver(silver_rows).collect()) == bag(
+        ind.gold_computed(t.student_scores, t.municipalities).collect()
+    )
