@@ -12,6 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from litlake import config
 from litlake.functions.text import format_rate_text, format_thousands
 from litlake.operators import dashboard as dash
 from litlake.operators import indicators as ind
@@ -141,6 +142,10 @@ def panel(view: DataFrame, year=None, states=None, statuses=None, k: int = 15) -
                     F.lit(3).alias("posicao"), F.lit("taxa_media").alias("rotulo"),
                     F.col("taxa_media").alias("valor"), format_rate_text("taxa_media").alias("texto"),
                 ),
+                F.struct(
+                    F.lit(4).alias("posicao"), F.lit("status").alias("rotulo"),
+                    F.lit(None).cast("double").alias("valor"), F.lit(config.SERVICE_STATUS).alias("texto"),
+                ),
             )
         ).alias("k")
     )

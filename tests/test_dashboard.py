@@ -19,6 +19,7 @@ def test_panel_agrees_with_the_separate_figures(spark, medium):
     assert kpi["municipios"] == (float(summary.municipios), cards.municipios_txt)
     assert kpi["alunos"] == (float(summary.alunos), cards.alunos_txt)
     assert kpi["taxa_media"][1] == cards.taxa_txt
+    assert kpi["status"][1] == cards.status_txt
     ranks = [(r.posicao, r.sigla_uf, r.taxa_media) for r in serving.rank_states(spark, medium).collect()]
     assert sorted((r.posicao, r.rotulo, r.valor) for r in parts["estado"]) == sorted(ranks)
     shares = {(r.status, r.contagem, r.participacao) for r in serving.status_distribution(spark, medium).collect()}
