@@ -16,16 +16,16 @@ from litlake import config
 from litlake.functions.text import format_rate_text, format_thousands
 from litlake.operators import dashboard as dash
 from litlake.operators import indicators as ind
+from litlake.plans.gold import YEARLY_GOLD_SQL
 from litlake.session import job_area
 from litlake.sinks import write_layer
 from litlake.sources.fallback import load_first_available
-from litlake.plans.gold import YEARLY_GOLD_SQL
 from litlake.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
 # Statuses preselected by the indicator slice (met and below; no-data rows left out).
-SLICE_STATUSES = ["Meta Atingida (≥ 743 pts)", "Atenção (< 743 pts)"]
+SLICE_STATUSES = [config.MET, config.BELOW]
 SLICE_YEAR = 2024
 
 
