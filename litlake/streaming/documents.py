@@ -51,6 +51,18 @@ def replay_documents(
     return spark.read.schema(DOCUMENT_SCHEMA).json(sink_dir)
 
 
+def replay_to_store(
+    spark: SparkSession, source_dir: str, checkpoint: str, send, max_files_per_trigger: int = 1
+) -> None:
+    """Stream Gold files into an external store; ``send(batch_id, docs)`` runs per partition batch."""
+    from litlake.sinks import to_documents
+    from litlake.sinks.store import store_batch_writer
+
+    stream = read_stream(spark, source_dir, GOLD_SCHEMA, max_files_per_trigger=max_files_per_trigger)
+    docs = to_documents(stamp(stream), "id_municipio")
+    run_available(docs.writeStream.foreachBatch(store_batch_writer(send)).option("checkpointLocation", checkpoint))
+
+
 def stream_gold_documents(spark: SparkSession, root: str) -> DataFrame:
     """Publish official Gold as files, then replay them as a checkpointed document stream."""
     t = Tables(spark, root)
