@@ -119,12 +119,6 @@ def gold_official(silver_rows: DataFrame, three_way: bool = False) -> DataFrame:
     return picked.withColumn("vulnerabilidade_social", F.lit(placeholder)).select(*OFFICIAL_COLUMNS)
 
 
-YEARLY_COLUMNS = [
-    "id_municipio", "nome_municipio", "sigla_uf", "qtd_alunos_avaliados",
-    "proficiencia_media", "status_alfabetizacao", "ano",
-]
-
-
 def gold_by_period(students: DataFrame, municipalities: DataFrame) -> DataFrame:
     """Yearly Gold: one pass over all years, keeping statistics of unknown codes.
 

@@ -19,9 +19,6 @@ from litlake.storage import list_files, relative_key
 
 log = logging.getLogger(__name__)
 
-REPORT_SCHEMA = "source string, status string, rows bigint"
-
-
 def bronze_table(path: Column, sources: list[tuple[str, str]] | None = None) -> Column:
     """Bronze table of a landed file, from its path prefix; null when unknown."""
     sources = sources or config.BRONZE_SOURCES

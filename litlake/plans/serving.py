@@ -110,9 +110,6 @@ def top_entities(spark: SparkSession, root: str, serving_path: str | None = None
     return dash.top_entities(dash.default_view(serving_rows(spark, root, serving_path)))
 
 
-PANEL_SCHEMA = "painel string, posicao int, rotulo string, valor double, contagem bigint, texto string"
-
-
 def panel(view: DataFrame, year=None, states=None, statuses=None, k: int = 15) -> DataFrame:
     """The whole dashboard for one filter choice, as one table of panels.
 
