@@ -2,8 +2,9 @@
 
 The curated table holds one row per (id_aluno, ano), partitioned by year
 and by a hash bucket of the student id.  A merge reads only the partitions
-that the incoming rows touch, resolves winners with the record rule of
-``latest_records`` and replaces just those partitions.  Because the rule is
+that the incoming rows touch (a short list of folders, bounded by years x
+buckets), resolves winners with the record rule of ``latest_records`` and
+replaces just those partitions.  Because the rule is
 an idempotent, order-free maximum, merging the same rows again, or
 replaying a batch after a failure, leaves the table unchanged.
 """
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from litlake.operators.students import STUDENT_COLUMNS, latest_records
-from litlake.storage import path_exists, remove_own_folder, staging_path
+from litlake.storage import partition_folders
 
 PARTITIONS = ["ano", "bucket"]
 
@@ -26,6 +27,15 @@ def _bucket(buckets: int):
 def merge_students(updates: DataFrame, table: str, buckets: int = 16) -> DataFrame:
     """Merge ``updates`` into the curated table at ``table``; returns the table read back.
 
+    Only the (year, bucket) partitions the updates touch are read, merged
+    with the updates and replaced.  The touched partition folders are read
+    by name and the result is written with dynamic partition overwrite:
+    Spark stages the new partitions and swaps them in at job commit, after
+    every task has finished reading, so no partition is read while it is
+    replaced and untouched partitions are never rewritten.  If the job
+    stops half-way, rerunning the merge converges to the same table, as the
+    record rule is idempotent.
+
     ``buckets`` sets how many id buckets each year is split into: choose
     it so a (year, bucket) partition stays near a few hundred megabytes.
     It must stay the same for the life of a table.
@@ -37,34 +47,31 @@ def merge_students(updates: DataFrame, table: str, buckets: int = 16) -> DataFra
         .withColumn("bucket", _bucket(buckets))
     )
     schema = incoming.schema
-    if path_exists(spark, table):
-        touched = incoming.select(*PARTITIONS).distinct()
-        current = (
-            spark.read.schema(schema).parquet(table)
-            .select(*schema.fieldNames())
-            .join(touched, PARTITIONS, "left_semi")
-        )
+    touched = {(r.ano, r.bucket) for r in incoming.select(*PARTITIONS).distinct().collect()}
+    existing = [
+        folder for folder in partition_folders(spark, table, "ano=*/bucket=*")
+        if _partition_values(folder) in touched
+    ]
+    candidates = incoming
+    if existing:
+        current = spark.read.schema(schema).option("basePath", table).parquet(*existing).select(*schema.fieldNames())
         candidates = current.unionByName(incoming)
-    else:
-        candidates = incoming
     merged = latest_records(candidates, extra_keys=["bucket"]).select(*schema.fieldNames())
-    if candidates is incoming:
-        merged.repartition(*PARTITIONS).write.mode("overwrite").partitionBy(*PARTITIONS).parquet(table)
-        return read_curated(spark, table, schema)
-    staged = staging_path(table)
-    merged.repartition(*PARTITIONS).write.mode("overwrite").partitionBy(*PARTITIONS).parquet(staged)
     (
-        spark.read.schema(schema).parquet(staged)
-        .select(*schema.fieldNames())
+        merged.repartition(*PARTITIONS)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITIONS)
         .parquet(table)
     )
-    remove_own_folder(spark, staged)
     return read_curated(spark, table, schema)
 
 
+def _partition_values(folder: str) -> tuple[int, int]:
+    parts = dict(p.split("=", 1) for p in folder.rstrip("/").split("/")[-2:])
+    return int(parts["ano"]), int(parts["bucket"])
+
+
 def read_curated(spark, table: str, schema=None) -> DataFrame:
     """The curated student table, in the student column order."""
     reader = spark.read.schema(schema) if schema is not None else spark.read

@@ -77,3 +77,10 @@ def relative_key(path_col, root: str):
     plain = root.rstrip("/").split("://")[-1].lstrip("/") + "/"
     start = F.instr(path_col, plain) + F.lit(len(plain))
     return F.substr(path_col, start, F.length(path_col))
+
+
+def partition_folders(spark: SparkSession, table: str, pattern: str) -> list[str]:
+    """Existing partition folders of ``table`` matching a glob such as 'ano=*/bucket=*'."""
+    fs, hpath = _fs(spark, f"{table.rstrip('/')}/{pattern}")
+    found = fs.globStatus(hpath)
+    return [] if found is None else [s.getPath().toString() for s in found if s.isDirectory()]

@@ -103,3 +103,19 @@ def test_gated_publish_keeps_previous_table_on_failure(spark, tables, tmp_path):
     fresh = str(tmp_path / "never")
     publish_if_approved(broken, fresh).collect()
     assert not os.path.exists(fresh)
+
+
+def test_merge_rewrites_only_touched_partitions(spark, tables, tmp_path):
+    facts = tables.student_scores
+    table = str(tmp_path / "curated")
+    merge_students(facts, table, buckets=4)
+    years = sorted(r.ano for r in facts.select("ano").distinct().collect())
+    snapshot = {
+        y: sorted(os.listdir(os.path.join(table, f"ano={y}", b)) for b in os.listdir(os.path.join(table, f"ano={y}")))
+        for y in years[1:]
+    }
+    merge_students(facts.where(F.col("ano") == years[0]), table, buckets=4)
+    for y, files in snapshot.items():
+        now = sorted(os.listdir(os.path.join(table, f"ano={y}", b)) for b in os.listdir(os.path.join(table, f"ano={y}")))
+        assert now == files
+    assert bag(spark.read.parquet(table).drop("bucket").select(*facts.columns).collect()) == bag(latest_records(facts).collect())
