@@ -44,7 +44,7 @@ def refresh_years(students: DataFrame, municipalities: DataFrame, arrived: DataF
 def incremental_refresh(students: DataFrame, municipalities: DataFrame, table: str, cut: datetime) -> DataFrame:
     """Initial build from rows loaded before ``cut``, then refresh of the years touched after it."""
     dt_type = students.schema["dt_carga"].dataType.simpleString()
-    before = F.col("dt_carga") < F.lit(cut).cast(dt_type)
+    before = F.col("dt_carga") < F.lit(cut.isoformat(sep=" ")).cast(dt_type)
     write_partitioned(ind.gold_by_period(students.filter(before), municipalities), table, ["ano"])
     refresh_years(students, municipalities, students.filter(~before), table)
     return read_partitioned(students.sparkSession, table, YEARLY_SCHEMA)
