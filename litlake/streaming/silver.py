@@ -11,7 +11,7 @@ from litlake.operators.students import filter_present
 from litlake.plans.gold import MUNICIPAL_STATS_SQL
 from litlake.session import run_area
 from litlake.sources.tables import Tables
-from litlake.storage import stream_source
+from litlake.storage import path_exists, stream_source
 from litlake.streaming import read_stream, run_available
 
 SILVER_COLUMNS = [
@@ -67,6 +67,9 @@ def fold_into_silver(
         .option("checkpointLocation", checkpoint)
     )
     run_available(writer)
+    if not path_exists(spark, silver_path):
+        empty = spark.createDataFrame([], "co_municipio bigint, _sum double, _scored bigint, _students bigint")
+        return silver_from_stats(empty, municipalities)
     return spark.read.parquet(silver_path).select(*SILVER_COLUMNS)
 
 

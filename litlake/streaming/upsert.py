@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from litlake.operators.merge import merge_students, read_curated
+from litlake.operators.students import STUDENT_COLUMNS
 from litlake.session import run_area
 from litlake.sources.tables import Tables
-from litlake.storage import stream_source
+from litlake.storage import path_exists, stream_source
 from litlake.streaming import read_stream, run_available
 
 
@@ -35,6 +36,8 @@ def upsert_stream(
         merge_students(batch, table, buckets)
 
     run_available(stream.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint))
+    if not path_exists(spark, table):
+        return spark.createDataFrame([], schema).select(*STUDENT_COLUMNS)
     return read_curated(spark, table)
 
 

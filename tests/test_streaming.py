@@ -81,3 +81,14 @@ def test_document_stream_restart_adds_nothing_and_new_files_add(spark, tables, t
     assert final.where(F.to_timestamp("timestamp_ingestao").isNull()).count() == 0
     raw = spark.read.text(sink).where(F.col("value").contains('"taxa_alfabetizacao":null'))
     assert raw.count() == gold.where("taxa_alfabetizacao IS NULL").count()
+
+
+def test_streams_over_an_empty_folder(spark, tables, tmp_path):
+    schema = tables.student_scores.schema
+    empty = tmp_path / "nothing"
+    empty.mkdir()
+    silver_rows = fold_into_silver(spark, str(empty), schema, tables.municipalities, str(tmp_path / "s"), str(tmp_path / "c1"))
+    assert silver_rows.count() == tables.municipalities.count()
+    assert silver_rows.where("qtd_alunos_avaliados IS NOT NULL").count() == 0
+    curated = upsert_stream(spark, str(empty), schema, str(tmp_path / "u"), str(tmp_path / "c2"))
+    assert curated.count() == 0
