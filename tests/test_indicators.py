@@ -139,3 +139,13 @@ def test_computed_gold_from_silver_on_tables(spark, medium):
     assert bag(ind.gold_computed_from_silver(silver_rows).collect()) == bag(
         ind.gold_computed(t.student_scores, t.municipalities).collect()
     )
+
+
+def test_silver_load_time_is_one_value_per_run(spark, facts, register):
+    import datetime
+
+    fixed = datetime.datetime(2025, 6, 1, 12, 0, 0)
+    stamped = ind.silver(facts, register, clock=fixed).select("_data_ingestao_silver").distinct().collect()
+    assert len(stamped) == 1
+    live = ind.silver(facts, register).select("_data_ingestao_silver").distinct().collect()
+    assert len(live) == 1 and live[0][0] is not None
