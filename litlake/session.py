@@ -64,13 +64,22 @@ def slug(text: str) -> str:
     return cleaned[-80:] or "root"
 
 
+OUTPUT_SETTING = "spark.litlake.output.dir"
+
+
+def output_root(spark: SparkSession) -> str:
+    """Where jobs write their layers: ``spark.litlake.output.dir`` if set, else the shared checkpoint folder."""
+    configured = spark.conf.get(OUTPUT_SETTING, None)
+    return configured.rstrip("/") if configured else f"{shared_dir(spark)}/litlake"
+
+
 def job_area(spark: SparkSession, source: str, job: str) -> str:
     """Stable output folder of one job over one input location.
 
     Reruns of the job write to the same place and overwrite it, so a rerun
     never duplicates a layer.
     """
-    return f"{shared_dir(spark)}/litlake/{slug(source)}/{job}"
+    return f"{output_root(spark)}/{slug(source)}/{job}"
 
 
 def run_area(spark: SparkSession, source: str, job: str) -> str:

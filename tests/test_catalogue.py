@@ -40,3 +40,16 @@ def test_inventory_of_a_real_folder(spark, tmp_path):
     got = {r.camada: (r.arquivos, r.tamanho_kb) for r in lake_inventory(listed).collect()}
     assert got == {"gold": (1, 2.0), "silver": (1, 1.0)}
     assert os.path.exists(root / "gold/t/_SUCCESS")
+
+
+def test_output_folder_setting(spark, small, tmp_path):
+    from litlake.plans import gold
+    from litlake.session import OUTPUT_SETTING
+
+    spark.conf.set(OUTPUT_SETTING, str(tmp_path / "lake"))
+    try:
+        gold.gold_by_period(spark, small).count()
+    finally:
+        spark.conf.unset(OUTPUT_SETTING)
+    written = list((tmp_path / "lake").rglob("*.parquet"))
+    assert written and all("gold_by_period" in str(p) for p in written)
