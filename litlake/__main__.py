@@ -1,6 +1,6 @@
 """Run a job from the command line.
 
-    python -m litlake <job> <tables folder> [--output PATH] [--show N] [--master URL]
+    python -m litlake <job> <tables folder> [--output PATH] [--show N] [--master URL] [--layers DIR]
 
 Without ``--output`` the first rows are shown; with it the result is
 written as Parquet (overwriting).  ``python -m litlake --list`` lists jobs.
@@ -12,7 +12,7 @@ import argparse
 import sys
 
 from litlake.jobs import catalogue
-from litlake.session import build_session
+from litlake.session import OUTPUT_SETTING, build_session
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -22,6 +22,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--output", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     parser.add_argument("--master", help="Spark master, e.g. local[8]")
+    parser.add_argument("--layers", help="folder where jobs write their layers (default: under spark.checkpoint.dir)")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     jobs = catalogue()
@@ -33,6 +34,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in jobs or not args.root:
         parser.error(f"unknown job {args.job!r} or missing tables folder")
     spark = build_session(args.master)
+    if args.layers:
+        spark.conf.set(OUTPUT_SETTING, args.layers)
     result = jobs[args.job](spark, args.root)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
