@@ -58,7 +58,7 @@ def merge_students(updates: DataFrame, table: str, buckets: int = 16) -> DataFra
         candidates = current.unionByName(incoming)
     merged = latest_records(candidates, extra_keys=["bucket"]).select(*schema.fieldNames())
     (
-        merged.repartition(*PARTITIONS)
+        merged.hint("rebalance", *PARTITIONS)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITIONS)

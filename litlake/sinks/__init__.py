@@ -24,10 +24,12 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> Da
 
     Dynamic partition overwrite leaves every other partition folder as it
     was, so a year can be rebuilt alone.  Rows are clustered by the
-    partition columns first so each partition gets few files.
+    partition columns with a rebalance, so small partitions get one file
+    while adaptive execution splits an oversized one across tasks instead
+    of sending a whole year to a single task.
     """
     (
-        df.repartition(*partition_cols)
+        df.hint("rebalance", *partition_cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
