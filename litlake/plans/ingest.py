@@ -242,7 +242,7 @@ def run_full_refresh(spark: SparkSession, root: str, area: str) -> list[tuple[in
 
     def gate() -> int:
         gold = spark.read.parquet(f"{area}/gold/indicador_alfabetizacao_calculado")
-        return len(q.gate(gold, q.gold_checks()).collect())
+        return len(q.gate(gold, q.gold_checks()).collect())  # four check rows
 
     for order, (name, body) in enumerate(
         [("bronze", bronze), ("silver", silver), ("gold_official", official), ("gold_computed", computed), ("quality_gate", gate)],

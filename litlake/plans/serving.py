@@ -61,6 +61,7 @@ def serving_view(spark: SparkSession, root: str, remote: str | None = None, loca
 def slice_indicators(spark: SparkSession, root: str, serving_path: str | None = None) -> DataFrame:
     """Yearly indicators for 2024, states with code below 30 and the met/below statuses."""
     t = Tables(spark, root)
+    # The filter's state list comes from the states register, fixed at 27 rows.
     chosen = [r.sg_uf for r in t.states.where(F.col("co_uf") < 30).select("sg_uf").collect()]
     return dash.slice_rows(serving_rows(spark, root, serving_path), SLICE_YEAR, chosen, SLICE_STATUSES)
 
