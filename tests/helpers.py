@@ -58,3 +58,15 @@ def students(spark, rows):
     """Student rows given as (id, code, school, year, flag, score, load time text, file)."""
     data = [r[:6] + (ts(r[6]),) + r[7:] for r in rows]
     return spark.createDataFrame(data, STUDENT_DDL)
+
+
+SPARK_TO_DUCK = {
+    "bigint": "BIGINT", "int": "INTEGER", "double": "DOUBLE", "string": "VARCHAR", "boolean": "BOOLEAN",
+    "array<string>": "VARCHAR[]", "timestamp_ntz": "TIMESTAMP", "timestamp": "TIMESTAMP WITH TIME ZONE",
+}
+
+
+def same_columns(df, rel) -> bool:
+    """Spark result and DuckDB relation have the same column names and matching types."""
+    spark_cols = [(f.name, SPARK_TO_DUCK.get(f.dataType.simpleString(), f.dataType.simpleString())) for f in df.schema.fields]
+    return spark_cols == list(zip(rel.columns, [str(t) for t in rel.types]))

@@ -12,7 +12,7 @@ import pytest
 
 from litlake.plans import curation, gold, ingest, layers, quality, serving, yearly
 from litlake.streaming import quarantine, silver, upsert
-from tests.helpers import bag, duck
+from tests.helpers import bag, duck, same_columns
 
 PAIRS = {
     "gold_computed": (gold.gold_computed, gold.COMPUTED_GOLD_SQL),
@@ -77,6 +77,7 @@ PAIRS = {
 def test_job_matches_its_sql_statement(spark, data_dir, folder, name):
     root = os.path.join(data_dir, folder)
     job, sql = PAIRS[name]
-    got = bag(job(spark, root).collect())
-    want = bag(duck(root).execute(sql).fetchall())
-    assert got == want
+    result = job(spark, root)
+    con = duck(root)
+    assert same_columns(result, con.sql(sql))
+    assert bag(result.collect()) == bag(con.execute(sql).fetchall())
