@@ -56,6 +56,24 @@ def _table_columns(parsed: DataFrame) -> dict[str, list[str]]:
     return columns
 
 
+def write_tables(tables: dict[str, DataFrame], root: str, parallel: int = 4) -> None:
+    """Write independent Bronze tables as concurrent Spark jobs (overwriting each).
+
+    The writes share no data, so submitting them from a few driver threads
+    lets the scheduler run their tasks side by side instead of leaving the
+    cluster idle between small jobs.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    def write(item) -> None:
+        table, rows = item
+        rows.write.mode("overwrite").parquet(f"{root}/{table}")
+        log.info("bronze table %s written", table)
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(tables)))) as pool:
+        list(pool.map(write, tables.items()))
+
+
 def write_bronze(landing: DataFrame, bronze_root: str) -> DataFrame:
     """Convert every landed file to Bronze and return the per-file load report.
 
@@ -88,12 +106,13 @@ def write_bronze(landing: DataFrame, bronze_root: str) -> DataFrame:
 
     parsed = csv_rows.unionByName(xlsx_rows).where(F.col("table").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        for table, names in _table_columns(parsed).items():
-            rows = parsed.where(F.col("table") == table).select(
+        tables = {
+            table: parsed.where(F.col("table") == table).select(
                 *[_bronze_value(delimited.field(name)).alias(name) for name in names]
             )
-            rows.write.mode("overwrite").parquet(f"{bronze_root}/{table}")
-            log.info("bronze table %s written", table)
+            for table, names in _table_columns(parsed).items()
+        }
+        write_tables(tables, bronze_root)
         report = csv_report.unionByName(xlsx_report)
         out = f"{bronze_root}/_load_report"
         return write_layer(report, out)
@@ -143,15 +162,17 @@ def write_bronze_from_folder(spark: SparkSession, landing_root: str, bronze_root
                 *[_bronze_value(delimited.field(name)).alias(name) for name in names], F.col("path").alias("_arquivo")
             )
             tables.setdefault(table, []).append(rows)
-        counts = []
+        united = {}
         for table, frames in tables.items():
             out = frames[0]
             for frame in frames[1:]:
                 out = out.unionByName(frame, allowMissingColumns=True)
-            out.write.mode("overwrite").parquet(f"{bronze_root}/{table}")
-            counts.append(
-                spark.read.parquet(f"{bronze_root}/{table}").groupBy(F.col("_arquivo").alias("source")).count()
-            )
+            united[table] = out
+        write_tables(united, bronze_root)
+        counts = [
+            spark.read.parquet(f"{bronze_root}/{table}").groupBy(F.col("_arquivo").alias("source")).count()
+            for table in united
+        ]
         book_report = write_layer(book_report, f"{bronze_root}/_workbook_report")
     finally:
         decoded.unpersist()
