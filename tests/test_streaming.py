@@ -92,3 +92,32 @@ def test_streams_over_an_empty_folder(spark, tables, tmp_path):
     assert silver_rows.where("qtd_alunos_avaliados IS NOT NULL").count() == 0
     curated = upsert_stream(spark, str(empty), schema, str(tmp_path / "u"), str(tmp_path / "c2"))
     assert curated.count() == 0
+
+
+def test_restart_after_new_files_arrive_equals_batch(spark, tables, split_students, tmp_path):
+    """Files land in two steps; each restart resumes from the checkpoint and the end state equals batch."""
+    import shutil
+
+    schema = tables.student_scores.schema
+    files = sorted(f for f in os.listdir(split_students) if f.endswith(".parquet"))
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    out = {"silver": str(tmp_path / "silver"), "curated": str(tmp_path / "curated"), "checked": str(tmp_path / "checked")}
+    ck = {k: str(tmp_path / f"ck_{k}") for k in out}
+
+    def run():
+        s = fold_into_silver(spark, str(landing), schema, tables.municipalities, out["silver"], ck["silver"])
+        u = upsert_stream(spark, str(landing), schema, out["curated"], ck["curated"], buckets=4)
+        a, r = validate_stream(spark, str(landing), schema, tables.municipalities, out["checked"], ck["checked"])
+        return s, u, a, r
+
+    for name in files[:2]:
+        shutil.copy(os.path.join(split_students, name), landing / name)
+    run()
+    for name in files[2:]:
+        shutil.copy(os.path.join(split_students, name), landing / name)
+    silver_rows, curated, accepted, rejected = run()
+    facts = tables.student_scores
+    assert bag(silver_rows.collect()) == bag(ind.silver(facts, tables.municipalities).select(*SILVER_COLUMNS).collect())
+    assert bag(curated.collect()) == bag(latest_records(facts).collect())
+    assert accepted.count() + rejected.count() == facts.count()
