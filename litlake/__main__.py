@@ -1,6 +1,7 @@
 """Run a job from the command line.
 
     python -m litlake <job> <tables folder> [--output PATH] [--show N] [--master URL] [--layers DIR]
+                      [--arg NAME=VALUE ...]
 
 Without ``--output`` the first rows are shown; with it the result is
 written as Parquet (overwriting).  ``python -m litlake --list`` lists jobs.
@@ -23,6 +24,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     parser.add_argument("--master", help="Spark master, e.g. local[8]")
     parser.add_argument("--layers", help="folder where jobs write their layers (default: under spark.checkpoint.dir)")
+    parser.add_argument("--arg", action="append", default=[], metavar="NAME=VALUE",
+                        help="optional job parameter, e.g. serving_path=/lake/gold/yearly (repeatable)")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     jobs = catalogue()
@@ -36,7 +39,8 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(args.master)
     if args.layers:
         spark.conf.set(OUTPUT_SETTING, args.layers)
-    result = jobs[args.job](spark, args.root)
+    extra = dict(item.split("=", 1) for item in args.arg)
+    result = jobs[args.job](spark, args.root, **extra)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:

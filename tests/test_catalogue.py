@@ -53,3 +53,14 @@ def test_output_folder_setting(spark, small, tmp_path):
         spark.conf.unset(OUTPUT_SETTING)
     written = list((tmp_path / "lake").rglob("*.parquet"))
     assert written and all("gold_by_period" in str(p) for p in written)
+
+
+def test_command_line_passes_job_parameters(spark, small, tmp_path):
+    from litlake.plans import serving
+    from litlake.session import job_area
+
+    serving.serving_view(spark, small).collect()
+    published = f"{job_area(spark, small, 'serving_view')}/gold/indicador_alfabetizacao_anual"
+    out = str(tmp_path / "kpi")
+    assert main(["kpi_summary", small, "--arg", f"serving_path={published}", "--output", out]) == 0
+    assert spark.read.parquet(out).count() == 1
