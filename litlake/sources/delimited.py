@@ -85,17 +85,20 @@ def _clean(c: Column) -> Column:
     return null_tokens(trim_blanks(c))
 
 
+def typed_students(text_of) -> list[Column]:
+    """Typed student columns from text fields; ``text_of(name)`` gives the field under a header name."""
+    return [
+        parse_integer(_clean(text_of("ID_ALUNO"))).alias("id_aluno"),
+        parse_integer(_clean(text_of("CO_MUNICIPIO"))).alias("co_municipio"),
+        parse_integer(_clean(text_of("IN_PRESENCA_LP")), "int").alias("in_presenca_lp"),
+        parse_decimal(_clean(text_of("VL_PROFICIENCIA_LP"))).alias("vl_proficiencia_lp"),
+        parse_integer(_clean(text_of("ANO")), "int").alias("ano"),
+    ]
+
+
 def student_rows(files: DataFrame) -> DataFrame:
     """Typed student rows from landed student CSV files (see ``parse_files``)."""
-    parsed = parse_files(files)
-    return parsed.select(
-        "path",
-        parse_integer(_clean(field("ID_ALUNO"))).alias("id_aluno"),
-        parse_integer(_clean(field("CO_MUNICIPIO"))).alias("co_municipio"),
-        parse_integer(_clean(field("IN_PRESENCA_LP")), "int").alias("in_presenca_lp"),
-        parse_decimal(_clean(field("VL_PROFICIENCIA_LP"))).alias("vl_proficiencia_lp"),
-        parse_integer(_clean(field("ANO")), "int").alias("ano"),
-    )
+    return parse_files(files).select("path", *typed_students(field))
 
 
 def schema_report(files: DataFrame, expected: dict[str, list[str]] | None = None) -> DataFrame:
@@ -144,7 +147,8 @@ def read_csv_files(spark, paths: list[str], charset: str = CHARSET) -> DataFrame
     header, splits files into blocks, skips blank lines and gives short
     lines null fields.  Groups are united by column name, with an
     ``_arquivo`` column naming the source file.  Values are kept as landed
-    (no trimming); empty fields are null.
+    (no trimming); empty fields are null.  Unlike the content decoding,
+    a line holding only blanks (no separator) is read as a row.
     """
     from pyspark.sql.types import StringType, StructField, StructType
 
@@ -174,3 +178,16 @@ def read_csv_files(spark, paths: list[str], charset: str = CHARSET) -> DataFrame
     for frame in frames[1:]:
         out = out.unionByName(frame, allowMissingColumns=True)
     return out
+
+
+def student_rows_from_files(spark, paths: list[str], charset: str = CHARSET) -> DataFrame:
+    """Typed student rows read in place from stored CSV files (see ``read_csv_files``).
+
+    Same rules as ``student_rows``; ``path`` is the file's URI.
+    """
+    raw = read_csv_files(spark, paths, charset)
+
+    def text_of(name: str) -> Column:
+        return F.col(f"`{name}`") if name in raw.columns else F.lit(None).cast("string")
+
+    return raw.select(F.col("_arquivo").alias("path"), *typed_students(text_of))

@@ -79,3 +79,24 @@ def test_student_files_and_headers_match_plain_python(spark, data_dir, folder):
     students = [(p, c) for p, c in csvs if p.startswith("raw/ts_aluno/")]
     assert bag(ingest.scan_delimited(spark, root).collect()) == bag(brute_students(students))
     assert bag(ingest.landing_schema_report(spark, root).collect()) == bag(brute_headers(csvs))
+
+
+def test_student_files_read_in_place_match(spark, data_dir, tmp_path):
+    """The landed student files written out and read in place give the same typed rows."""
+    import pyarrow.parquet as pq
+    from pyspark.sql import functions as F
+
+    from litlake.sources import delimited
+    from litlake.storage import relative_key
+
+    root = os.path.join(data_dir, "odd")
+    table = pq.read_table(os.path.join(root, "landing_files.parquet"), columns=["path", "content"]).to_pylist()
+    paths = []
+    for r in table:
+        if r["path"].startswith("raw/ts_aluno/") and r["path"].endswith(".csv") and r["content"]:
+            target = tmp_path / r["path"]
+            target.parent.mkdir(parents=True, exist_ok=True)
+            target.write_bytes(r["content"])
+            paths.append(str(target))
+    in_place = delimited.student_rows_from_files(spark, paths).withColumn("path", relative_key(F.col("path"), str(tmp_path)))
+    assert bag(in_place.collect()) == bag(ingest.scan_delimited(spark, root).collect())
