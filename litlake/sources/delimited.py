@@ -126,16 +126,9 @@ def schema_report(files: DataFrame, expected: dict[str, list[str]] | None = None
 
 def first_line(spark, path: str, charset: str = CHARSET) -> str:
     """The first line of a stored file, read with one small ranged read."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    stream = fs.open(hpath)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, charset))
-        line = reader.readLine()
-    finally:
-        stream.close()
-    return (line or "").rstrip("\r")
+    from litlake.storage import read_first_line
+
+    return read_first_line(spark, path, charset)
 
 
 def read_csv_files(spark, paths: list[str], charset: str = CHARSET) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 
 def _fs(spark: SparkSession, path: str):
+    """Hadoop FileSystem and Path for ``path``: the one place that reaches storage metadata."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
@@ -84,3 +85,15 @@ def partition_folders(spark: SparkSession, table: str, pattern: str) -> list[str
     fs, hpath = _fs(spark, f"{table.rstrip('/')}/{pattern}")
     found = fs.globStatus(hpath)
     return [] if found is None else [s.getPath().toString() for s in found if s.isDirectory()]
+
+
+def read_first_line(spark: SparkSession, path: str, charset: str) -> str:
+    """The first line of a stored file, read with one small ranged read."""
+    fs, hpath = _fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    stream = fs.open(hpath)
+    try:
+        line = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, charset)).readLine()
+    finally:
+        stream.close()
+    return (line or "").rstrip("\r")
