@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litlake.operators import indicators as ind
+from litlake.plans.gold import OFFICIAL_GOLD_SQL
 from litlake.session import job_area
 from litlake.sinks import read_partitioned, refresh_collection, to_documents, write_partitioned
 from litlake.sources.tables import Tables
@@ -66,3 +67,11 @@ def refresh_documents(spark: SparkSession, root: str) -> DataFrame:
     return stored.select(
         F.get_json_object("documento", "$.id_municipio").cast("bigint").alias("id_municipio"), "documento"
     )
+
+
+# Equivalent DuckDB statement, over views named after the tables, stating what the document refresh returns.
+OFFICIAL_DOCUMENTS_SQL = f"""
+SELECT id_municipio,
+       CAST(to_json(struct_pack(nome_municipio, id_municipio, sigla_uf, taxa_alfabetizacao, qtd_alunos_avaliados,
+                                status_alfabetizacao, vulnerabilidade_social)) AS VARCHAR) AS documento
+FROM ({OFFICIAL_GOLD_SQL})"""

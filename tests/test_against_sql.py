@@ -66,6 +66,7 @@ PAIRS = {
     "lake_inventory": (ingest.lake_inventory, ingest.LAKE_INVENTORY_SQL),
     "write_partitioned_gold": (layers.write_partitioned_gold, gold.YEARLY_GOLD_SQL),
     "incremental_year_refresh": (layers.incremental_year_refresh, gold.YEARLY_GOLD_SQL),
+    "refresh_documents": (layers.refresh_documents, layers.OFFICIAL_DOCUMENTS_SQL),
     "stream_to_silver": (silver.stream_to_silver, silver.STREAMED_SILVER_SQL),
     "stream_quarantine": (quarantine.stream_quarantine, curation.QUARANTINE_SQL),
     "stream_upsert_students": (upsert.stream_upsert_students, curation.UPSERT_STUDENTS_SQL),
