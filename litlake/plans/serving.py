@@ -244,3 +244,21 @@ SELECT CAST(row_number() OVER (ORDER BY proficiencia_media DESC NULLS LAST, id_m
        id_municipio, nome_municipio, sigla_uf, proficiencia_media, status_alfabetizacao
 FROM ({DEFAULT_VIEW_SQL})
 ORDER BY proficiencia_media DESC NULLS LAST, id_municipio, nome_municipio NULLS FIRST LIMIT 15"""
+
+DASHBOARD_PANEL_SQL = f"""
+WITH k AS (
+  SELECT municipios, alunos, taxa_media, CAST(municipios AS VARCHAR) AS municipios_txt,
+         replace(format('{{:,}}', alunos), ',', '.') AS alunos_txt,
+         CASE WHEN taxa_media IS NULL THEN 'nan%' ELSE printf('%.1f', taxa_media) || '%' END AS taxa_txt,
+         'Operacional 🟢' AS status_txt
+  FROM ({KPI_SUMMARY_SQL}))
+SELECT 'kpi' AS painel, 1 AS posicao, 'municipios' AS rotulo, CAST(municipios AS DOUBLE) AS valor,
+       CAST(NULL AS BIGINT) AS contagem, municipios_txt AS texto FROM k
+UNION ALL SELECT 'kpi', 2, 'alunos', CAST(alunos AS DOUBLE), NULL, alunos_txt FROM k
+UNION ALL SELECT 'kpi', 3, 'taxa_media', taxa_media, NULL, taxa_txt FROM k
+UNION ALL SELECT 'kpi', 4, 'status', NULL, NULL, status_txt FROM k
+UNION ALL SELECT 'estado', posicao, sigla_uf, taxa_media, NULL, NULL FROM ({RANK_STATES_SQL})
+UNION ALL SELECT 'status', CAST(row_number() OVER (ORDER BY contagem DESC, status) AS INTEGER), status,
+                 participacao, contagem, NULL FROM ({STATUS_DISTRIBUTION_SQL})
+UNION ALL SELECT 'top', posicao, nome_municipio, proficiencia_media, id_municipio, status_alfabetizacao
+          FROM ({TOP_ENTITIES_SQL})"""

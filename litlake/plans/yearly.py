@@ -376,8 +376,9 @@ SELECT c.co_municipio, c.ano, p.status AS status_anterior, c.status AS status_at
 FROM s c JOIN s p ON c.co_municipio = p.co_municipio AND c.ano = p.ano + 1"""
 
 MISSING_YEARS_SQL = f"""
-WITH codes AS (SELECT DISTINCT co_municipio FROM municipalities),
-years AS (SELECT DISTINCT ano FROM student_scores),
+WITH grid AS (
+  SELECT co_municipio, unnest((SELECT list(DISTINCT ano) FROM student_scores)) AS ano
+  FROM (SELECT DISTINCT co_municipio FROM municipalities)),
 present AS (SELECT DISTINCT co_municipio, ano FROM student_scores WHERE {PRESENT_SQL})
-SELECT c.co_municipio, y.ano FROM codes c CROSS JOIN years y
-WHERE NOT EXISTS (SELECT 1 FROM present p WHERE p.co_municipio = c.co_municipio AND p.ano = y.ano)"""
+SELECT g.co_municipio, g.ano FROM grid g
+WHERE NOT EXISTS (SELECT 1 FROM present p WHERE p.co_municipio = g.co_municipio AND p.ano = g.ano)"""

@@ -47,6 +47,7 @@ PAIRS = {
     "status_distribution": (serving.status_distribution, serving.STATUS_DISTRIBUTION_SQL),
     "period_trend": (serving.period_trend, serving.PERIOD_TREND_SQL),
     "top_entities": (serving.top_entities, serving.TOP_ENTITIES_SQL),
+    "dashboard_panel": (serving.dashboard_panel, serving.DASHBOARD_PANEL_SQL),
     "quality_gate": (quality.quality_gate, quality.QUALITY_GATE_SQL),
     "quality_gate_by_period": (quality.quality_gate_by_period, quality.QUALITY_GATE_BY_PERIOD_SQL),
     "check_score_range": (quality.check_score_range, quality.SCORE_RANGE_SQL),
