@@ -289,3 +289,66 @@ WHERE NOT ends_with(object_key, '/')
   AND NOT list_contains(string_split(object_key, '/'), '_temporary')
   AND size_bytes > 0
 GROUP BY 1"""
+
+
+# Equivalent DuckDB statements for the landed CSV readers.  Latin-1 maps each byte to the code point of
+# the same value, so the text is rebuilt byte by byte from the file's hex digits.
+_LATIN1_TEXT_SQL = (
+    "array_to_string(list_transform(range(0, octet_length(content)), "
+    "lambda i: chr(CAST(('0x' || substr(hex(content), i * 2 + 1, 2)) AS INTEGER))), '')"
+)
+_TRIM_SQL = r"regexp_replace({x}, '^\s+|\s+$', '', 'g')"
+_BLANK_SQL = r"regexp_matches({x}, '^\s*$')"
+
+
+def _csv_parts_sql(where: str) -> str:
+    return f"""
+  SELECT path,
+         CASE WHEN {_BLANK_SQL.format(x='ls[1]')} THEN CAST([] AS VARCHAR[])
+              ELSE list_transform(string_split(ls[1], ';'), lambda h: {_TRIM_SQL.format(x='h')}) END AS header,
+         list_filter(ls[2:], lambda l: NOT {_BLANK_SQL.format(x='l')}) AS data
+  FROM (SELECT path, list_transform(string_split({_LATIN1_TEXT_SQL}, chr(10)),
+                                    lambda l: regexp_replace(l, '\\r$', '')) AS ls
+        FROM landing_files WHERE {where})"""
+
+
+def _field_sql(name: str) -> str:
+    raw = f"CASE WHEN list_position(header, '{name}') > 0 THEN f[list_position(header, '{name}')] END"
+    trimmed = _TRIM_SQL.format(x=raw)
+    return f"CASE WHEN {trimmed} IN ('', 'NA', 'nan') THEN NULL ELSE {trimmed} END"
+
+
+def _integer_sql(name: str, target: str) -> str:
+    return f"TRY_CAST(NULLIF(regexp_extract({_field_sql(name)}, '^([+-]?\\d+)(\\.0*)?$', 1), '') AS {target})"
+
+
+def _decimal_sql(name: str) -> str:
+    value = _field_sql(name)
+    return f"CASE WHEN regexp_matches({value}, '^[+-]?(\\d+(\\.\\d*)?|\\.\\d+)$') THEN TRY_CAST({value} AS DOUBLE) END"
+
+
+STUDENT_CSV_SQL = f"""
+WITH parts AS ({_csv_parts_sql("starts_with(path, 'raw/ts_aluno/') AND ends_with(path, '.csv')")}),
+lines AS (SELECT path, header, string_split(unnest(data), ';') AS f FROM parts)
+SELECT path, {_integer_sql('ID_ALUNO', 'BIGINT')} AS id_aluno, {_integer_sql('CO_MUNICIPIO', 'BIGINT')} AS co_municipio,
+       {_integer_sql('IN_PRESENCA_LP', 'INTEGER')} AS in_presenca_lp, {_decimal_sql('VL_PROFICIENCIA_LP')} AS vl_proficiencia_lp,
+       {_integer_sql('ANO', 'INTEGER')} AS ano
+FROM lines"""
+
+
+def _expected_sql() -> str:
+    cases = " ".join(
+        f"WHEN starts_with(path, '{prefix}') THEN [{', '.join(repr(n) for n in names)}]"
+        for prefix, names in config.EXPECTED_CSV_HEADERS.items()
+    )
+    return f"CASE {cases} ELSE CAST([] AS VARCHAR[]) END"
+
+
+LANDING_SCHEMA_SQL = f"""
+WITH parts AS ({_csv_parts_sql("ends_with(path, '.csv')")}),
+checked AS (SELECT path, header, data, {_expected_sql()} AS expected FROM parts)
+SELECT path, header AS colunas,
+       list_filter(expected, lambda n: NOT list_contains(header, n)) AS faltantes,
+       list_filter(header, lambda n: NOT list_contains(expected, n)) AS extras,
+       CAST(len(list_filter(data, lambda l: len(string_split(l, ';')) < len(header))) AS BIGINT) AS linhas_curtas
+FROM checked"""

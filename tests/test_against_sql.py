@@ -65,6 +65,8 @@ PAIRS = {
     "check_state_codes": (curation.check_state_codes, curation.STATE_CODE_ISSUES_SQL),
     "latest_targets": (curation.latest_targets, curation.LATEST_TARGETS_SQL),
     "lake_inventory": (ingest.lake_inventory, ingest.LAKE_INVENTORY_SQL),
+    "scan_delimited": (ingest.scan_delimited, ingest.STUDENT_CSV_SQL),
+    "landing_schema_report": (ingest.landing_schema_report, ingest.LANDING_SCHEMA_SQL),
     "write_partitioned_gold": (layers.write_partitioned_gold, gold.YEARLY_GOLD_SQL),
     "incremental_year_refresh": (layers.incremental_year_refresh, gold.YEARLY_GOLD_SQL),
     "refresh_documents": (layers.refresh_documents, layers.OFFICIAL_DOCUMENTS_SQL),
