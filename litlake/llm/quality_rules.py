@@ -113,6 +113,14 @@ def judged(docs: DataFrame, text: str = "text", rules: list[Rule] = RULES, repor
     return rows.select(*[F.col(f"own_{i}").alias(c) for i, c in enumerate(rest)], *returned, "kept")
 
 
+def passing(docs: DataFrame, text: str = "text", rules: list[Rule] = RULES) -> DataFrame:
+    """The rows of ``docs`` whose text passes every rule."""
+    # A filter moves below deterministic columns and copies their expressions, here the whole
+    # cascade once per mention.  A row number in the condition keeps it where it is.
+    found = judged(docs, text, rules).withColumn("kept", F.col("kept") & (F.monotonically_increasing_id() >= 0))
+    return found.where("kept").select(*docs.columns)
+
+
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Per document: word, symbol, duplicate-line and repetition counts and whether it passes the quality rules."""
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
