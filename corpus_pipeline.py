@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from litlake.llm.common import stored
 from litlake.llm.decontaminate import without_benchmark
 from litlake.llm.packing import pack, token_pieces
-from litlake.llm.quality_rules import judged
+from litlake.llm.quality_rules import passing
 from litlake.llm.simhash import without_near_duplicates
 from litlake.llm.substrings import cut_repeats
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return judged(docs).where("kept").select(*docs.columns)
+    return passing(docs)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
