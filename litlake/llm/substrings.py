@@ -243,10 +243,11 @@ def cut_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", window
     windows = by_symbol.select("key", "body", "copies", "cleared").mapInArrow(
         _windows(window), "name long, name2 int, key long, first long, last long")
     once = _seen_once(windows, "name", "name2").withColumnRenamed("cleared", "cleared2")
+    # A left join too, though every key has its row: an inner join would filter the texts first and shuffle them anew.
     rest = [f"c_{c}" for c in names if c != text]
     types = "".join(f", `{f.name}` {f.dataType.simpleString()}" for f in rows.select(rest).schema)
     cut = (
-        by_symbol.join(once, "key", "left").join(rows.select("key", *rest), "key")
+        by_symbol.join(once, "key", "left").join(rows.select("key", *rest), "key", "left")
         .select("body", "copies", "cleared", "cleared2", *rest)
         .mapInArrow(_cut(window, keep_spacing), "n_words long, n_removed long, kept string" + types)
     )
