@@ -93,15 +93,15 @@ def ordered(texts: DataFrame, rules: list[Rule], sample_rows: int = SAMPLE_ROWS)
 
 
 def judged(docs: DataFrame, text: str = "text", rules: list[Rule] = RULES, report: dict[str, str] | None = None,
-           sample_rows: int = SAMPLE_ROWS) -> DataFrame:
-    """``docs`` with ``kept``, whether a text passes every rule.
+           sample_rows: int = SAMPLE_ROWS, verdict: str = "kept") -> DataFrame:
+    """``docs`` with a column ``verdict``, whether a text passes every rule.
 
     ``report`` names measures to compute for all texts and return as well.
     Null texts count as empty.  The documents' own columns come back as they
-    were, unless they bear the name of a returned measure or ``kept``.
+    were, unless they bear the name of a returned measure or of the verdict.
     """
     report = report or {}
-    rest = [c for c in docs.columns if c not in report and c != "kept"]
+    rest = [c for c in docs.columns if c not in report and c != verdict]
     rows = docs.select(F.coalesce(F.col(text), F.lit("")).alias("q_text"), *[F.col(c).alias(f"own_{i}") for i, c in enumerate(rest)])
     rows = _with(rows, BASE)
     order = ordered(rows, rules, sample_rows)
@@ -110,15 +110,19 @@ def judged(docs: DataFrame, text: str = "text", rules: list[Rule] = RULES, repor
         rows = _with(rows, rule.measures, F.col("kept"))
         rows = rows.withColumn("kept", F.col("kept") & ~F.coalesce(F.expr(rule.fails), F.lit(False)))
     returned = [name for name in report if not name.startswith("q_")]
-    return rows.select(*[F.col(f"own_{i}").alias(c) for i, c in enumerate(rest)], *returned, "kept")
+    return rows.select(*[F.col(f"own_{i}").alias(c) for i, c in enumerate(rest)], *returned, F.col("kept").alias(verdict))
 
 
 def passing(docs: DataFrame, text: str = "text", rules: list[Rule] = RULES) -> DataFrame:
     """The rows of ``docs`` whose text passes every rule."""
     # A filter moves below deterministic columns and copies their expressions, here the whole
     # cascade once per mention.  A row number in the condition keeps it where it is.
-    found = judged(docs, text, rules).withColumn("kept", F.col("kept") & (F.monotonically_increasing_id() >= 0))
-    return found.where("kept").select(*docs.columns)
+    verdict = "passes"
+    while verdict in docs.columns:
+        verdict += "_"
+    found = judged(docs, text, rules, verdict=verdict)
+    found = found.withColumn(verdict, F.col(verdict) & (F.monotonically_increasing_id() >= 0))
+    return found.where(F.col(verdict)).select(*docs.columns)
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
