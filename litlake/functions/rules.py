@@ -26,6 +26,26 @@ def valid_score(c: Column | str) -> Column:
     return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)
 
 
+def mean_score(score: Column | str) -> Column:
+    """Aggregate: the mean of scores, exactly the cutoff where the scores' distances from it add up to zero.
+
+    A sum of doubles carries noise, so scores that average the cutoff could
+    come out just below it.  The distances are added as whole billionths,
+    which is exact; every other mean is the plain one.
+    """
+    s, cutoff = _col(score), F.lit(config.CUTOFF)
+    near = F.abs(s) < F.lit(1e6)
+    distance = F.try_sum(F.when(near, F.rint((s - cutoff) * F.lit(1e9)).cast("bigint")))
+    exact = (distance == 0) & F.bool_and(near) & (F.abs(F.avg(s) - cutoff) < F.lit(1e-6))
+    return F.when(exact, cutoff).otherwise(F.avg(s))
+
+
+def mean_rate(rate: Column | str) -> Column:
+    """Aggregate: the mean of rates of up to six decimals, the same for every order of the rows."""
+    r = _col(rate)
+    return F.sum(F.rint(r * F.lit(1e6)).cast("bigint")) / F.count(r) / F.lit(1e6)
+
+
 def classify_three_way(
     value: Column | str,
     cutoff: float = config.CUTOFF,

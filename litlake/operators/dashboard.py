@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from litlake import config
-from litlake.functions.rules import round_half_even, valid_score
+from litlake.functions.rules import mean_rate, round_half_even, valid_score
 from litlake.functions.text import format_rate_text, format_thousands
 
 SERVING_COLUMNS = [
@@ -161,7 +161,7 @@ def kpi_summary(view: DataFrame) -> DataFrame:
     return view.agg(
         F.count_distinct("id_municipio").alias("municipios"),
         F.coalesce(F.sum("qtd_alunos_avaliados"), F.lit(0)).cast("bigint").alias("alunos"),
-        F.avg("taxa_alfabetizacao").alias("taxa_media"),
+        mean_rate("taxa_alfabetizacao").alias("taxa_media"),
     )
 
 
@@ -178,7 +178,7 @@ def kpi_cards(summary: DataFrame) -> DataFrame:
 def rate_by_state(view: DataFrame) -> DataFrame:
     """Unweighted mean rate per state over the view's rows."""
     return view.where(F.col("sigla_uf").isNotNull()).groupBy("sigla_uf").agg(
-        F.avg("taxa_alfabetizacao").alias("taxa_media")
+        mean_rate("taxa_alfabetizacao").alias("taxa_media")
     )
 
 

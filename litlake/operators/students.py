@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from litlake import config
-from litlake.functions.rules import classify_three_way, valid_score
+from litlake.functions.rules import classify_three_way, mean_score, valid_score
 
 STUDENT_COLUMNS = [
     "id_aluno", "co_municipio", "co_escola", "ano", "in_presenca_lp",
@@ -52,7 +52,7 @@ def score_aggregates(prefix: str = "") -> list[Column]:
     """
     s = valid_score("vl_proficiencia_lp")
     return [
-        F.avg(s).alias(f"{prefix}mean"),
+        mean_score(s).alias(f"{prefix}mean"),
         F.count("id_aluno").alias(f"{prefix}students"),
         F.count(s).alias(f"{prefix}scored"),
         F.count_if(s >= F.lit(config.CUTOFF)).alias(f"{prefix}met"),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from litlake import config
-from litlake.functions.rules import classify_three_way, round_half_even, valid_score
+from litlake.functions.rules import classify_three_way, mean_score, round_half_even, valid_score
 from litlake.operators import indicators as ind
 from litlake.operators import students as student_ops
 from litlake.operators.register import with_state
@@ -80,7 +80,7 @@ def state_indicator(students: DataFrame, states: DataFrame) -> DataFrame:
     per_state = (
         with_state_code(filter_present(students))
         .groupBy("uf_code", "ano")
-        .agg(F.avg(valid_score("vl_proficiencia_lp")).alias("mean"), F.count("id_aluno").alias("students"))
+        .agg(mean_score(valid_score("vl_proficiencia_lp")).alias("mean"), F.count("id_aluno").alias("students"))
     )
     st = F.broadcast(states.select(F.col("co_uf").alias("uf_code"), "sg_uf"))
     return per_state.join(st, "uf_code").select(
@@ -127,7 +127,7 @@ def share_met_by_state(spark: SparkSession, root: str) -> DataFrame:
     per_code = (
         filter_present(t.student_scores)
         .groupBy("co_municipio", "ano")
-        .agg(F.avg(valid_score("vl_proficiencia_lp")).alias("mean"))
+        .agg(mean_score(valid_score("vl_proficiencia_lp")).alias("mean"))
         .filter(F.col("mean").isNotNull())
     )
     return (

@@ -37,8 +37,13 @@ def _xlsx_files(landing: DataFrame) -> DataFrame:
 
 
 def _bronze_value(c: Column) -> Column:
-    """Bronze keeps text as landed; empty fields and no-value tokens become NULL."""
-    return delimited.null_tokens(c)
+    """Bronze keeps text as landed, ``NA`` included; empty fields and the text ``nan`` become NULL."""
+    return delimited.null_tokens(c, ["", "nan"])
+
+
+def _decoded(uri: Column) -> Column:
+    """The plain form of an input file's name, which Spark gives with special characters encoded."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
 
 
 def _table_columns(parsed: DataFrame) -> dict[str, list[str]]:
@@ -142,7 +147,7 @@ def write_bronze_from_folder(spark: SparkSession, landing_root: str, bronze_root
     for table, paths in csv_by_table.items():
         raw = delimited.read_csv_files(spark, paths)
         values = [_bronze_value(F.col(f"`{c}`")).alias(c) for c in raw.columns if c != "_arquivo"]
-        tables[table] = [raw.select(*values, relative_key(F.col("_arquivo"), landing_root).alias("_arquivo"))]
+        tables[table] = [raw.select(*values, relative_key(_decoded(F.col("_arquivo")), landing_root).alias("_arquivo"))]
     books = (
         spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").option("recursiveFileLookup", "true")
         .load(landing_root).select(relative_key(F.col("path"), landing_root).alias("path"), "content")
@@ -231,12 +236,15 @@ def run_full_refresh(spark: SparkSession, root: str, area: str) -> list[tuple[in
     Every layer is written with overwrite, so a rerun or a restart after a
     stop replaces layers instead of duplicating them.  The student records
     are scanned once, for Silver; both Golds are built from Silver.  A failing stage is
-    reported as 'falhou' and the stages after it still run on the tables.
+    reported as 'falhou', and so are the stages after it, which do not run.
     """
     t = Tables(spark, root)
     report: list[tuple[int, str, str, int]] = []
 
     def stage(order: int, name: str, body) -> None:
+        if any(done[2] == "falhou" for done in report):
+            report.append((order, name, "falhou", 0))
+            return
         try:
             rows = int(body())
             report.append((order, name, "ok", rows))

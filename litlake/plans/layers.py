@@ -26,7 +26,7 @@ def write_partitioned_gold(spark: SparkSession, root: str) -> DataFrame:
     """Store yearly Gold partitioned by year and return the stored table."""
     t = Tables(spark, root)
     table = f"{job_area(spark, root, 'write_partitioned_gold')}/gold/indicador_alfabetizacao_anual"
-    return write_partitioned(ind.gold_by_period(t.student_scores, t.municipalities), table, ["ano"])
+    return write_partitioned(ind.gold_by_period(t.student_scores, t.municipalities), table, ["ano"], whole=True)
 
 
 def refresh_years(students: DataFrame, municipalities: DataFrame, arrived: DataFrame, table: str) -> DataFrame:
@@ -46,7 +46,7 @@ def incremental_refresh(students: DataFrame, municipalities: DataFrame, table: s
     """Initial build from rows loaded before ``cut``, then refresh of the years touched after it."""
     dt_type = students.schema["dt_carga"].dataType.simpleString()
     before = F.col("dt_carga") < F.lit(cut.isoformat(sep=" ")).cast(dt_type)
-    write_partitioned(ind.gold_by_period(students.filter(before), municipalities), table, ["ano"])
+    write_partitioned(ind.gold_by_period(students.filter(before), municipalities), table, ["ano"], whole=True)
     refresh_years(students, municipalities, students.filter(~before), table)
     return read_partitioned(students.sparkSession, table, YEARLY_SCHEMA)
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from litlake import config
-from litlake.functions.rules import classify_three_way, round_half_even, valid_score
+from litlake.functions.rules import classify_three_way, mean_score, round_half_even, valid_score
 from litlake.operators.register import known_codes, latest_targets, with_state
 from litlake.operators.students import (
     attendance,
@@ -74,7 +74,7 @@ def state_period_scores(students: DataFrame, states: DataFrame) -> DataFrame:
         with_state_code(filter_present(students))
         .groupBy("uf_code", "ano")
         .agg(
-            F.avg(s).alias("mean"),
+            mean_score(s).alias("mean"),
             F.count(s).alias("scored"),
             F.count_if(s >= F.lit(config.CUTOFF)).alias("met"),
         )
@@ -100,7 +100,7 @@ def national_indicator_by_year(spark: SparkSession, root: str) -> DataFrame:
         .groupBy("ano")
         .agg(
             F.count("id_aluno").alias("alunos"),
-            F.avg(s).alias("media"),
+            mean_score(s).alias("media"),
             F.count_if(s >= F.lit(config.CUTOFF)).alias("met"),
             F.count(s).alias("scored"),
         )

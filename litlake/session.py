@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 import tempfile
 import uuid
@@ -28,6 +29,8 @@ def build_session(master: str | None = None, app_name: str = "litlake", **conf:
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # Quantile sketches stay in a hash map for this many groups a task before their input is sorted.
+        "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "40000",
     }
     for key, value in conf.items():
         defaults[key.replace("__", ".")] = value
@@ -53,15 +56,15 @@ def shared_dir(spark: SparkSession) -> str:
         return current.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    folder = tempfile.mkdtemp(prefix="litlake-")
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="litlake-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def slug(text: str) -> str:
-    """A folder-safe name for an input location."""
-    cleaned = re.sub(r"[^A-Za-z0-9._-]+", "_", text.strip("/"))
-    return cleaned[-80:] or "root"
+    """A folder-safe name for an input location: its readable end and a digest of the whole, so that no two share it."""
+    whole = text.rstrip("/")
+    readable = re.sub(r"[^A-Za-z0-9._-]+", "_", whole).strip("_")[-60:] or "root"
+    return f"{readable}-{hashlib.sha256(whole.encode()).hexdigest()[:16]}"
 
 
 OUTPUT_SETTING = "spark.litlake.output.dir"

@@ -19,8 +19,8 @@ def write_layer(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def write_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> DataFrame:
-    """Write ``df`` partitioned by ``partition_cols``, replacing only the partitions present.
+def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], whole: bool = False) -> DataFrame:
+    """Write ``df`` partitioned by ``partition_cols``, replacing only the partitions present, or the ``whole`` table.
 
     Dynamic partition overwrite leaves every other partition folder as it
     was, so a year can be rebuilt alone.  Rows are clustered by the
@@ -31,7 +31,7 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> Da
     (
         df.hint("rebalance", *partition_cols)
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static" if whole else "dynamic")
         .partitionBy(*partition_cols)
         .parquet(path)
     )
