@@ -20,13 +20,40 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
 
 
+class _Words(dict):
+    """Packed ids by word; a word that is missing is encoded and remembered."""
+
+    def __init__(self, tokenizer):
+        super().__init__()
+        from tokenizers import pre_tokenizers
+
+        self.tokenizer, self.split = tokenizer, tokenizer.model.tokenize
+        self.packers = [Struct(f"<{n}I").pack for n in range(64)]
+        # The model knows bytes by stand-in characters; a text with every byte of UTF-8 shows which.
+        every = "".join(map(chr, [*range(0x800), *range(0x800, 0xD800, 0x40), *range(0xE000, 0x110000, 0x1000)]))
+        shown = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(every)
+        self.stand_in = dict(zip(every.encode(), "".join(part for part, _ in shown)))
+
+    def __missing__(self, word: str) -> bytes:
+        if word[1:].isalpha() and (word[0] == " " or word[0].isalpha()):
+            # Letters alone are one unit, which the model can take directly.
+            ids = [token.id for token in self.split(word.encode().decode("latin-1").translate(self.stand_in))]
+        elif word[-1] in ".,;:!?" and word[1:-1].isalpha() and (word[0] == " " or word[0].isalpha()):
+            found = self[word] = self[word[:-1]] + self[word[-1]]
+            return found
+        else:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        found = self[word] = self.packers[len(ids)](*ids) if len(ids) < 64 else Struct(f"<{len(ids)}I").pack(*ids)
+        return found
+
+
 class Encoder:
     """Encodes texts to ids, packed as unsigned little-endian 32-bit numbers.
 
     A byte-level tokenizer never forms a token across the start of white
     space, so each word is encoded once, with the white space before it, and
-    remembered.  The memory is bounded by ``KNOWN_WORDS`` words.  Other
-    kinds of tokenizer get whole texts.
+    remembered.  The memory is bounded: beyond ``KNOWN_WORDS`` words it is
+    emptied before the next texts.  Other kinds of tokenizer get whole texts.
     """
 
     def __init__(self, path: str):
@@ -37,27 +64,17 @@ class Encoder:
         self.tokenizer.encode_special_tokens = True
         split = json.loads(self.tokenizer.to_str()).get("pre_tokenizer") or {}
         self.by_word = split.get("type") == "ByteLevel" and split.get("use_regex") and not split.get("add_prefix_space")
-        self.known: dict[str, bytes] = {}
-        self.packers = [Struct(f"<{n}I").pack for n in range(64)]
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        packers, packed = self.packers, []
-        for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-            ids = found.ids
-            packed.append(packers[len(ids)](*ids) if len(ids) < 64 else Struct(f"<{len(ids)}I").pack(*ids))
-        return packed
+        self.known = _Words(self.tokenizer)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The packed ids of every text."""
         if not self.by_word:
-            return self._encode(texts)
-        pieces = [_PIECE.findall(text) for text in texts]
+            found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+            return [Struct(f"<{len(x.ids)}I").pack(*x.ids) for x in found]
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        new = list(set().union(*pieces).difference(self.known))
-        self.known.update(zip(new, self._encode(new)))
         look_up = self.known.__getitem__
-        return [b"".join(map(look_up, own)) for own in pieces]
+        return [b"".join(map(look_up, _PIECE.findall(text))) for text in texts]
 
 
 @lru_cache(maxsize=2)
