@@ -10,6 +10,7 @@ written as Parquet (overwriting).  ``python -m litlake --list`` lists jobs.
 from __future__ import annotations
 
 import argparse
+import logging
 import sys
 
 from litlake.jobs import catalogue
@@ -36,6 +37,8 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in jobs or not args.root:
         parser.error(f"unknown job {args.job!r} or missing tables folder")
+    logging.basicConfig()
+    logging.getLogger("litlake").setLevel(logging.INFO)
     spark = build_session(args.master)
     if args.layers:
         spark.conf.set(OUTPUT_SETTING, args.layers)

@@ -3,21 +3,24 @@
 The curated table holds one row per (id_aluno, ano), partitioned by year
 and by a hash bucket of the student id.  A merge reads only the partitions
 that the incoming rows touch (a short list of folders, bounded by years x
-buckets), resolves winners with the record rule of ``latest_records`` and
-replaces just those partitions.  Because the rule is
-an idempotent, order-free maximum, merging the same rows again, or
-replaying a batch after a failure, leaves the table unchanged.
+buckets), resolves winners with the record rule of ``latest_records``,
+writes these partitions anew beside the old ones and switches to them last.
+Because the rule is an idempotent, order-free maximum, merging the same rows
+again, or replaying a batch after a failure, leaves the table unchanged.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from litlake.operators.students import STUDENT_COLUMNS, latest_records
+from litlake.sinks.versions import live_partitions, new_version, read_versioned, switch
 from litlake.storage import partition_folders
 
 PARTITIONS = ["ano", "bucket"]
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _bucket(buckets: int):
@@ -27,14 +30,10 @@ def _bucket(buckets: int):
 def merge_students(updates: DataFrame, table: str, buckets: int = 16) -> DataFrame:
     """Merge ``updates`` into the curated table at ``table``; returns the table read back.
 
-    Only the (year, bucket) partitions the updates touch are read, merged
-    with the updates and replaced.  The touched partition folders are read
-    by name and the result is written with dynamic partition overwrite:
-    Spark stages the new partitions and swaps them in at job commit, after
-    every task has finished reading, so no partition is read while it is
-    replaced and untouched partitions are never rewritten.  If the job
-    stops half-way, rerunning the merge converges to the same table, as the
-    record rule is idempotent.
+    Only the (year, bucket) partitions that the updates touch are read,
+    merged with them and written, to a new version folder.  The table's
+    manifest is switched to the new partitions when all are complete, so a
+    stop half-way leaves every stored record as it was.
 
     ``buckets`` sets how many id buckets each year is split into: choose
     it so a (year, bucket) partition stays near a few hundred megabytes.
@@ -47,32 +46,28 @@ def merge_students(updates: DataFrame, table: str, buckets: int = 16) -> DataFra
         .withColumn("bucket", _bucket(buckets))
     )
     schema = incoming.schema
-    touched = {(r.ano, r.bucket) for r in incoming.select(*PARTITIONS).distinct().collect()}
-    existing = [
-        folder for folder in partition_folders(spark, table, "ano=*/bucket=*")
-        if _partition_values(folder) in touched
-    ]
+    live = live_partitions(spark, table)
+    touched = {_folder(r.ano, r.bucket) for r in incoming.select(*PARTITIONS).distinct().collect()}
+    existing = [f"{table}/{live[part]}/{part}" for part in sorted(touched & live.keys())]
     candidates = incoming
     if existing:
         current = spark.read.schema(schema).option("basePath", table).parquet(*existing).select(*schema.fieldNames())
         candidates = current.unionByName(incoming)
     merged = latest_records(candidates, extra_keys=["bucket"]).select(*schema.fieldNames())
-    (
-        merged.hint("rebalance", *PARTITIONS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITIONS)
-        .parquet(table)
-    )
-    return read_curated(spark, table, schema)
+    version = new_version()
+    merged.hint("rebalance", *PARTITIONS).write.partitionBy(*PARTITIONS).parquet(f"{table}/{version}")
+    written = partition_folders(spark, f"{table}/{version}", "ano=*/bucket=*")
+    if written:
+        switch(spark, table, live | {"/".join(folder.rstrip("/").split("/")[-2:]): version for folder in written})
+    return read_curated(spark, table, updates.select(*STUDENT_COLUMNS).schema)
 
 
-def _partition_values(folder: str) -> tuple[int, int]:
-    parts = dict(p.split("=", 1) for p in folder.rstrip("/").split("/")[-2:])
-    return int(parts["ano"]), int(parts["bucket"])
+def _folder(year: int | None, bucket: int) -> str:
+    return f"ano={NULL_PARTITION if year is None else year}/bucket={bucket}"
 
 
-def read_curated(spark, table: str, schema=None) -> DataFrame:
-    """The curated student table, in the student column order."""
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(table).select(*STUDENT_COLUMNS)
+def read_curated(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+    """The curated student table, in the student column order; empty before the first merge."""
+    if not live_partitions(spark, table):
+        return spark.createDataFrame([], schema).select(*STUDENT_COLUMNS)
+    return read_versioned(spark, table, schema).select(*STUDENT_COLUMNS)

@@ -34,11 +34,11 @@ def classify_students(spark: SparkSession, root: str) -> DataFrame:
     return st.classify_students(t.student_scores)
 
 
-def upsert_students(spark: SparkSession, root: str) -> DataFrame:
-    """Merge all student records into the curated table keyed by student and year."""
+def upsert_students(spark: SparkSession, root: str, buckets: int | str = 16) -> DataFrame:
+    """Merge all student records into the curated table keyed by student and year, in ``buckets`` id buckets a year."""
     t = Tables(spark, root)
     table = f"{job_area(spark, root, 'upsert_students')}/silver/ts_aluno_curado"
-    return merge_students(t.student_scores, table)
+    return merge_students(t.student_scores, table, int(buckets))
 
 
 def quarantine(students: DataFrame, municipalities: DataFrame, area: str) -> DataFrame:

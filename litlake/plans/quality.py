@@ -57,10 +57,10 @@ def publish_if_approved(candidate: DataFrame, published: str, checks=None) -> Da
 
     The candidate is written in full to a staging folder and the gate runs
     on that staged copy, so the checked rows are exactly the rows that
-    would be published.  On approval the published table is replaced from
-    the staged copy; otherwise it is left untouched (or absent).  Either
-    way the staging folder is removed.  Returns the gate rows with
-    ``publicado``.
+    would be published.  On approval that copy becomes the published table
+    in one step (read it with ``read_versioned``); otherwise it is removed
+    and the publication is left untouched (or absent).  Returns the gate
+    rows with ``publicado``.
     """
     spark = candidate.sparkSession
     staged = staging_path(published)
@@ -69,7 +69,7 @@ def publish_if_approved(candidate: DataFrame, published: str, checks=None) -> Da
     report = q.gate(staged_rows, checks or q.gold_checks()).collect()
     approved = bool(report) and all(r.aprovado for r in report)
     if approved:
-        publish_from_staging(spark, staged, published, candidate.schema)
+        publish_from_staging(spark, staged, published)
     else:
         remove_own_folder(spark, staged)
     rows = [(r.teste, r.violacoes, r.status, r.score, r.aprovado, approved) for r in report]

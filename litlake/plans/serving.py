@@ -7,8 +7,6 @@ and status present, as the dashboard preselects.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,10 +17,10 @@ from litlake.operators import indicators as ind
 from litlake.plans.gold import YEARLY_GOLD_SQL
 from litlake.session import job_area
 from litlake.sinks import write_layer
+from litlake.sinks.versions import read_versioned
 from litlake.sources.fallback import load_first_available
 from litlake.sources.tables import Tables
-
-log = logging.getLogger(__name__)
+from litlake.storage import path_exists
 
 # Statuses preselected by the indicator slice (met and below; no-data rows left out).
 SLICE_STATUSES = [config.MET, config.BELOW]
@@ -38,24 +36,26 @@ def serving_rows(spark: SparkSession, root: str, serving_path: str | None = None
     to the fact scan.
     """
     if serving_path:
-        return dash.conform_schema(spark.read.parquet(serving_path))
+        return dash.conform_schema(read_versioned(spark, serving_path))
     t = Tables(spark, root)
     return dash.conform_schema(ind.gold_by_period(t.student_scores, t.municipalities))
 
 
-def serving_view(spark: SparkSession, root: str, remote: str | None = None, local: str | None = None) -> DataFrame:
-    """Publish yearly Gold, then load the first Gold source that exists and conform it.
+def serving_view(
+    spark: SparkSession, root: str, yearly: str | None = None, remote: str | None = None, local: str | None = None
+) -> DataFrame:
+    """Load the first Gold source that exists and bring it to the dashboard schema.
 
-    Sources are tried in order: the yearly Gold just written, then
-    ``remote``, then ``local``; the one used is logged.
+    The stored tables ``yearly``, ``remote`` and ``local`` are tried in this
+    order.  If none is named or exists, yearly Gold is built from the student
+    tables and published.  The source used is logged.
     """
-    t = Tables(spark, root)
-    area = job_area(spark, root, "serving_view")
-    yearly = f"{area}/gold/indicador_alfabetizacao_anual"
-    write_layer(ind.gold_by_period(t.student_scores, t.municipalities), yearly)
-    gold, used = load_first_available(spark, [yearly, remote or "", local or ""])
-    log.info("serving view loaded from %s", used)
-    return dash.conform_schema(gold)
+    named = [path for path in (yearly, remote, local) if path and path_exists(spark, path)]
+    if not named:
+        t = Tables(spark, root)
+        named = [f"{job_area(spark, root, 'serving_view')}/gold/indicador_alfabetizacao_anual"]
+        write_layer(ind.gold_by_period(t.student_scores, t.municipalities), named[0])
+    return dash.conform_schema(load_first_available(spark, named)[0])
 
 
 def slice_indicators(spark: SparkSession, root: str, serving_path: str | None = None) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litlake.storage import path_exists, remove_own_folder, staging_path
+from litlake.sinks.versions import WHOLE, new_version, switch
+from litlake.storage import move, path_exists, remove_own_folder, staging_path
 
 
 def write_layer(df: DataFrame, path: str) -> DataFrame:
@@ -45,10 +46,15 @@ def read_partitioned(spark: SparkSession, path: str, schema) -> DataFrame:
     return df.select(*names)
 
 
-def publish_from_staging(spark: SparkSession, staged: str, target: str, schema) -> None:
-    """Replace ``target`` with the finished table at ``staged``, then drop the staging copy."""
-    spark.read.schema(schema).parquet(staged).write.mode("overwrite").parquet(target)
-    remove_own_folder(spark, staged)
+def publish_from_staging(spark: SparkSession, staged: str, target: str) -> None:
+    """Make the finished table at ``staged`` the content of the versioned table ``target``.
+
+    The data is moved beside the old version and the manifest is switched
+    last, so a stop leaves the previous publication as it was.
+    """
+    version = new_version()
+    move(spark, staged, f"{target}/{version}")
+    switch(spark, target, {WHOLE: version})
 
 
 def to_documents(df: DataFrame, key: str) -> DataFrame:

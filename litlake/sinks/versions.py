@@ -1,0 +1,57 @@
+"""Tables that change in one step.
+
+New data always goes to a folder of its own inside the table, never over live
+data.  A numbered manifest then names the live folder of every partition; the
+newest manifest is the table.  Until it is written readers see the old rows,
+so a stop at any moment loses nothing.  A table has one writer at a time.
+
+Replaced folders stay for readers that still use them; those that the newest
+manifest does not name can be expired by the storage's own rules.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from litlake.storage import list_names, read_first_line, write_line
+
+VERSION = "versao"
+WHOLE = ""  # the partition name of a table without partitions
+
+
+def new_version() -> str:
+    """Name of a fresh data folder inside a table."""
+    return f"{VERSION}={uuid.uuid4().hex[:12]}"
+
+
+def _manifests(spark: SparkSession, table: str) -> list[str]:
+    return sorted(name for name in list_names(spark, f"{table}/_manifests") if name.endswith(".json"))
+
+
+def live_partitions(spark: SparkSession, table: str) -> dict[str, str]:
+    """The version folder of each partition, by partition path; empty if the table does not exist yet."""
+    manifests = _manifests(spark, table)
+    return json.loads(read_first_line(spark, f"{table}/_manifests/{manifests[-1]}", "UTF-8")) if manifests else {}
+
+
+def switch(spark: SparkSession, table: str, live: dict[str, str]) -> None:
+    """Make ``live`` the table's content."""
+    manifests = _manifests(spark, table)
+    number = int(manifests[-1].removesuffix(".json")) + 1 if manifests else 1
+    write_line(spark, f"{table}/_manifests/{number:010d}.json", json.dumps(live, sort_keys=True))
+
+
+def read_versioned(spark: SparkSession, table: str, schema: StructType | None = None) -> DataFrame:
+    """The live rows of a versioned table, or of a plain Parquet table at the same place."""
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    live = live_partitions(spark, table)
+    if WHOLE in live:
+        return reader.parquet(f"{table}/{live[WHOLE]}")
+    if live:
+        folders = [f"{table}/{version}/{partition}" for partition, version in sorted(live.items())]
+        return reader.option("basePath", table).parquet(*folders).drop(VERSION)
+    return reader.parquet(table)

@@ -6,6 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from litlake.sinks.versions import read_versioned
 from litlake.storage import path_exists
 
 log = logging.getLogger(__name__)
@@ -24,7 +25,7 @@ def load_first_available(spark: SparkSession, candidates: list[str]) -> tuple[Da
         try:
             if not path_exists(spark, path):
                 continue
-            df = spark.read.parquet(path)
+            df = read_versioned(spark, path)
             log.info("serving source: %s", path)
             return df, path
         except Exception as err:

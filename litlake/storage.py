@@ -87,6 +87,32 @@ def partition_folders(spark: SparkSession, table: str, pattern: str) -> list[str
     return [] if found is None else [s.getPath().toString() for s in found if s.isDirectory()]
 
 
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names directly inside ``folder``; none if it does not exist."""
+    fs, hpath = _fs(spark, folder)
+    return [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a place that does not exist yet."""
+    fs, new = _fs(spark, target)
+    fs.mkdirs(new.getParent())
+    if fs.exists(new) or not fs.rename(_fs(spark, source)[1], new):
+        raise OSError(f"cannot move {source} to {target}")
+
+
+def write_line(spark: SparkSession, path: str, line: str) -> None:
+    """Write a new one-line file that appears whole or not at all."""
+    draft = f"{path}.{uuid.uuid4().hex[:12]}.draft"
+    fs, hpath = _fs(spark, draft)
+    stream = fs.create(hpath)
+    try:
+        stream.write(bytearray(f"{line}\n".encode()))
+    finally:
+        stream.close()
+    move(spark, draft, path)
+
+
 def read_first_line(spark: SparkSession, path: str, charset: str) -> str:
     """The first line of a stored file, read with one small ranged read."""
     fs, hpath = _fs(spark, path)

@@ -10,6 +10,7 @@ from litlake.functions.text import format_timestamp
 from litlake.operators import indicators as ind
 from litlake.session import run_area
 from litlake.sources.tables import Tables
+from litlake.storage import path_exists
 from litlake.streaming import read_stream, run_available
 
 GOLD_SCHEMA = (
@@ -63,11 +64,16 @@ def replay_to_store(
     run_available(docs.writeStream.foreachBatch(store_batch_writer(send)).option("checkpointLocation", checkpoint))
 
 
-def stream_gold_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Publish official Gold as files, then replay them as a checkpointed document stream."""
+def stream_gold_documents(spark: SparkSession, root: str, area: str | None = None) -> DataFrame:
+    """Publish official Gold as files, then replay them as a checkpointed document stream.
+
+    A run that is given the ``area`` of an earlier one resumes it: Gold is not published again, and
+    only files added to its ``incoming`` folder since are replayed.
+    """
     t = Tables(spark, root)
-    area = run_area(spark, root, "stream_gold_documents")
-    gold = ind.gold_official(ind.silver(t.student_scores, t.municipalities))
+    area = area or run_area(spark, root, "stream_gold_documents")
     incoming = f"{area}/incoming"
-    gold.repartition(4).write.mode("overwrite").parquet(incoming)
+    if not path_exists(spark, f"{incoming}/_SUCCESS"):
+        gold = ind.gold_official(ind.silver(t.student_scores, t.municipalities))
+        gold.repartition(4).write.mode("overwrite").parquet(incoming)
     return replay_documents(spark, incoming, f"{area}/documents", f"{area}/_checkpoint")

@@ -58,10 +58,13 @@ def _side(spark: SparkSession, table: str, rejected: bool, schema) -> DataFrame:
     return spark.read.parquet(path).select(*cols)
 
 
-def stream_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Validate the student table as a stream; return the quarantine table."""
+def stream_quarantine(spark: SparkSession, root: str, area: str | None = None) -> DataFrame:
+    """Validate the student table as a stream; return the quarantine table.
+
+    A run that is given the ``area`` of an earlier one resumes it.
+    """
     t = Tables(spark, root)
-    area = run_area(spark, root, "stream_quarantine")
+    area = area or run_area(spark, root, "stream_quarantine")
     source, glob = stream_source(spark, root, "student_scores")
     _, rejected = validate_stream(
         spark, source, t.student_scores.schema, t.municipalities, area, f"{area}/_checkpoint", glob

@@ -73,10 +73,13 @@ def fold_into_silver(
     return spark.read.parquet(silver_path).select(*SILVER_COLUMNS)
 
 
-def stream_to_silver(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the student table into Silver with running per-municipality aggregates."""
+def stream_to_silver(spark: SparkSession, root: str, area: str | None = None) -> DataFrame:
+    """Stream the student table into Silver with running per-municipality aggregates.
+
+    A run that is given the ``area`` of an earlier one resumes it.
+    """
     t = Tables(spark, root)
-    area = run_area(spark, root, "stream_to_silver")
+    area = area or run_area(spark, root, "stream_to_silver")
     source, glob = stream_source(spark, root, "student_scores")
     return fold_into_silver(
         spark, source, t.student_scores.schema, t.municipalities,

@@ -9,7 +9,7 @@ from litlake.operators.merge import merge_students, read_curated
 from litlake.operators.students import STUDENT_COLUMNS
 from litlake.session import run_area
 from litlake.sources.tables import Tables
-from litlake.storage import path_exists, stream_source
+from litlake.storage import stream_source
 from litlake.streaming import read_stream, run_available
 
 
@@ -36,16 +36,20 @@ def upsert_stream(
         merge_students(batch, table, buckets)
 
     run_available(stream.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint))
-    if not path_exists(spark, table):
-        return spark.createDataFrame([], schema).select(*STUDENT_COLUMNS)
-    return read_curated(spark, table)
+    return read_curated(spark, table, stream.select(*STUDENT_COLUMNS).schema)
 
 
-def stream_upsert_students(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the student table into the curated table keyed by student and year."""
+def stream_upsert_students(
+    spark: SparkSession, root: str, area: str | None = None, buckets: int | str = 16
+) -> DataFrame:
+    """Stream the student table into the curated table keyed by student and year.
+
+    A run that is given the ``area`` of an earlier one resumes it.
+    """
     t = Tables(spark, root)
-    area = run_area(spark, root, "stream_upsert_students")
+    area = area or run_area(spark, root, "stream_upsert_students")
     source, glob = stream_source(spark, root, "student_scores")
     return upsert_stream(
-        spark, source, t.student_scores.schema, f"{area}/silver/ts_aluno_curado", f"{area}/_checkpoint", glob=glob
+        spark, source, t.student_scores.schema, f"{area}/silver/ts_aluno_curado", f"{area}/_checkpoint",
+        int(buckets), glob,
     )

@@ -94,3 +94,11 @@ def test_figures_from_the_published_serving_table_match(spark, small):
     published = f"{job_area(spark, small, 'serving_view')}/gold/indicador_alfabetizacao_anual"
     for job in (serving.kpi_summary, serving.rank_states, serving.top_entities, serving.period_trend):
         assert bag(job(spark, small, published).collect()) == bag(job(spark, small).collect())
+
+
+def test_serving_view_takes_the_first_stored_source(spark, small, tmp_path):
+    remote = str(tmp_path / "remote")
+    # Made up: one municipality in a stored table of an older form, without id and rate.
+    spark.sql("select 'X' as nome_municipio, 742.0D as proficiencia_media, 2020 as ano").write.parquet(remote)
+    got = serving.serving_view(spark, small, yearly=str(tmp_path / "missing"), remote=remote).collect()
+    assert [(r.id_municipio is not None, r.nome_municipio, r.taxa_alfabetizacao) for r in got] == [(True, "X", 74.2)]

@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from litlake.operators import indicators as ind
-from litlake.operators.merge import merge_students
+from litlake.operators.merge import merge_students, read_curated
 from litlake.operators.students import latest_records
 from litlake.plans.layers import incremental_refresh
 from litlake.plans.quality import publish_if_approved
-from litlake.sinks import refresh_collection, to_documents, write_partitioned
+from litlake.sinks import publish_from_staging, refresh_collection, to_documents, write_partitioned
+from litlake.sinks.versions import live_partitions, read_versioned
 from litlake.sources.tables import Tables
 from tests.helpers import bag, students
 
@@ -99,7 +100,7 @@ def test_gated_publish_keeps_previous_table_on_failure(spark, tables, tmp_path):
     failed = publish_if_approved(broken, published).collect()
     assert not any(r.publicado for r in failed)
     assert {f: os.path.getsize(os.path.join(published, f)) for f in os.listdir(published)} == before
-    assert bag(spark.read.parquet(published).collect()) == bag(gold.collect())
+    assert bag(read_versioned(spark, published).collect()) == bag(gold.collect())
     fresh = str(tmp_path / "never")
     publish_if_approved(broken, fresh).collect()
     assert not os.path.exists(fresh)
@@ -110,12 +111,47 @@ def test_merge_rewrites_only_touched_partitions(spark, tables, tmp_path):
     table = str(tmp_path / "curated")
     merge_students(facts, table, buckets=4)
     years = sorted(r.ano for r in facts.select("ano").distinct().collect())
-    snapshot = {
-        y: sorted(os.listdir(os.path.join(table, f"ano={y}", b)) for b in os.listdir(os.path.join(table, f"ano={y}")))
-        for y in years[1:]
-    }
+    before = live_partitions(spark, table)
     merge_students(facts.where(F.col("ano") == years[0]), table, buckets=4)
-    for y, files in snapshot.items():
-        now = sorted(os.listdir(os.path.join(table, f"ano={y}", b)) for b in os.listdir(os.path.join(table, f"ano={y}")))
-        assert now == files
-    assert bag(spark.read.parquet(table).drop("bucket").select(*facts.columns).collect()) == bag(latest_records(facts).collect())
+    after = live_partitions(spark, table)
+    assert before.keys() == after.keys()
+    assert {p for p in before if before[p] != after[p]} == {p for p in before if p.startswith(f"ano={years[0]}/")}
+    assert bag(read_versioned(spark, table).select(*facts.columns).collect()) == bag(latest_records(facts).collect())
+
+
+def test_a_merge_stopped_before_the_switch_loses_nothing(spark, tables, tmp_path, monkeypatch):
+    facts, table = tables.student_scores, str(tmp_path / "curated")
+    early, late = facts.where("dt_carga < '2025-01-01'"), facts.where("dt_carga >= '2025-01-01'")
+    stored = bag(merge_students(early, table, buckets=2).collect())
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr("litlake.operators.merge.switch", stop)
+        with pytest.raises(RuntimeError):
+            merge_students(late, table, buckets=2)
+    assert bag(read_curated(spark, table, facts.schema).collect()) == stored
+    assert bag(merge_students(late, table, buckets=2).collect()) == bag(latest_records(facts).collect())
+
+
+def test_a_stopped_publication_leaves_the_previous_one(spark, tmp_path, monkeypatch):
+    published = str(tmp_path / "gold")
+    for number in (1, 2):
+        spark.range(number).write.parquet(str(tmp_path / f"staged{number}"))
+    publish_from_staging(spark, str(tmp_path / "staged1"), published)
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr("litlake.sinks.switch", stop)
+    with pytest.raises(RuntimeError):
+        publish_from_staging(spark, str(tmp_path / "staged2"), published)
+    assert read_versioned(spark, published).count() == 1
+
+
+def test_merge_keeps_records_without_a_year(spark, tmp_path):
+    rows = [(1, 10, None, None, 1, 700.0, "2024-10-01 00:00:00", "a.csv"), (2, 10, None, 2024, 1, 1.0, "2024-10-01 00:00:00", "a.csv")]
+    table = str(tmp_path / "t")
+    merge_students(students(spark, rows), table, 2)
+    assert sorted((r.id_aluno, r.ano) for r in merge_students(students(spark, rows[:1]), table, 2).collect()) == [(1, None), (2, 2024)]

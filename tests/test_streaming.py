@@ -11,10 +11,10 @@ from litlake.operators import indicators as ind
 from litlake.operators.students import latest_records
 from litlake.plans.curation import quarantine as batch_quarantine
 from litlake.sources.tables import Tables
-from litlake.streaming.documents import replay_documents
-from litlake.streaming.quarantine import validate_stream
-from litlake.streaming.silver import SILVER_COLUMNS, fold_into_silver
-from litlake.streaming.upsert import upsert_stream
+from litlake.streaming.documents import replay_documents, stream_gold_documents
+from litlake.streaming.quarantine import stream_quarantine, validate_stream
+from litlake.streaming.silver import SILVER_COLUMNS, fold_into_silver, stream_to_silver
+from litlake.streaming.upsert import stream_upsert_students, upsert_stream
 from tests.helpers import bag
 
 
@@ -121,3 +121,12 @@ def test_restart_after_new_files_arrive_equals_batch(spark, tables, split_studen
     assert bag(silver_rows.collect()) == bag(ind.silver(facts, tables.municipalities).select(*SILVER_COLUMNS).collect())
     assert bag(curated.collect()) == bag(latest_records(facts).collect())
     assert accepted.count() + rejected.count() == facts.count()
+
+
+@pytest.mark.parametrize("job", [stream_gold_documents, stream_to_silver, stream_quarantine, stream_upsert_students])
+def test_jobs_resume_in_their_folder(spark, data_dir, tmp_path, job):
+    root, area = os.path.join(data_dir, "sf0.001"), str(tmp_path / "area")
+    first = bag(job(spark, root, area=area).collect())
+    steps = sorted(os.listdir(f"{area}/_checkpoint/commits"))
+    assert bag(job(spark, root, area=area).collect()) == first
+    assert sorted(os.listdir(f"{area}/_checkpoint/commits")) == steps
