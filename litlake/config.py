@@ -50,6 +50,9 @@ STREAM_INGESTION_TYPE = "STREAMING"
 # Assessment fields of the landed student CSV files, by header name.
 STUDENT_CSV_COLUMNS = ["ID_ALUNO", "CO_MUNICIPIO", "IN_PRESENCA_LP", "VL_PROFICIENCIA_LP", "ANO"]
 
+# Free-text field that some student files have.
+STUDENT_CSV_NOTE = "TX_OBSERVACAO"
+
 # Expected headers of landed CSV files, by landing folder.
 EXPECTED_CSV_HEADERS = {
     "raw/ts_aluno/": ["ID_ALUNO", "CO_MUNICIPIO", "IN_PRESENCA_LP", "VL_PROFICIENCIA_LP", "ANO"],

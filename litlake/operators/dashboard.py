@@ -142,17 +142,12 @@ def filter_choices(df: DataFrame) -> DataFrame:
 
     Years run newest first; states and statuses ascending by code point.
     """
-    years = df.select(
-        F.lit("ano").alias("faceta"), F.col("ano").cast("string").alias("valor"),
-        (-F.col("ano")).cast("bigint").alias("_num"), F.lit(None).cast("string").alias("_txt"),
-    ).where(F.col("ano").isNotNull())
-    def text_facet(name: str) -> DataFrame:
-        return df.select(
-            F.lit(name).alias("faceta"), F.col(name).alias("valor"),
-            F.lit(None).cast("bigint").alias("_num"), F.col(name).alias("_txt"),
-        ).where(F.col(name).isNotNull())
-    values = years.unionByName(text_facet("sigla_uf")).unionByName(text_facet("status_alfabetizacao")).distinct()
-    w = Window.partitionBy("faceta").orderBy(F.col("_num").asc_nulls_last(), F.col("_txt").asc_nulls_last())
+    def choice(name: str, number: Column) -> Column:
+        return F.struct(F.lit(name).alias("faceta"), F.col(name).cast("string").alias("valor"), number.cast("bigint").alias("_num"))
+
+    texts = [choice(name, F.lit(None)) for name in ("sigla_uf", "status_alfabetizacao")]
+    values = df.select(F.inline(F.array(choice("ano", -F.col("ano")), *texts))).where(F.col("valor").isNotNull()).distinct()
+    w = Window.partitionBy("faceta").orderBy(F.col("_num").asc_nulls_last(), F.col("valor"))
     return values.select("faceta", "valor", F.row_number().over(w).cast("int").alias("ordem"))
 
 

@@ -20,8 +20,9 @@ from litlake.storage import list_files, relative_key
 log = logging.getLogger(__name__)
 
 def bronze_table(path: Column, sources: list[tuple[str, str]] | None = None) -> Column:
-    """Bronze table of a landed file, from its path prefix; null when unknown."""
+    """Bronze table of a landed file, from its path prefix; null when unknown.  A blank in a path counts as ``_``."""
     sources = sources or config.BRONZE_SOURCES
+    path = F.translate(path, " ", "_")
     out = F.lit(None).cast("string")
     for prefix, table in reversed(sources):
         out = F.when(path.startswith(prefix), F.lit(table)).otherwise(out)
@@ -95,9 +96,8 @@ def write_bronze(landing: DataFrame, bronze_root: str) -> DataFrame:
         F.when(F.size(delimited.header_names(F.col("content"))) > 0, F.lit("ok")).otherwise(F.lit("error")).alias("status"),
         F.size(delimited.data_lines(F.col("content"))).cast("bigint").alias("rows"),
     ).withColumn("rows", F.when(F.col("status") == "ok", F.col("rows")).otherwise(F.lit(0).cast("bigint")))
-    csv_rows = delimited.parse_files(csv).select(
-        "path", bronze_table(F.col("path")).alias("table"), "header", "fields"
-    )
+    csv = csv.withColumn("table", bronze_table(F.col("path"))).where(F.col("table").isNotNull())
+    csv_headers = csv.select("path", "table", delimited.header_names(F.col("content")).alias("header"))
 
     decoded = workbooks.workbook_rows(_xlsx_files(landing)).persist(StorageLevel.MEMORY_AND_DISK)
     xlsx_report = decoded.groupBy(F.col("path").alias("source")).agg(
@@ -107,22 +107,22 @@ def write_bronze(landing: DataFrame, bronze_root: str) -> DataFrame:
     xlsx_rows = decoded.where("linha IS NOT NULL").select(
         "path", bronze_table(F.col("path")).alias("table"),
         F.col("cabecalho").alias("header"), F.col("valores").alias("fields"),
-    )
+    ).where(F.col("table").isNotNull())
+
+    def rows_of(table: str, names: list[str]) -> DataFrame:
+        # Files are chosen before they are split into lines, so each is decoded for its own table only.
+        lines = delimited.parse_files(csv.where(F.col("table") == table).select("path", "content")).select("header", "fields")
+        rows = lines.unionByName(xlsx_rows.where(F.col("table") == table).select("header", "fields"))
+        return rows.select(*[_bronze_value(delimited.field(name)).alias(name) for name in names])
 
-    parsed = csv_rows.unionByName(xlsx_rows).where(F.col("table").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        tables = {
-            table: parsed.where(F.col("table") == table).select(
-                *[_bronze_value(delimited.field(name)).alias(name) for name in names]
-            )
-            for table, names in _table_columns(parsed).items()
-        }
+        headers = csv_headers.unionByName(xlsx_rows.select("path", "table", "header"))
+        tables = {table: rows_of(table, names) for table, names in _table_columns(headers).items() if names}
         write_tables(tables, bronze_root)
         report = csv_report.unionByName(xlsx_report)
         out = f"{bronze_root}/_load_report"
         return write_layer(report, out)
     finally:
-        parsed.unpersist()
         decoded.unpersist()
 
 
@@ -140,7 +140,7 @@ def write_bronze_from_folder(spark: SparkSession, landing_root: str, bronze_root
     listed = list_files(spark, landing_root)
     csv_by_table: dict[str, list[str]] = {}
     for key, full, size in listed:
-        table = next((t for prefix, t in config.BRONZE_SOURCES if key.startswith(prefix)), None)
+        table = next((t for prefix, t in config.BRONZE_SOURCES if key.replace(" ", "_").startswith(prefix)), None)
         if key.lower().endswith(".csv") and table and size > 0:
             csv_by_table.setdefault(table, []).append(full)
     tables: dict[str, list[DataFrame]] = {}
@@ -167,6 +167,8 @@ def write_bronze_from_folder(spark: SparkSession, landing_root: str, bronze_root
                 *[_bronze_value(delimited.field(name)).alias(name) for name in names], F.col("path").alias("_arquivo")
             )
             tables.setdefault(table, []).append(rows)
+        for _, table in config.BRONZE_SOURCES:  # a source without data must not keep its old rows
+            tables.setdefault(table, [spark.createDataFrame([], "_arquivo string")])
         united = {}
         for table, frames in tables.items():
             out = frames[0]
@@ -196,6 +198,17 @@ def write_bronze_from_folder(spark: SparkSession, landing_root: str, bronze_root
     return csv_report.unionByName(book_report)
 
 
+def student_bronze_from_folder(spark: SparkSession, landing_root: str, bronze_root: str) -> DataFrame:
+    """Convert a landing folder to Bronze and return its student rows as landed, with the file each came from."""
+    write_bronze_from_folder(spark, landing_root, bronze_root)
+    rows = spark.read.parquet(f"{bronze_root}/TS_ALUNO")
+    columns = [*config.STUDENT_CSV_COLUMNS, config.STUDENT_CSV_NOTE]
+    return rows.select(
+        F.col("_arquivo").alias("arquivo"),
+        *[(F.col(c) if c in rows.columns else F.lit(None).cast("string")).alias(c) for c in columns],
+    )
+
+
 def bronze_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Convert every landed raw file to Bronze and report per file status and rows."""
     t = Tables(spark, root)

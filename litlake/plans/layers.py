@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from litlake.operators import indicators as ind
 from litlake.plans.gold import OFFICIAL_GOLD_SQL
 from litlake.session import job_area
-from litlake.sinks import read_partitioned, refresh_collection, to_documents, write_partitioned
+from litlake.sinks import read_partitioned, refresh_collection, to_documents, write_layer, write_partitioned
 from litlake.sources.tables import Tables
 
 YEARLY_SCHEMA = (
@@ -29,16 +29,22 @@ def write_partitioned_gold(spark: SparkSession, root: str) -> DataFrame:
     return write_partitioned(ind.gold_by_period(t.student_scores, t.municipalities), table, ["ano"], whole=True)
 
 
+def stack_periods(spark: SparkSession, tables: list[str], target: str) -> DataFrame:
+    """Stack stored yearly Gold tables into one at ``target``; a column that a table lacks is null in its rows."""
+    columns = spark.createDataFrame([], YEARLY_SCHEMA)
+    return write_layer(ind.union_periods([columns, *[spark.read.parquet(path) for path in tables]]), target)
+
+
 def refresh_years(students: DataFrame, municipalities: DataFrame, arrived: DataFrame, table: str) -> DataFrame:
     """Recompute yearly Gold only for the years that ``arrived`` rows touch.
 
-    The touched years are a small distinct set; a semi-join restricts the
-    full student table to those years, yearly Gold is rebuilt from all
-    their rows, and dynamic partition overwrite replaces just those year
-    folders.  Other years' files are not rewritten.
+    The touched years are a handful of values, which filter the scan of the
+    student table.  Yearly Gold is rebuilt from all rows of these years, and
+    dynamic partition overwrite replaces just their folders.  Other years'
+    files are not rewritten.
     """
-    touched = arrived.select("ano").distinct()
-    rows = students.join(touched, "ano", "left_semi")
+    touched = [r.ano for r in arrived.where(F.col("ano").isNotNull()).select("ano").distinct().collect()]
+    rows = students.where(F.col("ano").isin(touched))
     return write_partitioned(ind.gold_by_period(rows, municipalities), table, ["ano"])
 
 

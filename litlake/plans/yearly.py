@@ -37,13 +37,21 @@ def _rate(met: str, scored: str):
     return F.when(F.col(scored) > 0, F.lit(100.0) * F.col(met) / F.col(scored))
 
 
+def with_previous_year(rows: DataFrame, value: str, previous: str) -> DataFrame:
+    """Rows whose code has a row one year earlier too, with that row's ``value`` as ``previous``.
+
+    There is one row per code and year, so a code's window holds a handful
+    of rows and the statistics are computed once.
+    """
+    w = Window.partitionBy("co_municipio").orderBy("ano")
+    before = rows.withColumns({previous: F.lag(value).over(w), "_year_before": F.lag("ano").over(w)})
+    return before.where(F.col("_year_before") == F.col("ano") - 1).drop("_year_before")
+
+
 def year_over_year(stats: DataFrame) -> DataFrame:
     """Change of each code's mean from year y - 1 to year y (both means must exist)."""
-    cur = stats.filter(F.col("mean").isNotNull()).select("co_municipio", "ano", F.col("mean").alias("media_atual"))
-    prev = stats.filter(F.col("mean").isNotNull()).select(
-        "co_municipio", (F.col("ano") + F.lit(1)).alias("ano"), F.col("mean").alias("media_anterior")
-    )
-    return cur.join(prev, ["co_municipio", "ano"]).select(
+    means = stats.filter(F.col("mean").isNotNull()).select("co_municipio", "ano", F.col("mean").alias("media_atual"))
+    return with_previous_year(means, "media_atual", "media_anterior").select(
         "co_municipio", "ano", "media_anterior", "media_atual",
         (F.col("media_atual") - F.col("media_anterior")).alias("variacao"),
     )
@@ -251,12 +259,8 @@ def join_targets(spark: SparkSession, root: str) -> DataFrame:
 
 def transitions(stats: DataFrame) -> DataFrame:
     """Status in year y - 1 and y for codes with present students in both years."""
-    status = stats.select("co_municipio", "ano", classify_three_way("mean").alias("status"))
-    cur = status.withColumnRenamed("status", "status_atual")
-    prev = status.select(
-        "co_municipio", (F.col("ano") + F.lit(1)).alias("ano"), F.col("status").alias("status_anterior")
-    )
-    return cur.join(prev, ["co_municipio", "ano"]).select(
+    status = stats.select("co_municipio", "ano", classify_three_way("mean").alias("status_atual"))
+    return with_previous_year(status, "status_atual", "status_anterior").select(
         "co_municipio", "ano", "status_anterior", "status_atual",
         (F.col("status_anterior") != F.col("status_atual")).alias("mudou"),
     )

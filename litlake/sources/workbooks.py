@@ -15,6 +15,7 @@ import sys
 import zipfile
 import xml.etree.ElementTree as ET
 from collections.abc import Iterator
+from decimal import Decimal
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -39,7 +40,7 @@ def number_text(raw: str) -> str:
     value = float(raw)
     if value.is_integer() and abs(value) < 1e16:
         return str(int(value))
-    return repr(value)
+    return format(Decimal(repr(value)), "f")
 
 
 def _text(node) -> str:

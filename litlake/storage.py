@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -75,7 +76,7 @@ def relative_key(path_col, root: str):
     """Column: the part of a file URI after ``root`` (scheme and slashes may differ)."""
     from pyspark.sql import functions as F
 
-    plain = root.rstrip("/").split("://")[-1].lstrip("/") + "/"
+    plain = re.sub(r"^[A-Za-z][\w+.-]*:/", "", root.rstrip("/")).lstrip("/") + "/"
     start = F.instr(path_col, plain) + F.lit(len(plain))
     return F.substr(path_col, start, F.length(path_col))
 

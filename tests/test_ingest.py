@@ -219,3 +219,25 @@ def test_bronze_paths_agree_on_the_landed_table(spark, small, tmp_path):
     a = spark.read.parquet(str(tmp_path / "a" / "TS_ALUNO"))
     b = spark.read.parquet(str(tmp_path / "b" / "TS_ALUNO")).drop("_arquivo")
     assert a.exceptAll(b.select(*a.columns)).count() == 0 and b.count() == a.count()
+
+
+def test_a_source_with_only_headers_leaves_an_empty_table(spark, tmp_path):
+    """Made up: a student file with a row is landed first, later one with a header alone; names hold blanks."""
+    from litlake.plans.ingest import student_bronze_from_folder
+
+    header = b"ID_ALUNO;CO_MUNICIPIO;IN_PRESENCA_LP;VL_PROFICIENCIA_LP\n"
+    for run, content in enumerate([header + b"1;NA; 1;7,5\n", header]):
+        path, file = "raw/ts_aluno/um dois.csv", tmp_path / f"landing{run}"
+        (file / path).parent.mkdir(parents=True)
+        (file / path).write_bytes(content)
+        rows = student_bronze_from_folder(spark, str(file), str(tmp_path / "folder")).collect()
+        landing = spark.createDataFrame([(path, bytearray(content))], "path string, content binary")
+        write_bronze(landing, str(tmp_path / "contents"))
+        assert [tuple(r) for r in rows] == ([] if run else [(path, "1", "NA", " 1", "7,5", None, None)])
+        assert spark.read.parquet(str(tmp_path / "contents/TS_ALUNO")).count() == 1 - run
+
+
+def test_small_workbook_numbers_are_decimal():
+    from litlake.sources.workbooks import number_text
+
+    assert [number_text(x) for x in ("1e-05", "59.5", "2021.0")] == ["0.00001", "59.5", "2021"]

@@ -43,7 +43,7 @@ def test_flagship_prunes_pushes_and_aggregates_partially(spark, small):
     tree = plan_of(gold.gold_computed(spark, small), "simple")
     exchange = tree.index("Exchange hashpartitioning(co_municipio")
     assert tree.index("partial_avg", exchange) > exchange
-    assert tree.index("functions=[avg(") < exchange
+    assert tree.index("functions=[try_sum(") < exchange
 
 
 def test_top_k_per_year_limits_before_the_shuffle(spark, small):
@@ -63,3 +63,9 @@ def test_record_resolution_aggregates_partially(spark, small):
     t = Tables(spark, small)
     plan = plan_of(st.latest_records(t.student_scores))
     assert "partial_max" in plan
+
+
+@pytest.mark.parametrize("job", ["filter_choices", "year_over_year_change", "status_transitions"])
+def test_the_facts_are_scanned_once(spark, small, job):
+    plan = plan_of(catalogue()[job](spark, small), "simple")
+    assert sum("FileScan" in line and "student_scores.parquet" in line for line in plan.splitlines()) == 1
