@@ -106,7 +106,7 @@ class PassageIndex:
         self.present = np.zeros(1 << _TABLE_BITS, bool)
         self.present[_slot(self.grams)] = True
 
-    def regions(self, texts: list[str]) -> set[tuple[int, int, int, int]]:
+    def regions(self, texts: list[str]) -> list[tuple[int, int, int, int]]:
         """Text, passage and first and last diagonal of every region with enough shared q-grams in its band."""
         gap = chr(0) * GRAM
         codes = _codes([part for text in texts for part in (text, gap)])
@@ -118,25 +118,25 @@ class PassageIndex:
         places, rank = places[known], rank[known]
         count = self.count[rank]
         entry = np.repeat(self.first[rank] - (np.cumsum(count) - count), count) + np.arange(count.sum())
-        of = self.of[entry]
-        shared = np.sort((of << 40) + np.repeat(places, count) - self.at[entry] + (1 << 30))
-        of = shared >> 40
+        # Every pair of a passage and a text has a span of its own, wide enough that no band reaches into the next.
+        longest = int(self.sizes.max())
+        span = max(map(len, texts), default=0) + GRAM + 2 * longest
+        text = np.searchsorted(starts, places, "right") - 1
+        shared = np.sort(self.of[entry] * (len(texts) * span) + np.repeat(text * span + places - starts[text], count)
+                         - self.at[entry] + longest)
+        of = shared // max(1, len(texts) * span)
         last = np.arange(len(shared)) + self.least[of] - 1
         fits = np.flatnonzero(last < len(shared))
         fits = fits[shared[last[fits]] - shared[fits] <= self.edits[of[fits]]]
-        found = set()
-        if len(fits):
-            # Regions whose bands touch are one.
-            new = np.r_[True, shared[fits][1:] - shared[last[fits]][:-1] > self.edits[of[fits]][1:]]
-            ends = np.r_[np.flatnonzero(new)[1:], len(fits)] - 1
-            for a, b in zip(fits[new], fits[ends]):
-                passage = int(of[a])
-                low = int((shared[a] & ((1 << 40) - 1)) - (1 << 30))
-                high = int((shared[last[b]] & ((1 << 40) - 1)) - (1 << 30))
-                for text in {int(np.searchsorted(starts, max(0, x + int(self.sizes[passage]) // 2), "right")) - 1 for x in (low, high)}:
-                    if text < len(texts):
-                        found.add((text, passage, low - int(starts[text]), high - int(starts[text])))
-        return found
+        if not len(fits):
+            return []
+        # Regions whose bands touch are one.
+        new = np.r_[True, shared[fits][1:] - shared[last[fits]][:-1] > self.edits[of[fits]][1:]]
+        ends = np.r_[np.flatnonzero(new)[1:], len(fits)] - 1
+        pair, low = np.divmod(shared[fits[new]], span)
+        high = shared[last[fits[ends]]] - pair * span
+        passage, text = np.divmod(pair, len(texts))
+        return list(zip(text.tolist(), passage.tolist(), (low - longest).tolist(), (high - longest).tolist()))
 
     def search(self, texts: list[str]) -> list[tuple[int, int, int, int, int]]:
         """Per text and passage found in it: their places in the lists, the match's start and end, and its edits."""

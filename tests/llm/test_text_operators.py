@@ -139,6 +139,23 @@ def test_benchmark_passages_are_found_with_edits(spark, docs, empty):
     assert benchmark_matches(empty, items).isEmpty() and benchmark_matches(rows, items.limit(0)).isEmpty()
 
 
+def test_benchmark_item_between_similar_texts_is_found(spark):
+    # Made-up code: the deep indentation gives every text many character sequences in common with the item.
+    def code(name: str, lines: int) -> str:
+        return "".join(f"{' ' * 40}{name}{i} = {name}({i * 7})\n" for i in range(lines))
+
+    item = code("item", 12)
+    edited = item.replace("item3", "idem3")
+    texts = [code(name, 30) for name in ("alpha", "beta", "gamma", "delta", "omega", "sigma", "kappa")]
+    texts[2] = texts[2][:900] + item + texts[2][900:]
+    texts[4] = texts[4][:500] + edited + texts[4][500:]
+    rows = spark.createDataFrame([(i, t, "", "") for i, t in enumerate(texts)], SCHEMA).coalesce(1)
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = sorted((r.doc_id, r.start, r.end, r.edits) for r in benchmark_matches(rows, items).collect())
+    assert found == [(2, 900, 900 + len(item), 0), (4, 500, 500 + len(item), 1)]
+    assert sorted(r.doc_id for r in without_benchmark(rows, items).collect()) == [0, 1, 3, 5, 6]
+
+
 def test_banded_alignment():
     assert align("kitten", "a sitting cat", 0, 6) == (2, 8)
     assert align("abc", "abc", 0, 0) == (0, 3)
