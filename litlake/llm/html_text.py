@@ -4,7 +4,8 @@ A page is stripped to lines, one per block element.  Lines that lie in
 navigation, headers, footers, adverts, forms, comments and the like, and
 lines that are mostly links, count as empty.  The text lengths are summed
 over a sliding window of lines: where the sum surges the main text begins,
-where it dives to zero the text ends.
+where it dives to zero the text ends.  Page furniture alone interrupts a text
+but does not end it.
 """
 
 from __future__ import annotations
@@ -65,12 +66,12 @@ def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
     return False
 
 
-def page_lines(page: str) -> tuple[list[tuple[str, int, bool]], bool]:
-    """The page's lines as (text, text length that counts, inside an article), and whether it has an article.
+def page_lines(page: str) -> tuple[list[tuple[str, int, bool, bool]], bool]:
+    """The page's lines as (text, text length that counts, inside an article, page furniture), and whether it has an article.
 
-    Lines of page furniture have no text and length zero, but keep their place.
+    Lines of page furniture and of links have no text and length zero, but keep their place.
     """
-    lines: list[tuple[str, int, bool]] = []
+    lines: list[tuple[str, int, bool, bool]] = []
     stack: list[tuple[str, bool]] = []
     depth: Counter = Counter()  # open elements by name
     aside = article = linked = 0
@@ -82,7 +83,7 @@ def page_lines(page: str) -> tuple[list[tuple[str, int, bool]], bool]:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
             counts = not aside and (article or 2 * linked < len(text))
-            lines.append((text if counts else "", len(text) if counts else 0, article > 0))
+            lines.append((text if counts else "", len(text) if counts else 0, article > 0, aside > 0))
         parts.clear()
         linked = 0
 
@@ -138,22 +139,20 @@ def page_lines(page: str) -> tuple[list[tuple[str, int, bool]], bool]:
 def main_text(page: str | None, window: int = WINDOW_LINES, surge: int = SURGE_CHARS) -> str:
     """The main text of a page: its lines joined by empty lines, or an empty text."""
     lines, has_article = page_lines(page or "")
-    if has_article and any(size for _, size, inside in lines if inside):
-        lines = [(text, size if inside else 0, inside) for text, size, inside in lines]
+    sizes = [size for _, size, _, _ in lines]
+    if has_article and any(size for _, size, inside, _ in lines if inside):
+        sizes = [size if inside else 0 for _, size, inside, _ in lines]
         surge = 1  # the page itself says where its article lies
-    sizes = [size for _, size, _ in lines]
     sums = [sum(sizes[max(0, i - window + 1):i + 1]) for i in range(len(sizes))]
     least = min(surge, max(sums, default=0))
-    kept: list[str] = []
-    start = 0
-    while start < len(lines):
-        end = start
-        while end < len(lines) and sums[end]:
-            end += 1
-        if end > start and max(sums[start:end]) >= least:
-            kept.extend(text for text, size, _ in lines[start:end] if size)
-        start = end + 1
-    return "\n\n".join(kept)
+    stretches: list[list[int]] = []
+    for i, size in enumerate(sizes):
+        if size:
+            between = lines[stretches[-1][-1] + 1:i] if stretches else []
+            if not stretches or len(between) >= window and not all(furniture for *_, furniture in between):
+                stretches.append([])
+            stretches[-1].append(i)
+    return "\n\n".join(lines[i][0] for stretch in stretches if max(sums[i] for i in stretch) >= least for i in stretch)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

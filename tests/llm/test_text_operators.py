@@ -184,6 +184,16 @@ def test_main_text_of_pages(spark):
     assert [r.text for r in with_main_text(rows).orderBy("page_id").collect()] == ["", "", "Hi", ""]
 
 
+def test_short_text_beyond_page_furniture_stays():
+    # A made-up page without an article element.
+    story = "This is a sentence of the story that goes on for a while. " * 4
+    shares = "<div class=share><p><a>Post</a></p><p><a>Mail</a></p><p><a>Print</a></p></div>"
+    adverts = "<div class=ad><p>Buy</p><p>this</p><p>now</p></div>"
+    links = "<p><a>One</a></p><p><a>Two</a></p><p><a>Three</a></p>"
+    page = f"<p>Site name</p>{links}<h1>Title</h1>{shares}<p>{story}</p>{adverts}<p>The end.</p>{links}<p>All rights reserved</p>"
+    assert main_text(page) == "\n\n".join(["Title", story.strip(), "The end."])
+
+
 def test_token_ids_equal_whole_text_encoding():
     rng = random.Random(1)
     letters = [*" \t\n\r\x0b\x1c\x85\xa0\u3000.,'sda1é中\u0301", "'s", "  ", "<|endoftext|>", "\U0001f600"]
