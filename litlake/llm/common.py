@@ -30,18 +30,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def row_keyed(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
+def row_keyed(df: DataFrame, key: str, columns: list[str], ordered: bool = False) -> DataFrame:
     """``columns`` of ``df`` and a column ``key`` that tells the rows apart.
 
     The named key column is taken when it is a whole number, never null and
     never repeated, which one narrow aggregation checks.  Otherwise the rows
     are numbered and stored, so that every later reading sees the same numbers.
+    With ``ordered`` the numbers follow the order of the key, nulls last.
     """
     plain = df.select(F.col(key).alias("key"), *[F.col(c).alias(f"c_{c}") for c in columns])
     if isinstance(df.schema[key].dataType, (T.LongType, T.IntegerType, T.ShortType)):
         plain = plain.withColumn("key", F.col("key").cast("long"))
         if plain.groupBy("key").count().where("count > 1 or key is null").isEmpty():
             return plain
+    if ordered:
+        plain = plain.orderBy(F.asc_nulls_last("key"), *[f"c_{c}" for c in columns if c != key])
     return stored(plain.withColumn("key", F.monotonically_increasing_id()), "numbered")
 
 
