@@ -6,6 +6,8 @@ per row.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,17 +29,19 @@ def valid_score(c: Column | str) -> Column:
 
 
 def mean_score(score: Column | str) -> Column:
-    """Aggregate: the mean of scores, exactly the cutoff where the scores' distances from it add up to zero.
+    """Aggregate: the mean of scores, the same for every order of the rows.
 
-    A sum of doubles carries noise, so scores that average the cutoff could
-    come out just below it.  The distances are added as whole billionths,
-    which is exact; every other mean is the plain one.
+    A sum of doubles carries noise that can move a mean across the cutoff or
+    off a rounding tie.  So the scores' distances from the cutoff are added as
+    whole billionths, which is exact for scores of up to nine decimals.  Groups
+    with huge values, or whose sum has no room, get the plain mean.
     """
     s, cutoff = _col(score), F.lit(config.CUTOFF)
     near = F.abs(s) < F.lit(1e6)
     distance = F.try_sum(F.when(near, F.rint((s - cutoff) * F.lit(1e9)).cast("bigint")))
-    exact = (distance == 0) & F.bool_and(near) & (F.abs(F.avg(s) - cutoff) < F.lit(1e-6))
-    return F.when(exact, cutoff).otherwise(F.avg(s))
+    mean = cutoff + distance / F.count(s) / F.lit(1e9)
+    below = F.least(mean, F.lit(math.nextafter(config.CUTOFF, 0)))  # a tiny distance can vanish in the sum above
+    return F.when(F.bool_and(near) & distance.isNotNull(), F.when(distance < 0, below).otherwise(mean)).otherwise(F.avg(s))
 
 
 def mean_rate(rate: Column | str) -> Column:

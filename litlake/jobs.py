@@ -6,12 +6,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from litlake.plans import curation, gold, ingest, layers, quality, serving, yearly
-from litlake.streaming import documents, quarantine, silver, upsert
+from litlake.plans import curation, followup, gold, ingest, layers, quality, serving, yearly
+from litlake.streaming import documents, live_gold, quarantine, silver, upsert
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-MODULES = [gold, yearly, serving, quality, curation, ingest, layers, documents, silver, quarantine, upsert]
+MODULES = [gold, yearly, serving, quality, curation, ingest, layers, followup, documents, silver, quarantine, upsert, live_gold]
 
 
 def catalogue() -> dict[str, Job]:

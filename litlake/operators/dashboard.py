@@ -8,6 +8,8 @@ aggregates whose results are a handful of rows.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
@@ -15,6 +17,7 @@ from pyspark.sql.types import NumericType, StringType
 from litlake import config
 from litlake.functions.rules import mean_rate, round_half_even, valid_score
 from litlake.functions.text import format_rate_text, format_thousands
+from litlake.session import shared_dir
 
 SERVING_COLUMNS = [
     "id_municipio", "nome_municipio", "sigla_uf", "qtd_alunos_avaliados", "proficiencia_media",
@@ -37,7 +40,7 @@ def coerce_numeric(df: DataFrame, columns: dict[str, str]) -> DataFrame:
         c = F.col(name)
         if isinstance(dtype, StringType):
             text = F.trim(c)
-            plain = text.rlike(r"^[+-]?(\d+(\.\d*)?|\.\d+)$")
+            plain = text.rlike(r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$")
             parsed = F.when(plain, text.try_cast("double"))
             if target in ("bigint", "int"):
                 parsed = F.when(plain & (parsed == F.floor(parsed)), parsed.cast(target))
@@ -51,27 +54,23 @@ def coerce_numeric(df: DataFrame, columns: dict[str, str]) -> DataFrame:
 
 
 def surrogate_ids(df: DataFrame, name: str = "id_municipio") -> DataFrame:
-    """Number the rows 0 to n-1 without moving them to one task.
+    """Number the rows of a stored table 0 to n-1, in the order of its files and of the rows in them.
 
-    Each row gets its partition id and position from
-    ``monotonically_increasing_id``; per-partition row counts (one row per
-    partition) give each partition's offset.  The input must have a stable
-    partitioning, e.g. a table scan.
+    The numbers follow from the file names and the rows' places only, so every
+    reading gives the same ones, however Spark splits the files.  One row per
+    file is enough to know where each file's numbers start.  Rows that are not
+    read from files are stored first.
     """
-    mid = F.monotonically_increasing_id()
-    tagged = df.withColumn("_mid", mid).withColumn("_part", F.shiftright("_mid", 33)).withColumn(
-        "_pos", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
-    )
-    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
-    )
-    return (
-        tagged.join(F.broadcast(offsets), "_part")
-        .withColumn(name, F.coalesce(F.col("_off"), F.lit(0)) + F.col("_pos"))
-        .drop("_mid", "_part", "_pos", "_off")
-    )
+    if not df.inputFiles():
+        spark = df.sparkSession
+        path = f"{shared_dir(spark)}/litlake-numbered/{uuid.uuid4().hex[:12]}"
+        df.write.parquet(path)
+        df = spark.read.parquet(path)
+    placed = df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    sizes = placed.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1))
+    starts = sizes.select("_file", F.coalesce(before, F.lit(0)).alias("_start"))
+    return placed.join(starts, "_file").withColumn(name, F.col("_start") + F.col("_row")).drop("_file", "_row", "_start")
 
 
 def conform_schema(df: DataFrame) -> DataFrame:

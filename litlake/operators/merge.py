@@ -1,73 +1,76 @@
 """Keyed merge of student records into a curated Parquet table.
 
 The curated table holds one row per (id_aluno, ano), partitioned by year
-and by a hash bucket of the student id.  A merge reads only the partitions
-that the incoming rows touch (a short list of folders, bounded by years x
-buckets), resolves winners with the record rule of ``latest_records``,
-writes these partitions anew beside the old ones and switches to them last.
-Because the rule is an idempotent, order-free maximum, merging the same rows
-again, or replaying a batch after a failure, leaves the table unchanged.
+and by a hash bucket of the student id.  A merge writes the incoming rows
+once, in the table's partitions, which tells the partitions they touch.  Only
+these are read, resolved with the record rule of ``latest_records``, written
+anew and put in the place of the old ones last.  Because the rule is an
+idempotent, order-free maximum, merging the same rows again, or replaying a
+batch after a failure, leaves the table unchanged.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from litlake.operators.students import STUDENT_COLUMNS, latest_records
-from litlake.sinks.versions import live_partitions, new_version, read_versioned, switch
-from litlake.storage import partition_folders
+from litlake.sinks.switch import replace_folders, settle, staged_folder
+from litlake.storage import partition_folders, path_exists
 
 PARTITIONS = ["ano", "bucket"]
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64("id_aluno"), F.lit(buckets)).cast("int")
+def _write(rows: DataFrame, folder: str) -> dict[str, str]:
+    """Write rows by partition; the folder of each partition by its place in the table."""
+    rows.hint("rebalance", *PARTITIONS).write.partitionBy(*PARTITIONS).parquet(folder)
+    written = partition_folders(rows.sparkSession, folder, "ano=*/bucket=*")
+    return {"/".join(path.rstrip("/").split("/")[-2:]): path for path in written}
 
 
-def merge_students(updates: DataFrame, table: str, buckets: int = 16) -> DataFrame:
+def merge_students(
+    updates: DataFrame, table: str, buckets: int = 16, before_switch: Callable[[DataFrame, DataFrame], None] | None = None
+) -> DataFrame:
     """Merge ``updates`` into the curated table at ``table``; returns the table read back.
 
-    Only the (year, bucket) partitions that the updates touch are read,
-    merged with them and written, to a new version folder.  The table's
-    manifest is switched to the new partitions when all are complete, so a
-    stop half-way leaves every stored record as it was.
+    The partitions that the updates touch are merged and written to a hidden
+    folder and put in use when all are complete, so a stop half-way leaves
+    every stored record as it was or lets the next run finish.
+
+    ``before_switch`` is called with the incoming rows and the stored rows of
+    the touched partitions while the table still holds the old ones.
 
     ``buckets`` sets how many id buckets each year is split into: choose
     it so a (year, bucket) partition stays near a few hundred megabytes.
     It must stay the same for the life of a table.
     """
     spark = updates.sparkSession
-    incoming = (
-        updates.select(*STUDENT_COLUMNS)
-        .filter(F.col("id_aluno").isNotNull())
-        .withColumn("bucket", _bucket(buckets))
-    )
-    schema = incoming.schema
-    live = live_partitions(spark, table)
-    touched = {_folder(r.ano, r.bucket) for r in incoming.select(*PARTITIONS).distinct().collect()}
-    existing = [f"{table}/{live[part]}/{part}" for part in sorted(touched & live.keys())]
-    candidates = incoming
-    if existing:
-        current = spark.read.schema(schema).option("basePath", table).parquet(*existing).select(*schema.fieldNames())
-        candidates = current.unionByName(incoming)
-    merged = latest_records(candidates, extra_keys=["bucket"]).select(*schema.fieldNames())
-    version = new_version()
-    merged.hint("rebalance", *PARTITIONS).write.partitionBy(*PARTITIONS).parquet(f"{table}/{version}")
-    written = partition_folders(spark, f"{table}/{version}", "ano=*/bucket=*")
-    if written:
-        switch(spark, table, live | {"/".join(folder.rstrip("/").split("/")[-2:]): version for folder in written})
-    return read_curated(spark, table, updates.select(*STUDENT_COLUMNS).schema)
+    settle(spark, table)
+    bucket = F.pmod(F.xxhash64("id_aluno"), F.lit(buckets)).cast("int")
+    incoming = updates.select(*STUDENT_COLUMNS).filter(F.col("id_aluno").isNotNull()).withColumn("bucket", bucket)
+    schema, arrived = incoming.schema, staged_folder(table)
+    touched = _write(incoming, arrived)
+    if touched:
+        def stored(base: str, folders: list[str]) -> DataFrame:
+            rows = spark.read.schema(schema).option("basePath", base).parquet(*folders) if folders else spark.createDataFrame([], schema)
+            return rows.select(*schema.fieldNames())
 
-
-def _folder(year: int | None, bucket: int) -> str:
-    return f"ano={NULL_PARTITION if year is None else year}/bucket={bucket}"
+        batch = stored(arrived, [arrived])
+        current = stored(table, [f"{table}/{part}" for part in sorted(touched) if path_exists(spark, f"{table}/{part}")])
+        merged = latest_records(current.unionByName(batch), extra_keys=["bucket"]).select(*schema.fieldNames())
+        new = _write(merged, staged_folder(table))
+        if before_switch:
+            before_switch(batch, current)
+        replace_folders(spark, table, new)
+    return read_curated(spark, table, updates.select(*STUDENT_COLUMNS).schema)
 
 
 def read_curated(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
     """The curated student table, in the student column order; empty before the first merge."""
-    if not live_partitions(spark, table):
+    settle(spark, table)
+    if not partition_folders(spark, table, "ano=*"):
         return spark.createDataFrame([], schema).select(*STUDENT_COLUMNS)
-    return read_versioned(spark, table, schema).select(*STUDENT_COLUMNS)
+    return spark.read.schema(schema).parquet(table).select(*STUDENT_COLUMNS)

@@ -88,13 +88,12 @@ def classify_students(students: DataFrame) -> DataFrame:
     )
 
 
-def _winner_struct() -> Column:
+def winning_record() -> Column:
     """Struct whose maximum is the winning record of a student-year.
 
     Order: latest load time, then greatest file name, then greatest score
-    (null and NaN lowest), then greatest flag, municipality and school
-    (null lowest); a NaN score ranks above a null one only to break a
-    last tie.  The raw score rides along so the winner is returned whole;
+    (null lowest, NaN next, below every number), then greatest flag,
+    municipality and school (null lowest).  The raw score rides along so the winner is returned whole;
     id and year are the grouping keys.  Spark compares structs field by
     field with null lowest.
     """
@@ -103,10 +102,10 @@ def _winner_struct() -> Column:
         F.col("dt_carga").alias("dt_carga"),
         F.col("no_arquivo").alias("no_arquivo"),
         valid_score(score).alias("k_score"),
+        F.isnan(score).alias("k_nan"),
         F.col("in_presenca_lp").alias("in_presenca_lp"),
         F.col("co_municipio").alias("co_municipio"),
         F.col("co_escola").alias("co_escola"),
-        F.isnan(score).alias("k_nan"),
         score.alias("vl_proficiencia_lp"),
     )
 
@@ -123,7 +122,7 @@ def latest_records(students: DataFrame, extra_keys: list[str] | None = None) ->
     winners = (
         students.filter(F.col("id_aluno").isNotNull())
         .groupBy(*keys)
-        .agg(F.max(_winner_struct()).alias("w"))
+        .agg(F.max(winning_record()).alias("w"))
     )
     extra = [F.col(k) for k in (extra_keys or [])]
     cols = [F.col(c) if c in ("id_aluno", "ano") else F.col(f"w.{c}").alias(c) for c in STUDENT_COLUMNS]
@@ -212,13 +211,17 @@ def duplicate_report(students: DataFrame) -> DataFrame:
     )
 
 
-def late_arrivals(students: DataFrame) -> DataFrame:
-    """Per assessment year: rows, rows loaded after the year ended, share, latest load."""
+def loaded_late(students: DataFrame) -> Column:
+    """Whether a record was loaded after its assessment year had ended."""
     boundary = F.make_timestamp_ntz(
         F.col("ano") + F.lit(1), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0)
     )
-    dt_type = students.schema["dt_carga"].dataType.simpleString()
-    late = F.col("dt_carga") >= boundary.cast(dt_type)
+    return F.col("dt_carga") >= boundary.cast(students.schema["dt_carga"].dataType.simpleString())
+
+
+def late_arrivals(students: DataFrame) -> DataFrame:
+    """Per assessment year: rows, rows loaded after the year ended, share, latest load."""
+    late = loaded_late(students)
     return (
         students.groupBy("ano")
         .agg(

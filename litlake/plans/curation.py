@@ -134,20 +134,21 @@ def latest_targets(spark: SparkSession, root: str) -> DataFrame:
 # Equivalent DuckDB statements, over views named after the tables, stating what the jobs return.
 STUDENT_COLUMNS_SQL = "id_aluno, co_municipio, co_escola, ano, in_presenca_lp, vl_proficiencia_lp, dt_carga, no_arquivo"
 WINNER_ORDER_SQL = (
-    f"dt_carga DESC, no_arquivo DESC, {SCORE_SQL} DESC NULLS LAST, in_presenca_lp DESC NULLS LAST, "
-    "co_municipio DESC NULLS LAST, co_escola DESC NULLS LAST, isnan(vl_proficiencia_lp) DESC NULLS LAST"
+    f"dt_carga DESC, no_arquivo DESC, {SCORE_SQL} DESC NULLS LAST, coalesce(isnan(vl_proficiencia_lp), false) DESC, "
+    "in_presenca_lp DESC NULLS LAST, co_municipio DESC NULLS LAST, co_escola DESC NULLS LAST"
 )
 
 
-def _latest_sql(source: str) -> str:
+def latest_sql(source: str) -> str:
+    """The winning record of each student-year among the rows of ``source``."""
     return f"""
 SELECT {STUDENT_COLUMNS_SQL} FROM (
   SELECT *, row_number() OVER (PARTITION BY id_aluno, ano ORDER BY {WINNER_ORDER_SQL}) AS rn
   FROM ({source}) WHERE id_aluno IS NOT NULL) WHERE rn = 1"""
 
 
-UPSERT_STUDENTS_SQL = _latest_sql("SELECT * FROM student_scores")
-CLEAN_STUDENTS_SQL = _latest_sql(
+UPSERT_STUDENTS_SQL = latest_sql("SELECT * FROM student_scores")
+CLEAN_STUDENTS_SQL = latest_sql(
     """SELECT id_aluno, co_municipio, co_escola, ano, in_presenca_lp,
        CASE WHEN isnan(vl_proficiencia_lp) OR vl_proficiencia_lp < 0 OR vl_proficiencia_lp > 1000 THEN NULL
             ELSE vl_proficiencia_lp END AS vl_proficiencia_lp, dt_carga, no_arquivo

@@ -143,13 +143,14 @@ def share_met_by_state(spark: SparkSession, root: str) -> DataFrame:
 
 # Equivalent DuckDB statements, over views named after the tables, stating what the jobs return.
 SCORE_SQL = "CASE WHEN isnan(vl_proficiencia_lp) THEN NULL ELSE vl_proficiencia_lp END"
+MEAN_SQL = f"743 + sum(CAST(round(({SCORE_SQL} - 743) * 1e9) AS HUGEINT)) / count({SCORE_SQL}) / 1e9"  # exact in any order
 PRESENT_SQL = "in_presenca_lp = 1 AND co_municipio IS NOT NULL"
 STATUS_SQL = (
     "CASE WHEN {v} IS NULL OR isnan({v}) THEN 'Sem Dados' WHEN {v} >= 743.0 THEN 'Meta Atingida (≥ 743 pts)' "
     "ELSE 'Atenção (< 743 pts)' END"
 )
 MUNICIPAL_STATS_SQL = f"""
-  SELECT co_municipio, avg({SCORE_SQL}) AS mean, count(id_aluno) AS n
+  SELECT co_municipio, {MEAN_SQL} AS mean, count(id_aluno) AS n
   FROM student_scores WHERE {PRESENT_SQL} GROUP BY co_municipio"""
 
 COMPUTED_GOLD_SQL = f"""
@@ -197,7 +198,7 @@ FROM gold ORDER BY id_municipio LIMIT 5"""
 
 YEARLY_GOLD_SQL = f"""
 WITH stats AS (
-  SELECT co_municipio, ano, avg({SCORE_SQL}) AS mean, count(id_aluno) AS n
+  SELECT co_municipio, ano, {MEAN_SQL} AS mean, count(id_aluno) AS n
   FROM student_scores WHERE {PRESENT_SQL} GROUP BY co_municipio, ano)
 SELECT s.co_municipio AS id_municipio, m.no_municipio AS nome_municipio, m.sg_uf AS sigla_uf,
        CAST(s.n AS BIGINT) AS qtd_alunos_avaliados, round_even(s.mean * 100, 0) / 100 AS proficiencia_media,
@@ -206,7 +207,7 @@ FROM stats s LEFT JOIN municipalities m ON s.co_municipio = m.co_municipio"""
 
 STATE_GOLD_SQL = f"""
 WITH agg AS (
-  SELECT CAST(floor(co_municipio / 100000) AS INTEGER) AS uf, ano, avg({SCORE_SQL}) AS mean, count(id_aluno) AS n
+  SELECT CAST(floor(co_municipio / 100000) AS INTEGER) AS uf, ano, {MEAN_SQL} AS mean, count(id_aluno) AS n
   FROM student_scores WHERE {PRESENT_SQL} GROUP BY 1, 2)
 SELECT st.sg_uf, a.ano, CAST(a.n AS BIGINT) AS qtd_alunos_avaliados,
        round_even(a.mean * 100, 0) / 100 AS proficiencia_media, {STATUS_SQL.format(v='a.mean')} AS status_alfabetizacao
@@ -222,7 +223,7 @@ FROM municipalities m LEFT JOIN stats s ON m.co_municipio = s.co_municipio"""
 
 SHARE_MET_BY_STATE_SQL = f"""
 WITH per_code AS (
-  SELECT co_municipio, ano, avg({SCORE_SQL}) AS mean FROM student_scores WHERE {PRESENT_SQL} GROUP BY 1, 2)
+  SELECT co_municipio, ano, {MEAN_SQL} AS mean FROM student_scores WHERE {PRESENT_SQL} GROUP BY 1, 2)
 SELECT st.sg_uf, p.ano, count(*) AS municipios, count(CASE WHEN p.mean >= 743.0 THEN 1 END) AS municipios_meta,
        count(CASE WHEN p.mean >= 743.0 THEN 1 END) / count(*) AS participacao
 FROM per_code p JOIN states st ON st.co_uf = CAST(floor(p.co_municipio / 100000) AS INTEGER)
@@ -242,11 +243,11 @@ def entity_period_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 ENTITY_STATS_SQL = f"""
-SELECT co_municipio, avg({SCORE_SQL}) AS mean, count(id_aluno) AS students, count({SCORE_SQL}) AS scored,
+SELECT co_municipio, {MEAN_SQL} AS mean, count(id_aluno) AS students, count({SCORE_SQL}) AS scored,
        count(CASE WHEN {SCORE_SQL} >= 743.0 THEN 1 END) AS met, count(*) AS rows
 FROM student_scores WHERE {PRESENT_SQL} GROUP BY co_municipio"""
 
 ENTITY_PERIOD_STATS_SQL = f"""
-SELECT co_municipio, ano, avg({SCORE_SQL}) AS mean, count(id_aluno) AS students, count({SCORE_SQL}) AS scored,
+SELECT co_municipio, ano, {MEAN_SQL} AS mean, count(id_aluno) AS students, count({SCORE_SQL}) AS scored,
        count(CASE WHEN {SCORE_SQL} >= 743.0 THEN 1 END) AS met, count(*) AS rows
 FROM student_scores WHERE {PRESENT_SQL} GROUP BY co_municipio, ano"""

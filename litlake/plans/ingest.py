@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from litlake import config
 from litlake.operators import indicators as ind
 from litlake.operators import quality as q
+from litlake.plans.gold import MEAN_SQL, PRESENT_SQL, STATUS_SQL
 from litlake.session import job_area
 from litlake.sinks import write_layer
 from litlake.sources import delimited, inventory, workbooks
@@ -85,45 +86,46 @@ def write_bronze(landing: DataFrame, bronze_root: str) -> DataFrame:
 
     CSV files are decoded and split with built-in expressions; workbooks
     are decoded per file on the executors.  Files of one source are united
-    by header name into one table per source, written with overwrite.  A
+    by header name into one table per source, written with overwrite; a source
+    without data gets an empty table.  Each row keeps its file in ``_arquivo``,
+    which also gives the report its row counts.  A
     file that is empty or unreadable is reported as 'error' and skipped;
     it never stops the others.
     """
     spark = landing.sparkSession
-    csv = _csv_files(landing).select("path", "content")
-    csv_report = csv.select(
-        F.col("path").alias("source"),
-        F.when(F.size(delimited.header_names(F.col("content"))) > 0, F.lit("ok")).otherwise(F.lit("error")).alias("status"),
-        F.size(delimited.data_lines(F.col("content"))).cast("bigint").alias("rows"),
-    ).withColumn("rows", F.when(F.col("status") == "ok", F.col("rows")).otherwise(F.lit(0).cast("bigint")))
-    csv = csv.withColumn("table", bronze_table(F.col("path"))).where(F.col("table").isNotNull())
-    csv_headers = csv.select("path", "table", delimited.header_names(F.col("content")).alias("header"))
-
-    decoded = workbooks.workbook_rows(_xlsx_files(landing)).persist(StorageLevel.MEMORY_AND_DISK)
-    xlsx_report = decoded.groupBy(F.col("path").alias("source")).agg(
-        F.when(F.bool_and("legivel"), F.lit("ok")).otherwise(F.lit("error")).alias("status"),
-        F.count("linha").cast("bigint").alias("rows"),
-    )
-    xlsx_rows = decoded.where("linha IS NOT NULL").select(
-        "path", bronze_table(F.col("path")).alias("table"),
-        F.col("cabecalho").alias("header"), F.col("valores").alias("fields"),
+    csv = _csv_files(landing).select(
+        "path", bronze_table(F.col("path")).alias("table"), delimited.header_names(F.col("content")).alias("header"), "content")
+    headers = write_layer(csv.drop("content"), f"{bronze_root}/_headers")
+    books = write_layer(workbooks.workbook_rows(_xlsx_files(landing)), f"{bronze_root}/_workbooks")
+    book_rows = books.where("linha IS NOT NULL").select(
+        "path", bronze_table(F.col("path")).alias("table"), F.col("cabecalho").alias("header"), F.col("valores").alias("fields"),
     ).where(F.col("table").isNotNull())
 
     def rows_of(table: str, names: list[str]) -> DataFrame:
         # Files are chosen before they are split into lines, so each is decoded for its own table only.
-        lines = delimited.parse_files(csv.where(F.col("table") == table).select("path", "content")).select("header", "fields")
-        rows = lines.unionByName(xlsx_rows.where(F.col("table") == table).select("header", "fields"))
-        return rows.select(*[_bronze_value(delimited.field(name)).alias(name) for name in names])
-
-    try:
-        headers = csv_headers.unionByName(xlsx_rows.select("path", "table", "header"))
-        tables = {table: rows_of(table, names) for table, names in _table_columns(headers).items() if names}
-        write_tables(tables, bronze_root)
-        report = csv_report.unionByName(xlsx_report)
-        out = f"{bronze_root}/_load_report"
-        return write_layer(report, out)
-    finally:
-        decoded.unpersist()
+        lines = delimited.parse_files(csv.where(F.col("table") == table).select("path", "content"))
+        rows = lines.select("path", "header", "fields").unionByName(
+            book_rows.where(F.col("table") == table).select("path", "header", "fields"))
+        return rows.select(*[_bronze_value(delimited.field(name)).alias(name) for name in names], F.col("path").alias("_arquivo"))
+
+    known = headers.where(F.col("table").isNotNull()).unionByName(book_rows.select("path", "table", "header"))
+    tables = {table: rows_of(table, names) for table, names in _table_columns(known).items() if names}
+    for _, table in config.BRONZE_SOURCES:  # a source without data must not keep its old rows
+        tables.setdefault(table, spark.createDataFrame([], "_arquivo string"))
+    write_tables(tables, bronze_root)
+    counts = ind.union_periods([spark.read.parquet(f"{bronze_root}/{table}").select("_arquivo") for table in tables])
+    counts = counts.groupBy(F.col("_arquivo").alias("path")).agg(F.count(F.lit(1)).alias("n"))
+    status = F.when(F.size("header") > 0, F.lit("ok")).otherwise(F.lit("error"))
+    # Files of no known source are in no table; their lines are counted where they lie.
+    others = csv.where(F.col("table").isNull()).select("path", F.size(delimited.data_lines(F.col("content"))).alias("lines"))
+    csv_report = headers.join(counts, "path", "left").join(others, "path", "left").select(
+        F.col("path").alias("source"), status.alias("status"),
+        F.when(status == "ok", F.coalesce("n", "lines", F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias("rows"))
+    book_report = books.groupBy(F.col("path").alias("source")).agg(
+        F.when(F.bool_and("legivel"), F.lit("ok")).otherwise(F.lit("error")).alias("status"),
+        F.count("linha").cast("bigint").alias("rows"),
+    )
+    return write_layer(csv_report.unionByName(book_report), f"{bronze_root}/_load_report")
 
 
 def write_bronze_from_folder(spark: SparkSession, landing_root: str, bronze_root: str) -> DataFrame:
@@ -228,6 +230,32 @@ def scan_workbooks(spark: SparkSession, root: str) -> DataFrame:
     return workbooks.scan_rows(t.landing_files.filter(F.col("path").endswith(".xlsx")))
 
 
+def landed_rows(spark: SparkSession, bronze_root: str, table: str, typed) -> DataFrame:
+    """Typed rows of a Bronze table; ``typed(text_of)`` gives the columns, ``text_of(name)`` a field that may be absent."""
+    rows = spark.read.parquet(f"{bronze_root}/{table}")
+    return rows.select(*typed(lambda name: F.col(f"`{name}`") if name in rows.columns else F.lit(None).cast("string")))
+
+
+def indicator_from_landing(landing: DataFrame, area: str) -> DataFrame:
+    """Write Bronze, Silver and computed Gold from landed student and municipality files; return Gold.
+
+    Each layer overwrites that of the last run and is built from the one before it.
+    """
+    spark = landing.sparkSession
+    write_bronze(landing.where(F.col("path").startswith("raw/ts_aluno/") | F.col("path").startswith("raw/ts_municipio/")),
+                 f"{area}/bronze")
+    students = landed_rows(spark, f"{area}/bronze", "TS_ALUNO", delimited.typed_students)
+    register = landed_rows(spark, f"{area}/bronze", "TS_MUNICIPIO", delimited.typed_municipalities)
+    silver = ind.silver(students, register.where(F.col("co_municipio").isNotNull()))
+    stored = write_layer(silver, f"{area}/silver/indicador_alfabetizacao_integrado")
+    return write_layer(ind.gold_computed_from_silver(stored), f"{area}/gold/indicador_alfabetizacao_calculado")
+
+
+def gold_from_landing(spark: SparkSession, root: str) -> DataFrame:
+    """From raw files to the indicator: landed student and municipality CSV files in, computed Gold out."""
+    return indicator_from_landing(Tables(spark, root).landing_files, job_area(spark, root, "gold_from_landing"))
+
+
 def landing_schema_report(spark: SparkSession, root: str) -> DataFrame:
     """Header of each landed CSV file against the columns its source should have."""
     t = Tables(spark, root)
@@ -373,3 +401,23 @@ SELECT path, header AS colunas,
        list_filter(header, lambda n: NOT list_contains(expected, n)) AS extras,
        CAST(len(list_filter(data, lambda l: len(string_split(l, ';')) < len(header))) AS BIGINT) AS linhas_curtas
 FROM checked"""
+
+
+def _register_field_sql(name: str) -> str:
+    return f"NULLIF(NULLIF(CASE WHEN list_position(header, '{name}') > 0 THEN f[list_position(header, '{name}')] END, ''), 'nan')"
+
+
+GOLD_FROM_LANDING_SQL = f"""
+WITH stats AS (
+  SELECT co_municipio, {MEAN_SQL} AS mean, count(id_aluno) AS n
+  FROM ({STUDENT_CSV_SQL}) WHERE {PRESENT_SQL} GROUP BY co_municipio),
+parts AS ({_csv_parts_sql("starts_with(path, 'raw/ts_municipio/') AND ends_with(path, '.csv')")}),
+register AS (
+  SELECT {_integer_sql('CO_MUNICIPIO', 'BIGINT')} AS co_municipio, {_register_field_sql('NO_MUNICIPIO')} AS no_municipio,
+         {_register_field_sql('SG_UF')} AS sg_uf
+  FROM (SELECT header, string_split(unnest(data), ';') AS f FROM parts))
+SELECT m.co_municipio AS id_municipio, m.no_municipio AS nome_municipio, m.sg_uf AS sigla_uf,
+       CAST(coalesce(s.n, 0) AS BIGINT) AS qtd_alunos_avaliados, round_even(s.mean * 100, 0) / 100 AS proficiencia_media,
+       {STATUS_SQL.format(v='s.mean')} AS status_alfabetizacao
+FROM register m LEFT JOIN stats s ON m.co_municipio = s.co_municipio
+WHERE m.co_municipio IS NOT NULL"""

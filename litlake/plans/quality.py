@@ -57,8 +57,8 @@ def publish_if_approved(candidate: DataFrame, published: str, checks=None) -> Da
 
     The candidate is written in full to a staging folder and the gate runs
     on that staged copy, so the checked rows are exactly the rows that
-    would be published.  On approval that copy becomes the published table
-    in one step (read it with ``read_versioned``); otherwise it is removed
+    would be published.  On approval that copy takes the place of the
+    published table; otherwise it is removed
     and the publication is left untouched (or absent).  Returns the gate
     rows with ``publicado``.
     """

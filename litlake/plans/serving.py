@@ -16,11 +16,9 @@ from litlake.operators import dashboard as dash
 from litlake.operators import indicators as ind
 from litlake.plans.gold import YEARLY_GOLD_SQL
 from litlake.session import job_area
-from litlake.sinks import write_layer
-from litlake.sinks.versions import read_versioned
+from litlake.sinks import read_published, write_layer
 from litlake.sources.fallback import load_first_available
 from litlake.sources.tables import Tables
-from litlake.storage import path_exists
 
 # Statuses preselected by the indicator slice (met and below; no-data rows left out).
 SLICE_STATUSES = [config.MET, config.BELOW]
@@ -36,7 +34,7 @@ def serving_rows(spark: SparkSession, root: str, serving_path: str | None = None
     to the fact scan.
     """
     if serving_path:
-        return dash.conform_schema(read_versioned(spark, serving_path))
+        return dash.conform_schema(read_published(spark, serving_path))
     t = Tables(spark, root)
     return dash.conform_schema(ind.gold_by_period(t.student_scores, t.municipalities))
 
@@ -44,18 +42,29 @@ def serving_rows(spark: SparkSession, root: str, serving_path: str | None = None
 def serving_view(
     spark: SparkSession, root: str, yearly: str | None = None, remote: str | None = None, local: str | None = None
 ) -> DataFrame:
-    """Load the first Gold source that exists and bring it to the dashboard schema.
+    """Load the first Gold source that can be read and bring it to the dashboard schema.
 
     The stored tables ``yearly``, ``remote`` and ``local`` are tried in this
-    order.  If none is named or exists, yearly Gold is built from the student
-    tables and published.  The source used is logged.
+    order.  If none is named or can be read, yearly Gold is built from the student
+    tables and published.  The source used is logged; `served_gold` returns it.
     """
-    named = [path for path in (yearly, remote, local) if path and path_exists(spark, path)]
-    if not named:
+    try:
+        stored, _ = load_first_available(spark, {"anual": yearly, "remoto": remote, "local": local})
+    except FileNotFoundError:
         t = Tables(spark, root)
-        named = [f"{job_area(spark, root, 'serving_view')}/gold/indicador_alfabetizacao_anual"]
-        write_layer(ind.gold_by_period(t.student_scores, t.municipalities), named[0])
-    return dash.conform_schema(load_first_available(spark, named)[0])
+        path = f"{job_area(spark, root, 'serving_view')}/gold/indicador_alfabetizacao_anual"
+        stored = write_layer(ind.gold_by_period(t.student_scores, t.municipalities), path)
+    return dash.conform_schema(stored)
+
+
+def served_gold(spark: SparkSession, yearly: str | None, remote: str | None, local: str | None) -> DataFrame:
+    """The first Gold source that can be read, its rate and count as numbers, and ``fonte``, the name of the source.
+
+    Fails if no source can be read.
+    """
+    stored, source = load_first_available(spark, {"anual": yearly, "remoto": remote, "local": local})
+    numbers = {"taxa_alfabetizacao": "double", "qtd_alunos_avaliados": "bigint"}
+    return dash.coerce_numeric(stored, numbers).withColumn("fonte", F.lit(source))
 
 
 def slice_indicators(spark: SparkSession, root: str, serving_path: str | None = None) -> DataFrame:
@@ -165,7 +174,7 @@ def panel(view: DataFrame, year=None, states=None, statuses=None, k: int = 15) -
     )
     top = dash.top_entities(chosen, k).select(
         F.lit("top").alias("painel"), "posicao", F.col("nome_municipio").alias("rotulo"),
-        F.col("proficiencia_media").alias("valor"), F.col("id_municipio").alias("contagem"),
+        F.col("proficiencia_media").alias("valor"), F.lit(None).cast("bigint").alias("contagem"),
         F.col("status_alfabetizacao").alias("texto"),
     )
     return kpi.unionByName(state).unionByName(status).unionByName(top)
@@ -260,5 +269,5 @@ UNION ALL SELECT 'kpi', 4, 'status', NULL, NULL, status_txt FROM k
 UNION ALL SELECT 'estado', posicao, sigla_uf, taxa_media, NULL, NULL FROM ({RANK_STATES_SQL})
 UNION ALL SELECT 'status', CAST(row_number() OVER (ORDER BY contagem DESC, status) AS INTEGER), status,
                  participacao, contagem, NULL FROM ({STATUS_DISTRIBUTION_SQL})
-UNION ALL SELECT 'top', posicao, nome_municipio, proficiencia_media, id_municipio, status_alfabetizacao
+UNION ALL SELECT 'top', posicao, nome_municipio, proficiencia_media, NULL, status_alfabetizacao
           FROM ({TOP_ENTITIES_SQL})"""

@@ -20,7 +20,7 @@ from litlake.operators.students import (
     filter_present,
     with_state_code,
 )
-from litlake.plans.gold import PRESENT_SQL, SCORE_SQL, STATUS_SQL
+from litlake.plans.gold import MEAN_SQL, PRESENT_SQL, SCORE_SQL, STATUS_SQL
 from litlake.sources.tables import Tables
 
 
@@ -294,17 +294,17 @@ def missing_municipality_years(spark: SparkSession, root: str) -> DataFrame:
 # Equivalent DuckDB statements, over views named after the tables, stating what the jobs return.
 
 REGISTERED_STATS_SQL = f"""
-  SELECT co_municipio, ano, avg({SCORE_SQL}) AS mean, count({SCORE_SQL}) AS scored,
+  SELECT co_municipio, ano, {MEAN_SQL} AS mean, count({SCORE_SQL}) AS scored,
          count(CASE WHEN {SCORE_SQL} >= 743.0 THEN 1 END) AS met
   FROM student_scores
   WHERE {PRESENT_SQL} AND co_municipio IN (SELECT co_municipio FROM municipalities)
   GROUP BY co_municipio, ano"""
 ALL_CODE_STATS_SQL = f"""
-  SELECT co_municipio, ano, avg({SCORE_SQL}) AS mean
+  SELECT co_municipio, ano, {MEAN_SQL} AS mean
   FROM student_scores WHERE {PRESENT_SQL} GROUP BY co_municipio, ano"""
 STATE_SCORES_SQL = f"""
   SELECT st.sg_uf, a.ano, a.mean, a.scored, a.met FROM (
-    SELECT CAST(floor(co_municipio / 100000) AS INTEGER) AS uf, ano, avg({SCORE_SQL}) AS mean,
+    SELECT CAST(floor(co_municipio / 100000) AS INTEGER) AS uf, ano, {MEAN_SQL} AS mean,
            count({SCORE_SQL}) AS scored, count(CASE WHEN {SCORE_SQL} >= 743.0 THEN 1 END) AS met
     FROM student_scores WHERE {PRESENT_SQL} GROUP BY 1, 2) a
   JOIN states st ON st.co_uf = a.uf"""
@@ -328,7 +328,7 @@ SELECT ano, sg_uf, mean AS media, CAST(rank() OVER (PARTITION BY ano ORDER BY me
 FROM s WHERE mean IS NOT NULL"""
 
 NATIONAL_INDICATOR_SQL = f"""
-SELECT ano, count(id_aluno) AS alunos, avg({SCORE_SQL}) AS media,
+SELECT ano, count(id_aluno) AS alunos, {MEAN_SQL} AS media,
        CASE WHEN count({SCORE_SQL}) > 0 THEN 100.0 * count(CASE WHEN {SCORE_SQL} >= 743.0 THEN 1 END) / count({SCORE_SQL}) END
          AS taxa_alfabetizados
 FROM student_scores WHERE in_presenca_lp = 1 GROUP BY ano"""

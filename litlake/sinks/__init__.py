@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litlake.sinks.versions import WHOLE, new_version, switch
-from litlake.storage import move, path_exists, remove_own_folder, staging_path
+from litlake.sinks.switch import replace_folders, settle
+from litlake.storage import path_exists, remove_own_folder, staging_path
 
 
 def write_layer(df: DataFrame, path: str) -> DataFrame:
@@ -47,14 +47,15 @@ def read_partitioned(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 def publish_from_staging(spark: SparkSession, staged: str, target: str) -> None:
-    """Make the finished table at ``staged`` the content of the versioned table ``target``.
+    """Put the finished table at ``staged`` in the place of the table ``target``; the old one is retired beside it."""
+    place, _, name = target.rstrip("/").rpartition("/")
+    replace_folders(spark, place, {name: staged})
 
-    The data is moved beside the old version and the manifest is switched
-    last, so a stop leaves the previous publication as it was.
-    """
-    version = new_version()
-    move(spark, staged, f"{target}/{version}")
-    switch(spark, target, {WHOLE: version})
+
+def read_published(spark: SparkSession, target: str) -> DataFrame:
+    """A table that `publish_from_staging` keeps, or any other Parquet table.  Completes a publication that was stopped."""
+    settle(spark, target.rstrip("/").rpartition("/")[0])
+    return spark.read.parquet(target)
 
 
 def to_documents(df: DataFrame, key: str) -> DataFrame:
@@ -84,6 +85,7 @@ __all__ = [
     "write_partitioned",
     "read_partitioned",
     "publish_from_staging",
+    "read_published",
     "to_documents",
     "refresh_collection",
     "path_exists",

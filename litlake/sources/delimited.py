@@ -96,6 +96,18 @@ def typed_students(text_of) -> list[Column]:
     ]
 
 
+def typed_municipalities(text_of) -> list[Column]:
+    """Typed register columns from text fields; names and state codes stay as landed."""
+    return [
+        parse_integer(_clean(text_of("CO_MUNICIPIO"))).alias("co_municipio"),
+        text_of("NO_MUNICIPIO").alias("no_municipio"),
+        text_of("SG_UF").alias("sg_uf"),
+        parse_integer(_clean(text_of("CO_UF")), "int").alias("co_uf"),
+        parse_decimal(_clean(text_of("VL_MEDIA_LP"))).alias("vl_media_lp"),
+        parse_decimal(_clean(text_of("PC_ALUNO_ALFABETIZADO"))).alias("pc_aluno_alfabetizado"),
+    ]
+
+
 def student_rows(files: DataFrame) -> DataFrame:
     """Typed student rows from landed student CSV files (see ``parse_files``)."""
     return parse_files(files).select("path", *typed_students(field))
@@ -124,53 +136,41 @@ def schema_report(files: DataFrame, expected: dict[str, list[str]] | None = None
     )
 
 
-def first_line(spark, path: str, charset: str = CHARSET) -> str:
-    """The first line of a stored file, read with one small ranged read."""
-    from litlake.storage import read_first_line
+def _file_lines(spark, paths: list[str], charset: str, header: bool) -> DataFrame:
+    """The lines of stored files with their file; with ``header`` without the first line of each file.
 
-    return read_first_line(spark, path, charset)
+    Spark's CSV source splits large files across tasks.  Its separator is a
+    character that the charset lacks, so every line comes whole.  Only a line
+    feed ends a line; a carriage return before it is removed.
+    """
+    lines = (
+        spark.read.schema("line string")
+        .options(sep="\uffff", lineSep="\n", quote="\u0000", encoding=charset, header=header)
+        .csv(paths)
+    )
+    return lines.withColumns({"line": _strip_cr(F.col("line")), "_arquivo": F.input_file_name()})
 
 
 def read_csv_files(spark, paths: list[str], charset: str = CHARSET) -> DataFrame:
     """Read landed ';'-separated files in place, splitting large files across tasks.
 
-    Files are grouped by their header line (read with one small ranged read
-    per file, as Spark itself does for CSV headers); each group is read by
-    Spark's CSV source with every column as text, which drops each file's
-    header, splits files into blocks, skips blank lines and gives short
-    lines null fields.  Groups are united by column name, with an
-    ``_arquivo`` column naming the source file.  Values are kept as landed
-    (no trimming); empty fields are null.  Unlike the content decoding,
-    a line holding only blanks (no separator) is read as a row.
+    The tasks find each file's header, which is then joined to the file's
+    lines, so files with different headers share one table; only the distinct
+    headers reach Spark's driver.  An ``_arquivo`` column names the source file.
+    Values are kept as landed (no trimming); empty fields and fields missing
+    from a short line are null; blank lines are skipped.
     """
-    from pyspark.sql.types import StringType, StructField, StructType
-
-    families: dict[tuple[str, ...], list[str]] = {}
-    for path in paths:
-        header = first_line(spark, path, charset)
-        if header.strip():
-            names = tuple(n.strip() for n in header.split(";"))
-            families.setdefault(names, []).append(path)
-    frames = []
-    for names, members in families.items():
-        schema = StructType([StructField(n, StringType()) for n in names])
-        frame = (
-            spark.read.schema(schema)
-            .option("sep", ";")
-            .option("header", "true")
-            .option("encoding", charset)
-            .option("quote", "\u0000")
-            .option("mode", "PERMISSIVE")
-            .csv(members)
-            .withColumn("_arquivo", F.input_file_name())
-        )
-        frames.append(frame)
-    if not frames:
+    if not paths:
         return spark.createDataFrame([], "_arquivo string")
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame, allowMissingColumns=True)
-    return out
+    # The first line of a file is the first row of the task that reads its start.
+    starts = _file_lines(spark, paths, charset, False).select(
+        "_arquivo", "line", F.monotonically_increasing_id().alias("n"), F.col("_metadata.file_block_start").alias("start"))
+    names = F.transform(F.split(F.min_by("line", "n"), ";", -1), lambda x: trim_blanks(x))
+    headers = starts.where("start = 0").groupBy("_arquivo").agg(names.alias("header")).checkpoint()
+    columns = {name: None for r in headers.select("header").distinct().orderBy("header").collect() for name in r.header if name}
+    lines = _file_lines(spark, paths, charset, True).where(~_is_blank(F.col("line")))
+    rows = lines.select("_arquivo", F.split("line", ";", -1).alias("fields")).join(headers, "_arquivo")
+    return rows.select(*[null_tokens(field(name), [""]).alias(name) for name in columns], "_arquivo")
 
 
 def student_rows_from_files(spark, paths: list[str], charset: str = CHARSET) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Load the first table that exists among ordered candidates."""
+"""Load the first table that can be read among ordered sources."""
 
 from __future__ import annotations
 
@@ -6,28 +6,30 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from litlake.sinks.versions import read_versioned
-from litlake.storage import path_exists
+from litlake.sinks import read_published
 
 log = logging.getLogger(__name__)
 
 
-def load_first_available(spark: SparkSession, candidates: list[str]) -> tuple[DataFrame, str]:
-    """Read the first existing Parquet table of ``candidates``; return it and its location.
+def load_first_available(spark: SparkSession, sources: dict[str, str | None]) -> tuple[DataFrame, str]:
+    """The first Parquet table of ``sources`` (name: location) that can be read, and its name.
 
-    A candidate that is missing, or that fails to resolve, falls through to
-    the next; when none is left the last error is raised.
+    Every candidate is read once in full before it is chosen, so a missing
+    table, a storage that does not answer and a damaged file all lead on to the
+    next one.  Gold is small enough for that.  If none is left the last error
+    is raised.  Sources without a location are passed over.
     """
     last_error: Exception | None = None
-    for path in candidates:
+    for name, path in sources.items():
         if not path:
             continue
         try:
-            if not path_exists(spark, path):
-                continue
-            df = read_versioned(spark, path)
-            log.info("serving source: %s", path)
-            return df, path
-        except Exception as err:
-            last_error = err
-    raise FileNotFoundError(f"no Gold source available among {candidates}") from last_error
+            rows = read_published(spark, path)
+            rows.write.format("noop").mode("overwrite").save()
+        except Exception as error:
+            log.warning("source %s at %s cannot be read: %s", name, path, str(error).partition("\n")[0])
+            last_error = error
+        else:
+            log.warning("serving source: %s at %s", name, path)
+            return rows, name
+    raise FileNotFoundError(f"no source can be read among {sources}") from last_error

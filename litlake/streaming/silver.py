@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from litlake.functions.rules import valid_score
+from litlake.functions.rules import mean_score, valid_score
 from litlake.operators.students import filter_present
 from litlake.plans.gold import MUNICIPAL_STATS_SQL
 from litlake.session import run_area
@@ -21,10 +21,9 @@ SILVER_COLUMNS = [
 
 
 def running_stats(stream: DataFrame) -> DataFrame:
-    """Running score sum, scored rows and head count per municipality (streaming state)."""
-    s = valid_score("vl_proficiencia_lp")
+    """Running mean score and head count per municipality (streaming state)."""
     return filter_present(stream).groupBy("co_municipio").agg(
-        F.sum(s).alias("_sum"), F.count(s).alias("_scored"), F.count("id_aluno").alias("_students")
+        mean_score(valid_score("vl_proficiencia_lp")).alias("_mean"), F.count("id_aluno").alias("_students")
     )
 
 
@@ -32,7 +31,7 @@ def silver_from_stats(stats: DataFrame, municipalities: DataFrame) -> DataFrame:
     """Register rows with the current mean and head count; null for codes with no present rows."""
     return municipalities.join(stats, "co_municipio", "left").select(
         "co_municipio", "no_municipio", "sg_uf", "co_uf", "vl_media_lp", "pc_aluno_alfabetizado",
-        F.when(F.col("_scored") > 0, F.col("_sum") / F.col("_scored")).alias("proficiencia_media_alunos"),
+        F.col("_mean").alias("proficiencia_media_alunos"),
         F.col("_students").cast("bigint").alias("qtd_alunos_avaliados"),
     )
 
@@ -68,7 +67,7 @@ def fold_into_silver(
     )
     run_available(writer)
     if not path_exists(spark, silver_path):
-        empty = spark.createDataFrame([], "co_municipio bigint, _sum double, _scored bigint, _students bigint")
+        empty = spark.createDataFrame([], "co_municipio bigint, _mean double, _students bigint")
         return silver_from_stats(empty, municipalities)
     return spark.read.parquet(silver_path).select(*SILVER_COLUMNS)
 

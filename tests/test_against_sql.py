@@ -10,8 +10,8 @@ import os
 
 import pytest
 
-from litlake.plans import curation, gold, ingest, layers, quality, serving, yearly
-from litlake.streaming import quarantine, silver, upsert
+from litlake.plans import curation, followup, gold, ingest, layers, quality, serving, yearly
+from litlake.streaming import live_gold, quarantine, silver, upsert
 from tests.helpers import bag, duck, same_columns
 
 PAIRS = {
@@ -70,6 +70,10 @@ PAIRS = {
     "write_partitioned_gold": (layers.write_partitioned_gold, gold.YEARLY_GOLD_SQL),
     "incremental_year_refresh": (layers.incremental_year_refresh, gold.YEARLY_GOLD_SQL),
     "refresh_documents": (layers.refresh_documents, layers.OFFICIAL_DOCUMENTS_SQL),
+    "gold_from_landing": (ingest.gold_from_landing, ingest.GOLD_FROM_LANDING_SQL),
+    "indicator_revisions": (followup.indicator_revisions, followup.INDICATOR_REVISIONS_SQL),
+    "schools_below_cutoff": (followup.schools_below_cutoff, followup.SCHOOLS_BELOW_CUTOFF_SQL),
+    "stream_live_gold": (live_gold.stream_live_gold, live_gold.LIVE_GOLD_SQL),
     "stream_to_silver": (silver.stream_to_silver, silver.STREAMED_SILVER_SQL),
     "stream_quarantine": (quarantine.stream_quarantine, curation.QUARANTINE_SQL),
     "stream_upsert_students": (upsert.stream_upsert_students, curation.UPSERT_STUDENTS_SQL),

@@ -24,8 +24,8 @@ def test_panel_agrees_with_the_separate_figures(spark, medium):
     assert sorted((r.posicao, r.rotulo, r.valor) for r in parts["estado"]) == sorted(ranks)
     shares = {(r.status, r.contagem, r.participacao) for r in serving.status_distribution(spark, medium).collect()}
     assert {(r.rotulo, r.contagem, r.valor) for r in parts["status"]} == shares
-    top = [(r.posicao, r.id_municipio, r.proficiencia_media) for r in serving.top_entities(spark, medium).collect()]
-    assert sorted((r.posicao, r.contagem, r.valor) for r in parts["top"]) == sorted(top)
+    top = [(r.posicao, r.nome_municipio, r.proficiencia_media) for r in serving.top_entities(spark, medium).collect()]
+    assert sorted((r.posicao, r.rotulo, r.valor) for r in parts["top"]) == sorted(top)
 
 
 def _gold(spark):

@@ -132,7 +132,7 @@ def test_bronze_report_and_tables(spark, landing, tmp_path):
         "raw/metas/metas_municipios_rev.xlsx": ("error", 0),
     }
     students = spark.read.parquet(f"{tmp_path}/TS_ALUNO")
-    assert set(students.columns) == {"ID_ALUNO", "CO_MUNICIPIO", "IN_PRESENCA_LP", "VL_PROFICIENCIA_LP", "ANO", "TX_OBSERVACAO"}
+    assert set(students.columns) == {"ID_ALUNO", "CO_MUNICIPIO", "IN_PRESENCA_LP", "VL_PROFICIENCIA_LP", "ANO", "TX_OBSERVACAO", "_arquivo"}
     assert students.count() == 6
     row6 = students.where("ID_ALUNO = '6'").first()
     assert row6.CO_MUNICIPIO == " 1100015 " and row6.TX_OBSERVACAO is None and row6.ANO is None
@@ -195,7 +195,7 @@ def test_bronze_from_folder_matches_bronze_from_contents(spark, landing, tmp_pat
     from_folder = {r.source: (r.status, r.rows) for r in write_bronze_from_folder(spark, str(folder), str(tmp_path / "b")).collect()}
     assert from_folder == from_contents
     for table in ["TS_ALUNO", "TS_MUNICIPIO", "metas_municipios", "metas_ufs"]:
-        a = spark.read.parquet(str(tmp_path / "a" / table))
+        a = spark.read.parquet(str(tmp_path / "a" / table)).drop("_arquivo")
         b = spark.read.parquet(str(tmp_path / "b" / table)).drop("_arquivo")
         assert sorted(map(tuple, a.select(*sorted(a.columns)).collect()), key=str) == sorted(
             map(tuple, b.select(*sorted(a.columns)).collect()), key=str
@@ -216,7 +216,7 @@ def test_bronze_paths_agree_on_the_landed_table(spark, small, tmp_path):
     from_contents = {r.source: (r.status, r.rows) for r in write_bronze(landing, str(tmp_path / "a")).collect()}
     from_folder = {r.source: (r.status, r.rows) for r in write_bronze_from_folder(spark, str(folder), str(tmp_path / "b")).collect()}
     assert from_folder == from_contents
-    a = spark.read.parquet(str(tmp_path / "a" / "TS_ALUNO"))
+    a = spark.read.parquet(str(tmp_path / "a" / "TS_ALUNO")).drop("_arquivo")
     b = spark.read.parquet(str(tmp_path / "b" / "TS_ALUNO")).drop("_arquivo")
     assert a.exceptAll(b.select(*a.columns)).count() == 0 and b.count() == a.count()
 

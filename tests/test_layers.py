@@ -14,7 +14,6 @@ from litlake.operators.students import latest_records
 from litlake.plans.layers import incremental_refresh
 from litlake.plans.quality import publish_if_approved
 from litlake.sinks import publish_from_staging, refresh_collection, to_documents, write_partitioned
-from litlake.sinks.versions import live_partitions, read_versioned
 from litlake.sources.tables import Tables
 from tests.helpers import bag, students
 
@@ -100,7 +99,7 @@ def test_gated_publish_keeps_previous_table_on_failure(spark, tables, tmp_path):
     failed = publish_if_approved(broken, published).collect()
     assert not any(r.publicado for r in failed)
     assert {f: os.path.getsize(os.path.join(published, f)) for f in os.listdir(published)} == before
-    assert bag(read_versioned(spark, published).collect()) == bag(gold.collect())
+    assert bag(spark.read.parquet(published).collect()) == bag(gold.collect())
     fresh = str(tmp_path / "never")
     publish_if_approved(broken, fresh).collect()
     assert not os.path.exists(fresh)
@@ -111,12 +110,11 @@ def test_merge_rewrites_only_touched_partitions(spark, tables, tmp_path):
     table = str(tmp_path / "curated")
     merge_students(facts, table, buckets=4)
     years = sorted(r.ano for r in facts.select("ano").distinct().collect())
-    before = live_partitions(spark, table)
+    before = {p: os.listdir(f"{table}/{p}") for y in years for p in (f"ano={y}/{b}" for b in os.listdir(f"{table}/ano={y}"))}
     merge_students(facts.where(F.col("ano") == years[0]), table, buckets=4)
-    after = live_partitions(spark, table)
-    assert before.keys() == after.keys()
-    assert {p for p in before if before[p] != after[p]} == {p for p in before if p.startswith(f"ano={years[0]}/")}
-    assert bag(read_versioned(spark, table).select(*facts.columns).collect()) == bag(latest_records(facts).collect())
+    changed = {p for p in before if before[p] != os.listdir(f"{table}/{p}")}
+    assert changed == {p for p in before if p.startswith(f"ano={years[0]}/")}
+    assert bag(spark.read.parquet(table).select(*facts.columns).collect()) == bag(latest_records(facts).collect())
 
 
 def test_a_merge_stopped_before_the_switch_loses_nothing(spark, tables, tmp_path, monkeypatch):
@@ -128,7 +126,7 @@ def test_a_merge_stopped_before_the_switch_loses_nothing(spark, tables, tmp_path
         raise RuntimeError("stopped")
 
     with monkeypatch.context() as patch:
-        patch.setattr("litlake.operators.merge.switch", stop)
+        patch.setattr("litlake.operators.merge.replace_folders", stop)
         with pytest.raises(RuntimeError):
             merge_students(late, table, buckets=2)
     assert bag(read_curated(spark, table, facts.schema).collect()) == stored
@@ -144,10 +142,10 @@ def test_a_stopped_publication_leaves_the_previous_one(spark, tmp_path, monkeypa
     def stop(*args):
         raise RuntimeError("stopped")
 
-    monkeypatch.setattr("litlake.sinks.switch", stop)
+    monkeypatch.setattr("litlake.sinks.replace_folders", stop)
     with pytest.raises(RuntimeError):
         publish_from_staging(spark, str(tmp_path / "staged2"), published)
-    assert read_versioned(spark, published).count() == 1
+    assert spark.read.parquet(published).count() == 1
 
 
 def test_merge_keeps_records_without_a_year(spark, tmp_path):

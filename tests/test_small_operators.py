@@ -29,7 +29,7 @@ def test_timestamp_text(spark):
 def test_first_available_source(spark, tmp_path):
     present = str(tmp_path / "local")
     spark.createDataFrame([(1,)], "x int").write.parquet(present)
-    df, used = load_first_available(spark, [str(tmp_path / "yearly"), "", present])
-    assert used == present and df.count() == 1
+    df, used = load_first_available(spark, {"yearly": str(tmp_path / "yearly"), "remote": "", "local": present})
+    assert used == "local" and df.count() == 1
     with pytest.raises(FileNotFoundError):
-        load_first_available(spark, [str(tmp_path / "a"), str(tmp_path / "b")])
+        load_first_available(spark, {"a": str(tmp_path / "a"), "b": str(tmp_path / "b")})
