@@ -110,13 +110,13 @@ def pack(items: DataFrame, capacity: int = SEQUENCE_TOKENS, length: str = "lengt
                         "sequence_id", F.col("m.offset").alias("offset"))
 
 
-def _pieces(tokenizer: str, capacity: int):
+def _pieces(tokenizer: str, capacity: int, with_ids: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer).encode
         for batch in batches:
             keys, texts = batch.column(0), [t or "" for t in batch.column(1).to_pylist()]
-            row, piece, start, length, check = [], [], [], [], []
             for a, b in slices([len(t) for t in texts], CHUNK_CHARS):
+                row, piece, start, length, check, held = [], [], [], [], [], []
                 for i, ids in enumerate(encode(texts[a:b]), a):
                     ids += END
                     n = len(ids) // 4
@@ -127,27 +127,48 @@ def _pieces(tokenizer: str, capacity: int):
                         start.append(x)
                         length.append(y - x)
                         check.append(zlib.crc32(ids[4 * x:4 * y]))
-            yield pa.record_batch({
-                "key": keys.take(pa.array(row, pa.int64())), "piece": pa.array(piece, pa.int32()),
-                "start": pa.array(start, pa.int64()), "length": pa.array(length, pa.int64()),
-                "ids_crc32": pa.array(check, pa.int64())})
+                    if with_ids:
+                        held.append(ids)
+                columns = {
+                    "key": keys.take(pa.array(row, pa.int64())), "piece": pa.array(piece, pa.int32()),
+                    "start": pa.array(start, pa.int64()), "length": pa.array(length, pa.int64()),
+                    "ids_crc32": pa.array(check, pa.int64())}
+                if with_ids:
+                    ends = pa.array(np.cumsum([0, *length]), pa.int32())
+                    columns["ids"] = pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(held), np.int32)))
+                yield pa.record_batch(columns)
 
     return run
 
 
 def token_pieces(docs: DataFrame, key: str = "doc_id", text: str = "text", capacity: int = SEQUENCE_TOKENS,
-                 tokenizer: str | None = None) -> DataFrame:
+                 tokenizer: str | None = None, with_ids: bool = False) -> DataFrame:
     """Every text's ids and an end id 0, cut into pieces of ``capacity`` where longer; the first piece takes the rest.
 
     Per piece: ``key``, ``piece`` from 0, ``start`` (ids of the text before
-    it), ``length`` and ``ids_crc32`` (over little-endian 32-bit ids).  A null
-    text is empty and gives one piece with the end id.
+    it), ``length`` and ``ids_crc32`` (over little-endian 32-bit ids), and the
+    ``ids`` themselves if wanted.  A null text is empty and gives one piece
+    with the end id.
     """
     kind = docs.schema[key].dataType.simpleString()
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     return rows.mapInArrow(
-        _pieces(tokenizer or default_tokenizer(), capacity),
-        f"key {kind}, piece int, start long, length long, ids_crc32 long").withColumnRenamed("key", key)
+        _pieces(tokenizer or default_tokenizer(), capacity, with_ids),
+        f"key {kind}, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids,
+    ).withColumnRenamed("key", key)
+
+
+def packed_tokens(docs: DataFrame, key: str = "doc_id", text: str = "text", capacity: int = SEQUENCE_TOKENS,
+                  tokenizer: str | None = None) -> DataFrame:
+    """Training sequences with their tokens: the columns of `token_pieces`, ``ids`` included, and of `pack`.
+
+    A sequence's ids are those of its pieces in order of ``offset``.  The
+    pieces are placed by their lengths alone; the ids are shuffled once.
+    """
+    pieces = stored(token_pieces(docs, key, text, capacity, tokenizer, with_ids=True).withColumn(
+        "piece_row", F.monotonically_increasing_id()), "pieces")
+    placed = stored(pack(pieces.drop("ids"), capacity), "placed")
+    return placed.join(pieces.select("piece_row", "ids"), "piece_row").drop("piece_row")
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:

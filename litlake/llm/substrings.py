@@ -213,19 +213,20 @@ def _cut(window: int, keep_spacing: bool):
 
 
 def cut_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", window: int = WINDOW,
-                rounds: int = ROUNDS, keep_spacing: bool = True) -> DataFrame:
+                rounds: int = ROUNDS, keep_spacing: bool = True, counts: bool = True) -> DataFrame:
     """Remove every word covered by a window of ``window`` words that starts at least twice in the corpus.
 
     All columns of ``docs`` are kept, with ``text`` replaced by what stays,
-    and ``n_words`` and ``n_removed`` are added (replacing columns of these
-    names).  With ``keep_spacing`` the remaining words keep the white space
+    and with ``counts`` ``n_words`` and ``n_removed`` are added (replacing columns
+    of these names).  With ``keep_spacing`` the remaining words keep the white space
     between them; otherwise they are joined by single spaces.
 
     Null texts have no words and stay null (empty without ``keep_spacing``);
     texts shorter than the window lose nothing; equal texts of at least one
     window lose everything.  ``key`` may be null or repeated.
     """
-    names = [c for c in docs.columns if c not in ("n_words", "n_removed")]
+    added = ["n_words", "n_removed"] if counts else []
+    names = [c for c in docs.columns if c not in added]
     rows = row_keyed(docs, key, names)
     texts = rows.select("key", F.col(f"c_{text}").alias("body"))
     # Equal texts are searched once, through the one with the smallest key.
@@ -251,7 +252,7 @@ def cut_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", window
         .select("body", "copies", "cleared", "cleared2", *rest)
         .mapInArrow(_cut(window, keep_spacing), "n_words long, n_removed long, kept string" + types)
     )
-    return cut.select(*[F.col("kept" if c == text else f"c_{c}").alias(c) for c in names], "n_words", "n_removed")
+    return cut.select(*[F.col("kept" if c == text else f"c_{c}").alias(c) for c in names], *added)
 
 
 def repeated_word_report(spark: SparkSession, root: str) -> DataFrame:

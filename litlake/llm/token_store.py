@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from litlake.llm.common import scratch_path, slices, stored
@@ -160,8 +160,8 @@ def write_token_files(docs: DataFrame, path: str, key: str = "doc_id", text: str
     """Write the ids of every text, each followed by the end id 0, in ascending order of ``key``.
 
     Files hold ranges of keys.  A file has at most 32 frames, and a frame
-    ends with the document that brings it to 262,144 ids.  Null keys come
-    first and stay null; a null text is empty.
+    ends with the document that brings it to 262,144 ids.  Keys are whole numbers.
+    Null keys come first and stay null; a null text is empty.
     """
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     encoded = (
@@ -189,13 +189,18 @@ def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 before += int(lengths.sum())
 
 
+def file_numbers(file: str) -> list[Column]:
+    """The numbers in the name of a written file: its task's, then its own within the task."""
+    return [F.regexp_extract(file, pattern, 1).cast("long") for pattern in (r"part-(\d+)[^/]*$", r"-c(\d+)[^/]*$")]
+
+
 def token_file_report(spark: SparkSession, path: str) -> DataFrame:
     """Per document of the files in ``path``: ``key``, ``start`` (ids of all documents before), ``n_tokens``, ``ids_crc32``."""
     files = spark.read.format("binaryFile").load(path).select("path", "content")
     found = stored(files.mapInArrow(_documents, "file string, key long, before long, n_tokens long, ids_crc32 long"), "token-report")
-    # One row per file: its ids, and its place by the part number in its name, which follows the keys.
+    # One row per file: its ids, and its place by the numbers in its name, which follow the keys.
     sizes = found.groupBy("file").agg(F.sum("n_tokens").alias("n"))
-    earlier = Window.orderBy(F.regexp_extract("file", r"([^/]*)$", 1)).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.orderBy(*file_numbers("file")).rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("file", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("base"))
     return found.join(stored(starts, "file-starts"), "file").select(
         "key", (F.col("base") + F.col("before")).alias("start"), "n_tokens", "ids_crc32")

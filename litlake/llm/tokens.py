@@ -9,7 +9,8 @@ from functools import lru_cache
 from struct import Struct
 
 DEFAULT_FILE = "byte_bpe_50k.json"
-KNOWN_WORDS = 1_000_000
+KNOWN_BYTES = 150_000_000
+LONG_WORD = 64
 
 # White space and what follows it up to the next white space; the separators U+001C to U+001F count as text.
 _PIECE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
@@ -21,13 +22,16 @@ def default_tokenizer() -> str:
 
 
 class _Words(dict):
-    """Packed ids by word; a word that is missing is encoded and remembered."""
+    """Packed ids by word; a word that is missing is encoded and, unless it is long, remembered.
+
+    ``held`` is about the memory that the words take up.
+    """
 
     def __init__(self, tokenizer):
         super().__init__()
         from tokenizers import pre_tokenizers
 
-        self.tokenizer, self.split = tokenizer, tokenizer.model.tokenize
+        self.tokenizer, self.split, self.held = tokenizer, tokenizer.model.tokenize, 0
         self.packers = [Struct(f"<{n}I").pack for n in range(64)]
         # The model knows bytes by stand-in characters; a text with every byte of UTF-8 shows which.
         every = "".join(map(chr, [*range(0x800), *range(0x800, 0xD800, 0x40), *range(0xE000, 0x110000, 0x1000)]))
@@ -39,12 +43,20 @@ class _Words(dict):
             # Letters alone are one unit, which the model can take directly.
             ids = [token.id for token in self.split(word.encode().decode("latin-1").translate(self.stand_in))]
         elif word[-1] in ".,;:!?" and word[1:-1].isalpha() and (word[0] == " " or word[0].isalpha()):
-            found = self[word] = self[word[:-1]] + self[word[-1]]
-            return found
+            return self.keep(word, self[word[:-1]] + self[word[-1]])
         else:
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        found = self[word] = self.packers[len(ids)](*ids) if len(ids) < 64 else Struct(f"<{len(ids)}I").pack(*ids)
-        return found
+        return self.keep(word, self.packers[len(ids)](*ids) if len(ids) < 64 else Struct(f"<{len(ids)}I").pack(*ids))
+
+    def keep(self, word: str, ids: bytes) -> bytes:
+        if len(word) <= LONG_WORD:
+            self[word] = ids
+            self.held += len(ids) + 2 * len(word) + 200
+        return ids
+
+    def clear(self) -> None:
+        super().clear()
+        self.held = 0
 
 
 class Encoder:
@@ -52,8 +64,10 @@ class Encoder:
 
     A byte-level tokenizer never forms a token across the start of white
     space, so each word is encoded once, with the white space before it, and
-    remembered.  The memory is bounded: beyond ``KNOWN_WORDS`` words it is
-    emptied before the next texts.  Other kinds of tokenizer get whole texts.
+    remembered.  The memory is bounded: beyond ``KNOWN_BYTES`` it is
+    emptied before the next texts.  Texts that hold a special token's string,
+    which the library turns into that token, and other kinds of tokenizer are
+    encoded whole.
     """
 
     def __init__(self, path: str):
@@ -61,7 +75,7 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         split = json.loads(self.tokenizer.to_str()).get("pre_tokenizer") or {}
         self.by_word = split.get("type") == "ByteLevel" and split.get("use_regex") and not split.get("add_prefix_space")
         self.known = _Words(self.tokenizer)
@@ -69,12 +83,16 @@ class Encoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The packed ids of every text."""
         if not self.by_word:
-            found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            return [Struct(f"<{len(x.ids)}I").pack(*x.ids) for x in found]
-        if len(self.known) > KNOWN_WORDS:
+            return self.whole(texts)
+        if self.known.held > KNOWN_BYTES:
             self.known.clear()
-        look_up = self.known.__getitem__
-        return [b"".join(map(look_up, _PIECE.findall(text))) for text in texts]
+        look_up, special = self.known.__getitem__, self.special
+        return [self.whole([text])[0] if any(s in text for s in special) else b"".join(map(look_up, _PIECE.findall(text)))
+                for text in texts]
+
+    def whole(self, texts: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [Struct(f"<{len(x.ids)}I").pack(*x.ids) for x in found]
 
 
 @lru_cache(maxsize=2)

@@ -4,17 +4,21 @@ from __future__ import annotations
 
 import random
 import struct
+import tracemalloc
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 import xxhash
+from tokenizers import Tokenizer
 
+from litlake.llm import decontaminate, token_store, tokens
 from litlake.llm.common import stored
-from litlake.llm.decontaminate import align, benchmark_matches, without_benchmark
+from litlake.llm.decontaminate import PassageIndex, align, benchmark_matches, plain, without_benchmark
 from litlake.llm.graph import components
 from litlake.llm.html_text import main_text, with_main_text
-from litlake.llm.packing import best_fit, pack, token_pieces
+from litlake.llm.packing import best_fit, pack, packed_tokens, token_pieces
 from litlake.llm.quality_rules import judged, passing
 from litlake.llm.simhash import close_links, near_duplicates, without_near_duplicates
 from litlake.llm.substrings import cut_repeats
@@ -130,7 +134,7 @@ def test_benchmark_passages_are_found_with_edits(spark, docs, empty):
     rows = spark.createDataFrame(
         [(1, f"Aa {PASSAGE.upper()}", "", ""), (2, "é" * 300 + edited + "tail", "", ""), (3, far, "", ""), (4, None, "", ""),
          (2, "no passage here", "", "")], SCHEMA)
-    items = spark.createDataFrame([(9, PASSAGE), (10, None), (11, ""), (12, "short"), (9, PASSAGE)], "item_id long, text string")
+    items = spark.createDataFrame([(9, PASSAGE), (10, None), (11, ""), (12, "shorts"), (9, PASSAGE)], "item_id long, text string")
     for block_chars in (50, 10_000):
         found = benchmark_matches(rows, items, block_chars=block_chars).collect()
         assert sorted((r.doc_id, r.item_id, r.edits) for r in found) == [(1, 9, 0)] * 2 + [(2, 9, 2)] * 2
@@ -139,6 +143,44 @@ def test_benchmark_passages_are_found_with_edits(spark, docs, empty):
     assert benchmark_matches(empty, items).isEmpty() and benchmark_matches(rows, items.limit(0)).isEmpty()
 
 
+def edits_by_hand(wanted: str, text: str) -> int:
+    row = [0] * (len(text) + 1)
+    for i, a in enumerate(wanted, 1):
+        new = [i]
+        for j, b in enumerate(text, 1):
+            new.append(min(row[j - 1] + (a != b), row[j] + 1, new[-1] + 1))
+        row = new
+    return min(row)
+
+
+@pytest.mark.parametrize("held", [4_000_000, 300, 20])
+def test_items_of_every_length_are_found_as_by_brute_force(monkeypatch, held):
+    monkeypatch.setattr(decontaminate, "SHARED_GRAMS", held)
+    rng = random.Random(held)
+    for letters in ("ab", "abcdefgh ", "a ", " -x"):
+        items = [(size, "".join(rng.choices(letters, k=size))) for size in range(1, 41)]
+        texts = []
+        for _ in range(6):
+            copy = list(rng.choice(items)[1])
+            for _ in range(rng.randrange(4)):
+                at = rng.randrange(len(copy) + 1)
+                copy[at:at + rng.randrange(2)] = rng.choices(letters, k=rng.randrange(2))
+            texts.append("".join([*rng.choices(letters, k=rng.randrange(50)), *copy, *rng.choices(letters, k=rng.randrange(50))]))
+        found = {(text, item) for text, item, *_ in PassageIndex(items, 0.1).search(texts)}
+        assert found == {(i, j) for i, text in enumerate(texts) for j, (_, item) in enumerate(items)
+                         if edits_by_hand(plain(item), plain(text)) <= len(plain(item)) // 10}
+
+
+def test_common_sequences_keep_to_the_memory_bound():
+    item = "-" * 300 + "x" + "-" * 200
+    tracemalloc.start()
+    assert PassageIndex([(1, item)], 0.1).search(["-" * 100_000])[0][4] == 1
+    indented = "".join(f"{' ' * 40}name{i} = name({i})\n" for i in range(12))
+    assert PassageIndex([(1, indented)], 0.1).search([" " * 2_000_000]) == []
+    assert tracemalloc.get_traced_memory()[1] < 500e6
+    tracemalloc.stop()
+
+
 def test_benchmark_item_between_similar_texts_is_found(spark):
     # Made-up code: the deep indentation gives every text many character sequences in common with the item.
     def code(name: str, lines: int) -> str:
@@ -151,8 +193,8 @@ def test_benchmark_item_between_similar_texts_is_found(spark):
     texts[4] = texts[4][:500] + edited + texts[4][500:]
     rows = spark.createDataFrame([(i, t, "", "") for i, t in enumerate(texts)], SCHEMA).coalesce(1)
     items = spark.createDataFrame([(1, item)], "item_id long, text string")
-    found = sorted((r.doc_id, r.start, r.end, r.edits) for r in benchmark_matches(rows, items).collect())
-    assert found == [(2, 900, 900 + len(item), 0), (4, 500, 500 + len(item), 1)]
+    found = sorted((r.doc_id, texts[r.doc_id][r.start:r.end].split(), r.end, r.edits) for r in benchmark_matches(rows, items).collect())
+    assert found == [(2, item.split(), 900 + len(item), 0), (4, edited.split(), 500 + len(item), 1)]
     assert sorted(r.doc_id for r in without_benchmark(rows, items).collect()) == [0, 1, 3, 5, 6]
 
 
@@ -199,10 +241,40 @@ def test_token_ids_equal_whole_text_encoding():
     letters = [*" \t\n\r\x0b\x1c\x85\xa0\u3000.,'sda1é中\u0301", "'s", "  ", "<|endoftext|>", "\U0001f600"]
     texts = ["".join(rng.choices(letters, k=rng.randrange(40))) for _ in range(3000)]
     known = encoder(default_tokenizer())
-    whole = [x.ids for x in known.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    plain_tokenizer = Tokenizer.from_file(default_tokenizer())
+    whole = [x.ids for x in plain_tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert any(50256 in ids for ids in whole)
     assert known.encode(texts) == [struct.pack(f"<{len(ids)}I", *ids) for ids in whole]
 
 
+def test_known_words_keep_to_their_room(monkeypatch):
+    monkeypatch.setattr(tokens, "KNOWN_BYTES", 100_000)
+    known = tokens.Encoder(default_tokenizer())
+    for start in range(0, 0x4000, 0x400):
+        known.encode(["".join(chr(0x4E00 + start + i) for i in range(0x400)), " ".join(str(start + i) for i in range(0x400))])
+        assert known.known.held < 500_000
+
+
+def test_files_are_read_in_the_order_of_their_numbers(spark):
+    names = [f"file:/x/part-{part:05d}-0a1b-c{file:03d}.txt" for part in (99_999, 100_000) for file in (2, 999, 1000)]
+    rows = spark.createDataFrame([(n,) for n in reversed(names)], "file string")
+    assert [r.file for r in rows.orderBy(*token_store.file_numbers("file")).collect()] == names
+
+
+def test_packed_pieces_can_be_decoded(spark, docs):
+    pieces = packed_tokens(docs, capacity=16).collect()
+    texts = Counter((r[0], r[1] or "") for r in documents())
+    found = defaultdict(list)
+    for r in sorted(pieces, key=lambda r: (r.doc_id is None, r.doc_id, r.piece)):
+        assert len(r.ids) == r.length and zlib.crc32(struct.pack(f"<{r.length}I", *r.ids)) == r.ids_crc32
+        found[r.doc_id].append(r.ids)
+    tokenizer = Tokenizer.from_file(default_tokenizer())
+    for (key, text), n in texts.items():
+        if n == 1 and sum(k == key for k, _ in texts) == 1:
+            ids = [i for part in found[key] for i in part]
+            assert ids[-1] == 0 and tokenizer.decode(ids[:-1], skip_special_tokens=False) == text
+
+
 def test_sequences_are_full_and_gapless(spark, docs, empty):
     pieces = token_pieces(docs, capacity=16)
     for items_per_task in (10, 1000):
