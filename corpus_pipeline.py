@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the documents that the one before it kept.  All but the last
-return documents with their columns unchanged; the last returns the pieces of
-the documents with their training sequences.
+return documents with their columns unchanged; the last returns the token ids of
+the documents in pieces, with their places in training sequences.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from litlake.llm.common import stored
 from litlake.llm.decontaminate import without_benchmark
-from litlake.llm.packing import pack, token_pieces
+from litlake.llm.packing import packed_tokens
 from litlake.llm.quality_rules import passing
 from litlake.llm.simhash import without_near_duplicates
 from litlake.llm.substrings import cut_repeats
@@ -30,7 +30,7 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents without the passages of 35 words or more that occur elsewhere too."""
-    return cut_repeats(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    return cut_repeats(docs, counts=False).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,8 +39,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' token pieces, each with its sequence of at most 2048 tokens and its place there."""
-    return pack(token_pieces(docs))
+    """The documents' token pieces with their ids, each with its sequence of at most 2048 tokens and its place there."""
+    return packed_tokens(docs)
 
 
 STAGES = [
