@@ -6,6 +6,9 @@ lines that are mostly links, count as empty.  The text lengths are summed
 over a sliding window of lines: where the sum surges the main text begins,
 where it dives to zero the text ends.  Page furniture alone interrupts a text
 but does not end it.
+
+An article element is a hint: text in it weighs more, and where it surges the
+text around the article is left out.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from pyspark.sql import functions as F
 
 WINDOW_LINES = 3
 SURGE_CHARS = 120
+ARTICLE_WEIGHT = 4
 
 _RAW = "script|style|title|textarea|noscript|template|iframe|svg|select|object"
 _TAG = re.compile(
@@ -47,6 +51,16 @@ _MARKS = frozenset(
     "consent contentinfo cookie cookies disqus footer gdpr header login masthead menu modal nav navbar navigation newsletter "
     "notice pagination popup promo promoted promotion related reply replies search share sharing sidebar signup social "
     "sponsor sponsored subscribe toolbar widget".split())
+# Words beside them that do not change that.  Inside an article, other words do: a related-work section is text.
+_NEUTRAL = frozenset("area bar block box button buttons container icons item items links list posts unit wrapper".split())
+
+
+def _is_marked(value: str, in_article: bool) -> bool:
+    """Whether a class, id or role names page furniture."""
+    if not in_article:
+        return not _MARKS.isdisjoint(_NAME.findall(value))
+    names = (set(_NAME.findall(name)) - _NEUTRAL for name in value.split())
+    return any(words and words <= _MARKS and words != {"header"} for words in names)
 
 
 def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
@@ -61,13 +75,13 @@ def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
         if name == "style":
             if re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value):
                 return True
-        elif name in ("class", "id", "role") and not _MARKS.isdisjoint(_NAME.findall(value)):
+        elif name in ("class", "id", "role") and _is_marked(value, in_article):
             return True
     return False
 
 
-def page_lines(page: str) -> tuple[list[tuple[str, int, bool, bool]], bool]:
-    """The page's lines as (text, text length that counts, inside an article, page furniture), and whether it has an article.
+def page_lines(page: str) -> list[tuple[str, int, bool, bool]]:
+    """The page's lines as (text, text length that counts, inside an article, page furniture).
 
     Lines of page furniture and of links have no text and length zero, but keep their place.
     """
@@ -76,7 +90,6 @@ def page_lines(page: str) -> tuple[list[tuple[str, int, bool, bool]], bool]:
     depth: Counter = Counter()  # open elements by name
     aside = article = linked = 0
     parts: list[str] = []
-    found_article = False
 
     def end_line() -> None:
         nonlocal linked
@@ -130,29 +143,38 @@ def page_lines(page: str) -> tuple[list[tuple[str, int, bool, bool]], bool]:
             aside += hidden
             if tag in ("article", "main"):
                 article += 1
-                found_article = True
     add(page[at:])
     end_line()
-    return lines, found_article
+    return lines
+
+
+def _stretches(lines: list[tuple[str, int, bool, bool]], window: int) -> list[list[int]]:
+    """Runs of lines with text.  ``window`` lines without any end a run, unless all of them are page furniture."""
+    found: list[list[int]] = []
+    for i, (_, size, inside, _) in enumerate(lines):
+        if size:
+            last = found[-1][-1] if found else None
+            between = [] if last is None else lines[last + 1:i]
+            ends = len(between) >= window and not all(furniture for *_, furniture in between)
+            if last is None or ends or lines[last][2] != inside:
+                found.append([])
+            found[-1].append(i)
+    return found
 
 
 def main_text(page: str | None, window: int = WINDOW_LINES, surge: int = SURGE_CHARS) -> str:
-    """The main text of a page: its lines joined by empty lines, or an empty text."""
-    lines, has_article = page_lines(page or "")
-    sizes = [size for _, size, _, _ in lines]
-    if has_article and any(size for _, size, inside, _ in lines if inside):
-        sizes = [size if inside else 0 for _, size, inside, _ in lines]
-        surge = 1  # the page itself says where its article lies
+    """The main text of a page: its lines joined by empty lines, or an empty text.
+
+    A stretch of text belongs to it if the text lengths over some ``window``
+    lines add up to ``surge``, or to the page's highest sum if that is less.
+    """
+    lines = page_lines(page or "")
+    sizes = [size * (ARTICLE_WEIGHT if inside else 1) for _, size, inside, _ in lines]
     sums = [sum(sizes[max(0, i - window + 1):i + 1]) for i in range(len(sizes))]
     least = min(surge, max(sums, default=0))
-    stretches: list[list[int]] = []
-    for i, size in enumerate(sizes):
-        if size:
-            between = lines[stretches[-1][-1] + 1:i] if stretches else []
-            if not stretches or len(between) >= window and not all(furniture for *_, furniture in between):
-                stretches.append([])
-            stretches[-1].append(i)
-    return "\n\n".join(lines[i][0] for stretch in stretches if max(sums[i] for i in stretch) >= least for i in stretch)
+    kept = [own for own in _stretches(lines, window) if max(sums[i] for i in own) >= least]
+    article = [own for own in kept if lines[own[0]][2]]
+    return "\n\n".join(lines[i][0] for own in article or kept for i in own)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -226,6 +226,18 @@ def test_main_text_of_pages(spark):
     assert [r.text for r in with_main_text(rows).orderBy("page_id").collect()] == ["", "", "Hi", ""]
 
 
+def test_the_distribution_decides_within_an_article():
+    # Made-up pages.
+    story = "This is a sentence of the story that goes on for a while. " * 4
+    blocks = "".join(f"<div class='{name}'><p>{name}</p></div>" for name in ("section-header", "search-results", "related-work"))
+    aside = "<div class='share-buttons'><a>Post</a></div><div class='ad'>Buy</div><ul class='related-posts'><li>More</ul>"
+    page = (f"<p>{story}</p><article><header class=entry-header><h1>Title</h1></header>{aside}<p>{story}</p>{blocks}"
+            f"<div id=comments>Nice</div></article><p>{story}</p>")
+    assert main_text(page) == "\n\n".join(["Title", story.strip(), "section-header", "search-results", "related-work"])
+    stub = f"<article><p>Read on</p></article><nav>Menu</nav><hr><p>{story}</p>"
+    assert main_text(stub) == story.strip() and main_text(stub, surge=20) == "Read on"
+
+
 def test_short_text_beyond_page_furniture_stays():
     # A made-up page without an article element.
     story = "This is a sentence of the story that goes on for a while. " * 4
