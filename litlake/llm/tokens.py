@@ -9,7 +9,7 @@ from functools import lru_cache
 from struct import Struct
 
 DEFAULT_FILE = "byte_bpe_50k.json"
-KNOWN_BYTES = 150_000_000
+KNOWN_BYTES = 250_000_000
 LONG_WORD = 64
 
 # White space and what follows it up to the next white space; the separators U+001C to U+001F count as text.
