@@ -43,7 +43,7 @@ def test_flagship_prunes_pushes_and_aggregates_partially(spark, small):
     tree = plan_of(gold.gold_computed(spark, small), "simple")
     exchange = tree.index("Exchange hashpartitioning(co_municipio")
     assert tree.index("partial_avg", exchange) > exchange
-    assert tree.index("functions=[try_sum(") < exchange
+    assert tree.index("functions=[min(") < exchange
 
 
 def test_top_k_per_year_limits_before_the_shuffle(spark, small):
