@@ -10,8 +10,11 @@ symbols in their interior, whatever surrounds them.
 Each symbol knows its *evidence*: the words that fix its formation.  If a
 window of words occurs twice, so does every symbol whose evidence lies
 within it.  A symbol that occurs once in the corpus thus clears all windows
-that hold its evidence.  Only the windows left over, little more than the
-truly repeated ones, are compared word by word through a 96-bit hash.
+that hold its evidence.  The windows left over, little more than the truly
+repeated ones, are told apart by the symbols they consist of: every round
+sets aside the symbols at a window's edges that its surroundings may have
+shaped, and what lies between goes on to grow into ever higher symbols.
+Windows are equal exactly if they give the same symbols in the same rounds.
 
 Both comparisons are a count per name, aggregated before the shuffle, that
 keeps the place of names seen once.  No group of occurrences is ever
@@ -49,6 +52,22 @@ def _hashed_words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return np.array(hashes, dtype=np.uint64), np.array(counts, dtype=np.int64)
 
 
+def _run_starts(words: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Where a word begins that differs from the one before it or opens a text."""
+    return np.flatnonzero(np.r_[True, (words[1:] != words[:-1]) | (owner[1:] != owner[:-1])])
+
+
+def _pairs(name: np.ndarray, together: np.ndarray, turn: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which symbols can only join the one before them in this round, and which join the one behind them."""
+    right = (mix64(name + np.uint64(turn)) & np.uint64(1)).astype(bool)
+    return right, ~right & np.r_[right[1:], False] & together
+
+
+def _pair_names(name: np.ndarray, merges: np.ndarray, factor: int = 3) -> np.ndarray:
+    """The symbols' names, with those that join the one behind them named after both."""
+    return np.where(merges, mix64(name * np.uint64(factor) + mix64(np.r_[name[1:], np.uint64(0)])), name)
+
+
 def recompress(words: np.ndarray, owner: np.ndarray, rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Symbols of hashed words after naming runs and ``rounds`` rounds of pairs.
 
@@ -60,8 +79,7 @@ def recompress(words: np.ndarray, owner: np.ndarray, rounds: int = ROUNDS) -> tu
     n = len(words)
     if not n:
         return words, np.zeros(0, np.int64), np.zeros(0, np.int64)
-    new_run = np.r_[True, (words[1:] != words[:-1]) | (owner[1:] != owner[:-1])]
-    start = np.flatnonzero(new_run)
+    start = _run_starts(words, owner)
     length = np.diff(np.r_[start, n])
     name = np.where(length > 1, mix64(words[start] + length.astype(np.uint64)), words[start])
     low, high, owner = start - 1, start + length + 1, owner[start]
@@ -71,23 +89,68 @@ def recompress(words: np.ndarray, owner: np.ndarray, rounds: int = ROUNDS) -> tu
 
     for turn in range(1, rounds + 1):
         together = np.r_[owner[1:] == owner[:-1], False]
-        right = (mix64(name + np.uint64(turn)) & np.uint64(1)).astype(bool)
-        following = np.r_[right[1:], False]
-        merges = ~right & following & together
+        right, merges = _pairs(name, together, turn)
         merged = np.r_[False, merges[:-1]]
         # A symbol stays single because of the neighbour that it could have joined.
         next_high = np.where(together, np.r_[high[1:], _FAR], _FAR)
         last_low = np.where(np.r_[False, together[:-1]], np.r_[-_FAR, low[:-1]], -_FAR)
-        next_name = np.r_[name[1:], np.uint64(0)]
         high = np.where(right, high, np.maximum(high, next_high))
         low = np.where(right & ~merged, np.minimum(low, last_low), low)
         low = np.where(merges, np.minimum(low, np.r_[low[1:], _FAR]), low)
-        name = np.where(merges, mix64(name * np.uint64(3) + mix64(next_name)), name)
+        name = _pair_names(name, merges)
         stay = ~merged
         name, low, high, owner = name[stay], low[stay], high[stay], owner[stay]
     return name, low, high
 
 
+def window_names(words: np.ndarray, owner: np.ndarray, at: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two independent names for each window of hashed words that begins at a place in ``at``, made of its symbols.
+
+    A window must lie within one text.  Its outermost runs count with the
+    words they have inside.  In a round of pairs only the first symbol can
+    join one outside to the left, and only the last one to the right; their
+    names go into the window's.  All other symbols form as they do wherever
+    the window occurs.  Every round takes at least one symbol of a window
+    away, so that ``window`` rounds are enough, and most need about ten.
+    """
+    start = _run_starts(words, owner)
+    run = np.zeros(len(words), np.int64)
+    run[start] = 1
+    run = np.cumsum(run) - 1
+    length = np.diff(np.r_[start, len(words)])
+    first, last, stop = run[at], run[at + window - 1], at + window
+    left = np.minimum(start[first] + length[first], stop) - at
+    right_end = np.where(last > first, stop - start[last], 0)
+
+    factors = (3, 5)
+    names = [mix64(words[start] * np.uint64(f) + length.astype(np.uint64)) for f in factors]
+    names[0] = np.where(length > 1, mix64(words[start] + length.astype(np.uint64)), words[start])
+    found = []
+    for f in factors:
+        edge = mix64(words[at] * np.uint64(f) + left.astype(np.uint64))
+        found.append(mix64(edge * np.uint64(f) + mix64(words[stop - 1] * np.uint64(f) + right_end.astype(np.uint64))))
+
+    owner, turn = owner[start], 0
+    live = np.flatnonzero(first + 1 < last)
+    low, high = first[live] + 1, last[live]
+    while len(live):
+        turn += 1
+        right, merges = _pairs(names[0], np.r_[owner[1:] == owner[:-1], False], turn)
+        from_left = right[low]
+        from_right = ~right[high - 1] & (low + from_left < high)
+        for f, name, whole in zip(factors, names, found):
+            edges = np.where(from_left, name[low], np.uint64(0)) * np.uint64(f)
+            edges = mix64(edges) + np.where(from_right, name[high - 1], np.uint64(0))
+            whole[live] = mix64(whole[live] * np.uint64(f) + mix64(edges))
+        low, high = low + from_left, high - from_right
+        stay = ~np.r_[False, merges[:-1]]
+        place = np.cumsum(stay) - 1
+        names = [_pair_names(name, merges, f)[stay] for f, name in zip(factors, names)]
+        owner, going = owner[stay], low < high
+        live, low, high = live[going], place[low[going]], place[high[going] - 1] + 1
+    return found[0], found[1]
+
+
 def _symbols(window: int, rounds: int):
     """Per symbol: its name, its text's key, and the first and last window start that hold its evidence."""
 
@@ -126,35 +189,34 @@ def _open_starts(n_words: int, window: int, cleared: list[dict]) -> np.ndarray:
 
 
 def _windows(window: int):
-    """Per window that no unique symbol clears: two hashes of its words, its text and its start."""
+    """Per window that no unique symbol clears: two names made of its symbols, its text and its start."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.filter(batch.column(2).is_valid())
             keys, texts, cleared = batch.column(0), batch.column(1).to_pylist(), batch.column(3)
             for a, b in slices([len(t or "") for t in texts], CHUNK_BYTES):
-                words, counts = _hashed_words(texts[a:b])
-                first_word = np.cumsum(counts) - counts
-                starts, of = [], []
+                hashes, counts, starts, of = [], [], [], []
                 for i in range(a, b):
-                    free = np.flatnonzero(_open_starts(int(counts[i - a]), window, cleared[i].as_py() or []))
-                    starts.append(free)
-                    of.append(np.full(len(free), i - a))
-                starts, of = np.concatenate(starts), np.concatenate(of)
-                at = first_word[of] + starts
-                one, two = np.zeros(len(at), np.uint64), np.zeros(len(at), np.uint64)
-                mixed = mix64(words)
-                for k in range(window):
-                    word = mixed[at + k]
-                    one = one * np.uint64(0x9E3779B97F4A7C15) + word
-                    two = (two ^ word) * np.uint64(0xC2B2AE3D27D4EB4F)
-                    two ^= two >> np.uint64(29)
+                    words = (texts[i] or "").encode().split()
+                    free = np.flatnonzero(_open_starts(len(words), window, cleared[i].as_py() or []))
+                    if len(free):
+                        hashes.extend(map(xxhash.xxh64_intdigest, words))
+                        counts.append(len(words))
+                        starts.append(free)
+                        of.append(i - a)
+                if not of:
+                    continue
+                n_free, first_word = [len(free) for free in starts], np.cumsum(counts) - counts
+                starts = np.concatenate(starts)
+                one, two = window_names(np.array(hashes, dtype=np.uint64), np.repeat(np.arange(len(of)), counts),
+                                        np.repeat(first_word, n_free) + starts, window)
                 yield pa.record_batch({
-                    "name": pa.array(mix64(one).view(np.int64)),
-                    "name2": pa.array((two >> np.uint64(33)).astype(np.int32)),
-                    "key": keys.slice(a, b - a).take(pa.array(of.astype(np.int64))),
-                    "first": pa.array(starts.astype(np.int64)),
-                    "last": pa.array(starts.astype(np.int64)),
+                    "name": pa.array(one.view(np.int64)),
+                    "name2": pa.array((two >> np.uint64(32)).astype(np.uint32).view(np.int32)),
+                    "key": keys.slice(a, b - a).take(pa.array(np.repeat(of, n_free))),
+                    "first": pa.array(starts),
+                    "last": pa.array(starts),
                 })
 
     return run

@@ -14,14 +14,14 @@ import xxhash
 from tokenizers import Tokenizer
 
 from litlake.llm import decontaminate, token_store, tokens
-from litlake.llm.common import stored
+from litlake.llm.common import mix64, stored
 from litlake.llm.decontaminate import PassageIndex, align, benchmark_matches, plain, without_benchmark
 from litlake.llm.graph import components
 from litlake.llm.html_text import main_text, with_main_text
 from litlake.llm.packing import best_fit, pack, packed_tokens, token_pieces
 from litlake.llm.quality_rules import judged, passing
 from litlake.llm.simhash import close_links, near_duplicates, without_near_duplicates
-from litlake.llm.substrings import cut_repeats
+from litlake.llm.substrings import cut_repeats, window_names
 from litlake.llm.token_store import pack_ids, token_file_report, unpack_ids, write_token_files
 from litlake.llm.tokens import default_tokenizer, encoder
 
@@ -66,6 +66,19 @@ def test_repeated_passages_are_cut_as_by_brute_force(docs):
         assert sorted((str(r.doc_id), r.n_words, r.n_removed, r.text) for r in cut) == sorted(expected)
 
 
+@pytest.mark.parametrize("window", [1, 2, 3, 7, 35])
+def test_windows_share_symbols_exactly_if_they_share_words(window):
+    rng = random.Random(window)
+    texts = [[rng.randrange(letters) for _ in range(n)] for letters in (1, 2, 3, 50) for n in (35, 36, 90, 300)]
+    texts += [[1, 2] * 60, [3, 1, 2] * 40, texts[-1][20:200], [9, *texts[-2][:80], 8]]
+    words = np.array([w for text in texts for w in text], dtype=np.uint64)
+    owner = np.repeat(np.arange(len(texts)), [len(text) for text in texts])
+    at = np.array([i for i in range(len(words) - window + 1) if owner[i] == owner[i + window - 1]])
+    content = [tuple(words[i:i + window].tolist()) for i in at]
+    for names in window_names(mix64(words + np.uint64(1)), owner, at, window):
+        assert len(set(zip(names.tolist(), content))) == len(set(names.tolist())) == len(set(content))
+
+
 def test_cut_keeps_columns_and_spacing(spark, docs, empty):
     rows = spark.createDataFrame([(1, "x  y\n" + "a b c d " * 2 + "z", "k", "own"), (2, None, "k", "own")], SCHEMA)
     cut = cut_repeats(rows, window=4).orderBy("doc_id").collect()
