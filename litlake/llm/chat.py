@@ -49,9 +49,12 @@ def final_messages(events: DataFrame) -> DataFrame:
     before new deltas follow.  Null texts are empty.  An event delivered
     again, equal in every column, counts once.  A message takes the role of
     its last event that has one, or an empty one.
+
+    The log is shuffled once, by conversation, which also serves :func:`rendered`.
     """
     event = F.struct("seq", "kind", F.coalesce("text", F.lit("")).alias("text"), "role")
-    folded = events.groupBy("conversation", "message").agg(F.sort_array(F.collect_set(event)).alias("events"))
+    whole = events.repartition("conversation")
+    folded = whole.groupBy("conversation", "message").agg(F.sort_array(F.collect_set(event)).alias("events"))
     fresh = F.coalesce(F.array_max(F.transform("events", lambda e, i: F.when(e.kind.isin("edit", "regenerate"), i))), F.lit(0))
     folded = folded.withColumn("fresh", fresh)
     live = F.filter("events", lambda e, i: (i >= F.col("fresh")) & (e.kind != "regenerate"))
