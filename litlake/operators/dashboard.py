@@ -131,9 +131,14 @@ def latest_rows(df: DataFrame, period: str = "ano") -> DataFrame:
     return df.filter(F.col(period) == newest)
 
 
+def with_labels(df: DataFrame) -> DataFrame:
+    """Rows with a state and a status, as the dashboard preselects them."""
+    return df.filter(F.col("sigla_uf").isNotNull() & F.col("status_alfabetizacao").isNotNull())
+
+
 def default_view(df: DataFrame) -> DataFrame:
     """The dashboard's preselected view: newest year, rows with a state and a status."""
-    return latest_rows(df).filter(F.col("sigla_uf").isNotNull() & F.col("status_alfabetizacao").isNotNull())
+    return with_labels(latest_rows(df))
 
 
 def filter_choices(df: DataFrame) -> DataFrame:

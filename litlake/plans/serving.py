@@ -15,7 +15,7 @@ from litlake.functions.text import format_rate_text, format_thousands
 from litlake.operators import dashboard as dash
 from litlake.operators import indicators as ind
 from litlake.plans.gold import YEARLY_GOLD_SQL
-from litlake.session import job_area
+from litlake.session import job_area, shared_dir
 from litlake.sinks import read_published, write_layer
 from litlake.sources.fallback import load_first_available
 from litlake.sources.tables import Tables
@@ -39,6 +39,22 @@ def serving_rows(spark: SparkSession, root: str, serving_path: str | None = None
     return dash.conform_schema(ind.gold_by_period(t.student_scores, t.municipalities))
 
 
+def newest_rows(spark: SparkSession, root: str, serving_path: str | None = None) -> DataFrame:
+    """Serving rows of the newest year.
+
+    The newest year in the facts, found by reading that one column, nearly
+    always has indicators, so they are computed for it alone and stored, one
+    row per municipality.  Only if it has none are those of all years searched.
+    """
+    rows = serving_rows(spark, root, serving_path)
+    if serving_path:
+        return dash.latest_rows(rows)
+    shared_dir(spark)  # names a checkpoint folder in local sessions without one
+    year = Tables(spark, root).student_scores.agg(F.max("ano")).first()[0]
+    newest = rows.where(F.col("ano") == year).checkpoint()
+    return dash.latest_rows(rows) if newest.isEmpty() else newest
+
+
 def serving_view(
     spark: SparkSession, root: str, yearly: str | None = None, remote: str | None = None, local: str | None = None
 ) -> DataFrame:
@@ -77,7 +93,7 @@ def slice_indicators(spark: SparkSession, root: str, serving_path: str | None =
 
 def latest_period(spark: SparkSession, root: str, serving_path: str | None = None) -> DataFrame:
     """Serving rows of the most recent assessment year."""
-    return dash.latest_rows(serving_rows(spark, root, serving_path))
+    return newest_rows(spark, root, serving_path)
 
 
 def filter_choices(spark: SparkSession, root: str, serving_path: str | None = None) -> DataFrame:
@@ -87,7 +103,7 @@ def filter_choices(spark: SparkSession, root: str, serving_path: str | None = No
 
 def kpi_summary(spark: SparkSession, root: str, serving_path: str | None = None) -> DataFrame:
     """Headline figures of the default view."""
-    return dash.kpi_summary(dash.default_view(serving_rows(spark, root, serving_path)))
+    return dash.kpi_summary(dash.with_labels(newest_rows(spark, root, serving_path)))
 
 
 def kpi_cards(spark: SparkSession, root: str, serving_path: str | None = None) -> DataFrame:
@@ -97,7 +113,7 @@ def kpi_cards(spark: SparkSession, root: str, serving_path: str | None = None) -
 
 def rate_by_state(spark: SparkSession, root: str, serving_path: str | None = None) -> DataFrame:
     """Unweighted mean literacy rate per state in the default view."""
-    return dash.rate_by_state(dash.default_view(serving_rows(spark, root, serving_path)))
+    return dash.rate_by_state(dash.with_labels(newest_rows(spark, root, serving_path)))
 
 
 def rank_states(spark: SparkSession, root: str, serving_path: str | None = None) -> DataFrame:
@@ -107,7 +123,7 @@ def rank_states(spark: SparkSession, root: str, serving_path: str | None = None)
 
 def status_distribution(spark: SparkSession, root: str, serving_path: str | None = None) -> DataFrame:
     """Rows per literacy status in the default view, with shares."""
-    return dash.status_distribution(dash.default_view(serving_rows(spark, root, serving_path)))
+    return dash.status_distribution(dash.with_labels(newest_rows(spark, root, serving_path)))
 
 
 def period_trend(spark: SparkSession, root: str, serving_path: str | None = None) -> DataFrame:
@@ -117,7 +133,7 @@ def period_trend(spark: SparkSession, root: str, serving_path: str | None = None
 
 def top_entities(spark: SparkSession, root: str, serving_path: str | None = None) -> DataFrame:
     """The 15 municipalities with the highest mean score in the default view."""
-    return dash.top_entities(dash.default_view(serving_rows(spark, root, serving_path)))
+    return dash.top_entities(dash.with_labels(newest_rows(spark, root, serving_path)))
 
 
 def panel(view: DataFrame, year=None, states=None, statuses=None, k: int = 15) -> DataFrame:
@@ -129,10 +145,7 @@ def panel(view: DataFrame, year=None, states=None, statuses=None, k: int = 15) -
     so the four panels share one computation of it.
     """
     chosen = dash.latest_rows(view) if year is None else dash.slice_rows(view, year)
-    chosen = dash.slice_rows(chosen, None, states, statuses).filter(
-        F.col("sigla_uf").isNotNull() & F.col("status_alfabetizacao").isNotNull()
-    )
-    chosen = chosen.checkpoint()
+    chosen = dash.with_labels(dash.slice_rows(chosen, None, states, statuses)).checkpoint()
     figures = dash.kpi_summary(chosen).select(
         F.explode(
             F.array(
@@ -182,7 +195,7 @@ def panel(view: DataFrame, year=None, states=None, statuses=None, k: int = 15) -
 
 def dashboard_panel(spark: SparkSession, root: str, serving_path: str | None = None) -> DataFrame:
     """The dashboard's default screen: figures, state chart, status chart and top 15 together."""
-    return panel(serving_rows(spark, root, serving_path))
+    return panel(newest_rows(spark, root, serving_path))
 
 
 # Equivalent DuckDB statements, over views named after the tables, stating what the jobs return.

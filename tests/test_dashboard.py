@@ -5,7 +5,7 @@ from __future__ import annotations
 from litlake import config
 from litlake.operators import dashboard as dash
 from litlake.plans import serving
-from tests.helpers import bag
+from tests.helpers import REGISTER_DDL, bag, students
 
 
 def test_panel_agrees_with_the_separate_figures(spark, medium):
@@ -102,3 +102,18 @@ def test_serving_view_takes_the_first_stored_source(spark, small, tmp_path):
     spark.sql("select 'X' as nome_municipio, 742.0D as proficiencia_media, 2020 as ano").write.parquet(remote)
     got = serving.serving_view(spark, small, yearly=str(tmp_path / "missing"), remote=remote).collect()
     assert [(r.id_municipio is not None, r.nome_municipio, r.taxa_alfabetizacao) for r in got] == [(True, "X", 74.2)]
+
+
+def test_newest_year_without_present_students_is_passed_over(spark, tmp_path):
+    # Made-up students; the only one of 2025 was absent.
+    rows = [(1, 11, 1, 2024, 1, 750.0, "2024-12-01", "f"), (2, 11, 1, 2023, 1, 700.0, "2023-12-01", "f"),
+            (3, 11, 1, 2025, 0, None, "2025-12-01", "f"), (4, 11, 1, None, 1, 700.0, "2025-12-01", "f")]
+    root = str(tmp_path)
+    students(spark, rows).write.parquet(f"{root}/student_scores.parquet")
+    spark.createDataFrame([(11, "Town", "SP", 35, 750.0, 60.0)], REGISTER_DDL).write.parquet(f"{root}/municipalities.parquet")
+    assert [(r.ano, r.proficiencia_media) for r in serving.latest_period(spark, root).collect()] == [(2024, 750.0)]
+    students(spark, rows[:2]).write.mode("overwrite").parquet(f"{root}/student_scores.parquet")
+    plan = serving.latest_period(spark, root)._jdf.queryExecution().toString()
+    assert "student_scores" not in plan  # computed and stored, so later figures do not read the facts again
+    students(spark, []).write.mode("overwrite").parquet(f"{root}/student_scores.parquet")
+    assert serving.latest_period(spark, root).isEmpty()
