@@ -10,7 +10,7 @@ from litlake.operators import students as st
 from litlake.operators.merge import merge_students
 from litlake.plans.gold import SCORE_SQL, STATUS_SQL
 from litlake.session import job_area
-from litlake.sinks import write_layer
+from litlake.sinks import folders_kept_open, write_layer
 from litlake.sources.tables import Tables
 from litlake.storage import path_exists
 
@@ -52,12 +52,13 @@ def quarantine(students: DataFrame, municipalities: DataFrame, area: str) -> Dat
     checked = st.with_reasons(students, reg.known_codes(municipalities))
     schema = checked.schema
     out = f"{area}/validacao"
-    (
-        checked.withColumn("rejeitado", F.size("motivos") > 0)
-        .write.mode("overwrite")
-        .partitionBy("rejeitado")
-        .parquet(out)
-    )
+    with folders_kept_open(spark, 2):
+        (
+            checked.withColumn("rejeitado", F.size("motivos") > 0)
+            .write.mode("overwrite")
+            .partitionBy("rejeitado")
+            .parquet(out)
+        )
     return read_flagged(spark, f"{out}/rejeitado=true", schema)
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +42,25 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], whole
     return read_partitioned(df.sparkSession, path, df.schema)
 
 
+@contextmanager
+def folders_kept_open(spark: SparkSession, folders: int) -> Iterator[None]:
+    """While this is open, tasks that write to at most ``folders`` partition folders put each row in its file as it comes.
+
+    Otherwise Spark sorts all rows of a task by folder first, which takes
+    memory, and then disk, in proportion to the task's input.
+    """
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    if int(before) > folders:
+        yield
+        return
+    spark.conf.set(setting, str(folders + 1))  # a task that has this many files open sorts the rest of its rows
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def read_partitioned(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a partitioned table with its declared schema (StructType or DDL), columns in schema order."""
     df = spark.read.schema(schema).parquet(path)
@@ -83,6 +105,7 @@ def refresh_collection(documents: DataFrame, collection: str) -> DataFrame:
 __all__ = [
     "write_layer",
     "write_partitioned",
+    "folders_kept_open",
     "read_partitioned",
     "publish_from_staging",
     "read_published",

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from litlake.operators.register import known_codes
 from litlake.operators.students import STUDENT_COLUMNS, with_reasons
 from litlake.session import run_area
+from litlake.sinks import folders_kept_open
 from litlake.sources.tables import Tables
 from litlake.storage import path_exists, stream_source
 from litlake.streaming import read_stream, run_available
@@ -36,14 +37,15 @@ def validate_stream(
     table = f"{out_dir}/validacao"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (
-            with_reasons(batch, codes)
-            .withColumns({"rejeitado": F.size("motivos") > 0, "lote": F.lit(batch_id)})
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("rejeitado", "lote")
-            .parquet(table)
-        )
+        with folders_kept_open(batch.sparkSession, 2):
+            (
+                with_reasons(batch, codes)
+                .withColumns({"rejeitado": F.size("motivos") > 0, "lote": F.lit(batch_id)})
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("rejeitado", "lote")
+                .parquet(table)
+            )
 
     run_available(stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint))
     return _side(spark, table, False, schema), _side(spark, table, True, schema)
